@@ -32,10 +32,21 @@ def corpus(lines: DataFrame) -> DataFrame:
 def head_lines(corpus_df: DataFrame, n: int = 1_000_000) -> DataFrame:
     """The ``n`` corpus lines with the smallest ``line_id``; nulls count.
 
-    A global top-n: each task keeps its own smallest ``n`` and one final task
-    merges them, so the memory held is bounded by ``n`` rows, not by the input.
+    Sorting by ``line_id`` is a range-partitioned distributed sort, and the limit
+    then keeps a prefix of the sorted partitions: no single task holds all ``n``
+    rows, whatever ``n`` is.
     """
-    return corpus_df.orderBy("line_id").limit(n)
+    return corpus_df.select("line_id", "value").orderBy("line_id").limit(n)
+
+
+def filter_contains(corpus_df: DataFrame, word: str) -> DataFrame:
+    """(line_id, value) for lines whose value holds ``word`` literally, case-sensitively."""
+    return corpus_df.where(F.col("value").contains(word)).select("line_id", "value")
+
+
+def filter_regex(corpus_df: DataFrame, pattern: str) -> DataFrame:
+    """Corpus lines, all columns, where the Java regex ``pattern`` is found in the value."""
+    return corpus_df.where(F.col("value").rlike(pattern))
 
 
 def corpus_as_of(lines: DataFrame, cutoff: str) -> DataFrame:
