@@ -18,10 +18,13 @@ CORPUS_COLUMNS = ["line_id", "source_id", "batch_id", "line_no", "value"]
 def distinct_lines(lines: DataFrame, *cols: str | Column) -> DataFrame:
     """``line_id`` plus the given columns, one row per ``line_id``.
 
-    Rows sharing a ``line_id`` are identical copies, so any copy serves.
+    Rows sharing a ``line_id`` are identical copies, so the projected rows of
+    copies are equal too and ``distinct`` removes them.  It plans as a hash
+    aggregation with map-side partial deduplication; ``dropDuplicates`` on the
+    id alone would need ``first()`` buffers over strings, which Spark runs as a
+    sort-based aggregation of every row.
     """
-    picked = lines.select("line_id", *cols)
-    return picked.dropDuplicates(["line_id"])
+    return lines.select("line_id", *cols).distinct()
 
 
 def corpus(lines: DataFrame) -> DataFrame:
