@@ -39,3 +39,11 @@ def test_top_words_by_source(spark):
     df = spark.createDataFrame(rows, "line_id bigint, source_id bigint, value string")
     got = [(r.source_id, r.rank, r.word, r.n) for r in words.top_words_by_source(df, 1).collect()]
     assert sorted(got) == [(1, 1, "x", 2), (2, 1, "z", 3)]
+
+
+def test_leet_base_words(spark):
+    from wordsift.operators import values
+    # Made-up password-like values.
+    df = values_frame(spark, ["P@ssw0rd!", "password123", "passw0rd", "123456", "Dragon", "dr4g0n99", None, "ñandu1"])
+    got = [(r.base, r.n_lines, r.n_forms) for r in values.leet_base_words(df, 5).orderBy("rank").collect()]
+    assert got == [("password", 3, 3), ("dragon", 2, 2)]

@@ -148,3 +148,38 @@ def trailing_digit_suffixes(corpus: DataFrame) -> DataFrame:
              .where((F.col("suffix") != "") & (F.col("stem") != "")))
     per_stem = parts.groupBy("suffix", "stem").agg(F.count(F.lit(1)).alias("n"))
     return per_stem.groupBy("suffix").agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_stems"))
+
+
+# Common look-alike substitutions, each written character mapped to the letter it stands for.
+LEET_FROM = "013457@$"
+LEET_TO = "oleastas"
+# Characters commonly appended after a base word: digits, symbols and spaces.
+APPENDED_TAIL = "[0-9!@#$%^&*(),.?\":{}|<>_+=~ -]+$"
+
+
+def leet_base(v) -> F.Column:
+    """The base word of a value: appended tail removed, ASCII lower-cased, substitutions undone.
+
+    Null when nothing but letters a-z would remain empty or when other characters remain.
+    """
+    stem = F.regexp_replace(v, APPENDED_TAIL, "")
+    lowered = F.translate(stem, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    base = F.translate(lowered, LEET_FROM, LEET_TO)
+    return F.when(base.rlike("^[a-z]+$"), base)
+
+
+def leet_base_words(corpus: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
+    """(rank, base, n_lines, n_forms): the ``k`` base words behind the most lines.
+
+    ``n_forms`` counts the distinct stored values that reduce to the base word.
+    Aggregated by (base, value) first, so a hot value is one row per task.
+    """
+    per_value = (_non_null(corpus).select(leet_base(F.col("value")).alias("base"), "value")
+                 .where(F.col("base").isNotNull())
+                 .groupBy("base", "value").agg(F.count(F.lit(1)).alias("n")))
+    per_base = per_value.groupBy("base").agg(F.sum("n").cast("long").alias("n_lines"),
+                                             F.count(F.lit(1)).alias("n_forms"))
+    order = [F.col("n_lines").desc(), F.col("base").asc()]
+    top = per_base.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "base", "n_lines", "n_forms")

@@ -541,6 +541,22 @@ FROM top t LEFT JOIN c o ON o.value <> t.value AND CASE
 GROUP BY t.rank, t.value, t.n"""
 
 
+def leet_base_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return values.leet_base_words(values_of(spark, root), k)
+
+
+LEET_BASE_WORDS_SQL = f"""WITH {CORPUS_CTE},
+bases AS (SELECT value, translate(lower_ascii, '013457@$', 'oleastas') AS base FROM (
+            SELECT value, translate(regexp_replace(value, '[0-9!@#$%^&*(),.?":{{}}|<>_+=~ -]+$', ''),
+                                    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lower_ascii
+            FROM corpus WHERE value IS NOT NULL)),
+c AS (SELECT base, count(*) AS n_lines, count(DISTINCT value) AS n_forms FROM bases
+      WHERE regexp_full_match(base, '[a-z]+') GROUP BY base)
+SELECT CAST(row_number() OVER (ORDER BY n_lines DESC, base) AS INTEGER) AS rank, base,
+       CAST(n_lines AS BIGINT) AS n_lines, CAST(n_forms AS BIGINT) AS n_forms
+FROM c ORDER BY n_lines DESC, base LIMIT 20"""
+
+
 def trailing_digit_suffixes(spark: SparkSession, root: str) -> DataFrame:
     return values.trailing_digit_suffixes(values_of(spark, root))
 
