@@ -65,10 +65,10 @@ def frequent_items(items: DataFrame, support: float = DEFAULT_SUPPORT) -> DataFr
     col = items.where(F.col("item").isNotNull()).select("item")
     parts = col.mapInPandas(_summaries(capacity), "item string, c long")
     merged = parts.groupBy("item").agg(F.sum("c").alias("c"))
-    total = merged.where(F.col("item").isNull()).select(F.col("c").alias("n_total"))
+    # N, the rows summarised, arrives as the counter of the null item; read it as a scalar subquery.
+    n_total = merged.where(F.col("item").isNull()).select(F.sum("c")).scalar()
     counters = merged.where(F.col("item").isNotNull())
-    threshold = F.col("n_total") * (0.75 * support)
-    return (counters.crossJoin(F.broadcast(total)).where(F.col("c") >= threshold)
+    return (counters.where(F.col("c") >= n_total * (0.75 * support))
             .select("item", F.col("c").cast("long").alias("n_est")))
 
 
