@@ -43,12 +43,19 @@ def audit_sections(corpus: DataFrame) -> dict[str, DataFrame]:
 
 
 def audit_report(corpus: DataFrame) -> DataFrame:
-    """(section, item, metric, amount) for every figure of every analysis."""
+    """(section, item, metric, amount) for every figure of every analysis.
+
+    The report's size does not grow with the corpus (at most a few thousand
+    figures: lengths up to the cap, 90 x 8 cells, the top words, the rules), so
+    it is gathered into one partition -- by a shuffle of those rows, which
+    leaves every section's own work parallel -- and written as one file rather
+    than one per section partition.
+    """
     parts = list(audit_sections(corpus).values())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.repartition(1)
 
 
 def write_results(results: dict[str, DataFrame], folder: str) -> DataFrame:
