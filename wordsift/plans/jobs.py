@@ -823,9 +823,19 @@ def audit_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_results(spark: SparkSession, root: str) -> DataFrame:
-    """Persist the main analyses, each as its own table; return (name, path, n_rows)."""
-    folder = storage.new_folder(spark, "results")
-    corpus = storage.write_table(corpus_of(spark, root, "source_id", "value"), f"{folder}/corpus")
+    """Persist the analyses, each as its own table, replacing the previous run's tables.
+
+    The output folder is fixed (``results`` under the shared folder), so a rerun
+    replaces each table in place.  Source label clashes are written first, so
+    they are on record before any per-source table is published.  Returns the
+    manifest (name, path, n_rows) of this run's tables, also written as
+    ``_manifest``.
+    """
+    folder = f"{storage.shared_root(spark)}/wordsift/results"
+    conflicts = report.write_results(
+        {"source_label_conflicts": catalog.source_label_conflicts(tables.read_sources(spark, root))}, folder)
+    corpus = storage.write_table(corpus_of(spark, root, "source_id", "value"),
+                                 f"{storage.new_folder(spark, 'results-corpus')}")
     results = {
         "length_histogram": lengths.length_histogram(corpus),
         "length_stats": lengths.length_stats(corpus),
@@ -835,8 +845,12 @@ def write_results(spark: SparkSession, root: str) -> DataFrame:
         "pattern_census": patterns.pattern_census(corpus),
         "pattern_funnel": patterns.pattern_funnel(corpus),
         "top_values": values.top_values(corpus),
+        "length_stats_by_source": lengths.length_stats_by_source(corpus),
+        "pattern_census_by_source": patterns.pattern_census_by_source(corpus),
+        "top_values_by_source": values.top_values_by_source(corpus),
     }
-    return report.write_results(results, f"{folder}/tables")
+    manifest = conflicts.unionByName(report.write_results(results, folder))
+    return storage.write_table(manifest.repartition(1), f"{folder}/_manifest")
 
 
 # ---------------------------------------------------------------- streams over the received tables

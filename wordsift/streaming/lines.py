@@ -32,6 +32,19 @@ LINES_FILE = "dump_lines.parquet"
 DEFAULT_TOP = 20
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the shared folder).
+
+    The deduplication state grows with the distinct ``line_id`` values, so large
+    corpora should use this provider.  Call it before the first run of a query:
+    a checkpoint written with one provider cannot be resumed with another.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines arriving as Parquet files in ``folder`` (files matching ``glob``), oldest first."""
