@@ -71,3 +71,19 @@ def test_hourly_counts_set_late_lines_aside(spark, tmp_path):
              for r in streams.latest_rows(spark, log, ["window_start"]).collect()}
     assert hours == {8: (2, 1, 1), 9: (1, 0, 0)}
     assert [r.line_id for r in spark.read.parquet(late).collect()] == [4]
+
+
+def test_ingest_with_rocksdb_state(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, ck = str(tmp_path / "corpus"), str(tmp_path / "ck")
+    land(landing, "a", [row(1, "a"), row(2, "b"), row(1, "a")])
+    old = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    try:
+        streams.use_rocksdb_state(spark)
+        streams.ingest_lines(streams.line_stream(spark, str(landing)), out, ck)
+        land(landing, "b", [row(2, "b"), row(3, "c")])
+        streams.ingest_lines(streams.line_stream(spark, str(landing)), out, ck)
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
+    assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
