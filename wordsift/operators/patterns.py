@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordsift.functions.rules import POLICY_PATH, RULES, Rule, count_true, rule_columns, rule_lookup
-from wordsift.functions.text import code_points
+from wordsift.functions.text import code_points, utc_month
 
 
 def _rows(items: list[tuple[list[Column], Column]], names: list[str]) -> Column:
@@ -75,6 +75,16 @@ def pattern_census_by_source(corpus: DataFrame, rules: list[Rule] | None = None)
     return pattern_census_by(corpus, "source_id", rules)
 
 
+def pattern_census_by_month(corpus: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """(month, rule, n_lines, n) per UTC month of capture: lines that month and lines matching each rule."""
+    cols = rule_columns("value", rules)
+    monthly = corpus.withColumn("month", utc_month("seen_at"))
+    agg = monthly.groupBy("month").agg(F.count(F.lit(1)).alias("n_lines"),
+                                       *[count_true(c).alias(f"r{i}") for i, (_, c) in enumerate(cols)])
+    return agg.select("month", "n_lines", _rows([([F.lit(name)], F.col(f"r{i}")) for i, (name, _) in enumerate(cols)],
+                                                ["rule", "n"])).select("month", "rule", "n_lines", "n")
+
+
 def pattern_census_by_length(corpus: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """(len, rule, n) per length held by a non-null value, plus a null-length total per rule."""
     cols = rule_columns("value", rules)

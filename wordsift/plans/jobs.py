@@ -256,6 +256,17 @@ SELECT source_id, rule, n FROM (
 {rule_union("corpus", "source_id")})"""
 
 
+def pattern_census_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.pattern_census_by_month(corpus_of(spark, root, "value", "seen_at"))
+
+
+PATTERN_CENSUS_BY_MONTH_SQL = f"""WITH {CORPUS_CTE},
+monthly AS (SELECT CAST(date_trunc('month', timezone('UTC', seen_at)) AS DATE) AS month, value FROM corpus),
+totals AS (SELECT month, count(*) AS n_lines FROM monthly GROUP BY month),
+by_rule AS ({rule_union("monthly", "month")})
+SELECT month, rule, CAST(n_lines AS BIGINT) AS n_lines, n FROM by_rule JOIN totals USING (month)"""
+
+
 def pattern_census_by_length(spark: SparkSession, root: str) -> DataFrame:
     return patterns.pattern_census_by_length(values_of(spark, root))
 
