@@ -65,3 +65,14 @@ def test_duplicate_files_point_to_first(spark):
     got = sorted(tuple(r) for r in files.duplicate_files(df).collect())
     assert got == [(1, 2, "/a"), (5, 2, "/a")]
     assert sorted(r.file_id for r in files.first_copies(df).collect()) == [2, 3, 4]
+
+
+def test_plain_text_file(spark, tmp_path):
+    from wordsift.sources import text
+    path = tmp_path / "list.txt"
+    path.write_bytes(RAW)
+    utf8 = text.read_text(spark, str(path)).orderBy("line_id").collect()
+    assert [len(r.value) for r in utf8][:5] == [3, 3, 5, 0, 5] and len(utf8) == 8
+    assert utf8[0].value == "one" and utf8[4].value == " pad "
+    latin1 = text.read_text(spark, str(path), "ISO-8859-1").orderBy("line_id").collect()
+    assert [r.value for r in latin1][5:7] == ["niño", "café"]

@@ -6,7 +6,7 @@ from wordsift.operators import frequent
 
 
 def test_heavy_values_found_with_bounded_error(spark):
-    # A hot value on a third of the lines, a few common ones and a long tail.
+    # Made-up values: a hot value on a third of the lines, a few common ones and a long tail.
     vals = ["123456"] * 3000 + ["a"] * 40 + ["b"] * 12 + ["c"] * 3 + [f"t{i}" for i in range(5945)]
     vals = [v for pair in zip(vals[::2], vals[1::2]) for v in pair]
     df = values_frame(spark, vals + [None]).repartition(5)

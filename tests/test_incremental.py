@@ -18,6 +18,7 @@ def row(line_id, batch, value, hours=0):
     return (line_id, 1, batch, line_id, value, b"", t, t)
 
 
+# Made-up values.
 A = [row(1, 1, "abc"), row(2, 1, "123"), row(2, 1, "123")]
 B = [row(3, 2, "abc", hours=-5), row(4, 2, None), row(5, 2, "Zq9!xxxx")]
 

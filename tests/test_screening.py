@@ -23,6 +23,7 @@ def test_invalid_patterns_rejected(spark):
 
 def test_counts_and_matches(spark):
     good, _ = screening.split_valid(spark, screening.load_patterns(patterns_frame(spark)))
+    # Made-up values.
     df = values_frame(spark, ["zxc1999", "aaa", "1984\n", None, "zx"])
     counts = {r.pattern_id: r.n for r in screening.screen_pattern_counts(df, good).collect()}
     assert counts == {1: 2, 3: 1, 4: 1, 7: 2}

@@ -19,6 +19,7 @@ def land(folder, name, rows):
     pq.write_table(table, f"{folder}/{name}.parquet")
 
 
+# Rows built below hold made-up password-like values.
 def row(line_id, value, seen=T0, delay=timedelta(minutes=10)):
     return (line_id, 1, 1, line_id, value, (value or "").encode(), seen, seen + delay)
 
