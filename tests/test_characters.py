@@ -40,3 +40,13 @@ def test_masks_and_classes(spark):
     classes = {tuple(r)[:5]: r.n for r in characters.composition_classes(df).collect()}
     assert classes[(False, False, False, False, False)] == 1
     assert classes[(True, True, True, True, False)] == 1
+
+
+def test_keyboard_walks(spark):
+    walks = characters.keyboard_walks_of()
+    assert len(walks) == 56 and "qwe" in walks and "ewq" in walks and "890" in walks
+    # Made-up values.
+    df = values_frame(spark, ["QWErty", "123", "a1s2d3", "poi", None])
+    got = {r.walk: r.n for r in characters.keyboard_walks(df).collect()}
+    assert got["qwe"] == 1 and got["wer"] == 1 and got["123"] == 1 and got["poi"] == 1 and got["asd"] == 0
+    assert sum(got.values()) == 6

@@ -94,3 +94,26 @@ def value_masks(corpus: DataFrame) -> DataFrame:
     return per_value.groupBy("mask").agg(F.sum("n").cast("long").alias("n"),
                                          F.count(F.lit(1)).alias("n_distinct")).select(
         "mask", F.length("mask").alias("len"), "n", "n_distinct")
+
+
+# Rows of a US keyboard, left to right; walks are runs of adjacent keys along a row.
+KEYBOARD_ROWS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm"]
+
+
+def keyboard_walks_of(length: int = 3) -> list[str]:
+    """Every run of ``length`` adjacent keys along a keyboard row, forwards then backwards."""
+    forward = [row[i:i + length] for row in KEYBOARD_ROWS for i in range(len(row) - length + 1)]
+    return forward + [w[::-1] for w in forward]
+
+
+def keyboard_walks(corpus: DataFrame, length: int = 3) -> DataFrame:
+    """(walk, n): lines holding each keyboard walk, letters compared case-insensitively (ASCII).
+
+    All walks are counted in one aggregation over one scan.
+    """
+    lowered = F.translate(F.col("value"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    walks = keyboard_walks_of(length)
+    agg = corpus.where(F.col("value").isNotNull()).select(lowered.alias("v")).agg(
+        *[F.count_if(F.col("v").contains(w)).cast("long").alias(f"w{i}") for i, w in enumerate(walks)])
+    rows = F.array(*[F.struct(F.lit(w).alias("walk"), F.col(f"w{i}").alias("n")) for i, w in enumerate(walks)])
+    return agg.select(F.inline(rows))

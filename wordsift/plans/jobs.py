@@ -344,6 +344,17 @@ SELECT has_lower, has_upper, has_digit, has_symbol, has_other, CAST(count(*) AS
 FROM flags GROUP BY ALL"""
 
 
+def keyboard_walks(spark: SparkSession, root: str) -> DataFrame:
+    return characters.keyboard_walks(values_of(spark, root))
+
+
+KEYBOARD_WALKS_SQL = f"""WITH {CORPUS_CTE},
+lowered AS (SELECT translate(value, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS v
+            FROM corpus WHERE value IS NOT NULL)
+""" + "\nUNION ALL\n".join(f"SELECT '{w}' AS walk, CAST(count_if(contains(v, '{w}')) AS BIGINT) AS n FROM lowered"
+                           for w in characters.keyboard_walks_of())
+
+
 def non_ascii_values(spark: SparkSession, root: str) -> DataFrame:
     return characters.non_ascii_values(corpus_of(spark, root, "source_id", "value"))
 
