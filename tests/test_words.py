@@ -47,3 +47,11 @@ def test_leet_base_words(spark):
     df = values_frame(spark, ["P@ssw0rd!", "password123", "passw0rd", "123456", "Dragon", "dr4g0n99", None, "ñandu1"])
     got = [(r.base, r.n_lines, r.n_forms) for r in values.leet_base_words(df, 5).orderBy("rank").collect()]
     assert got == [("password", 3, 3), ("dragon", 2, 2)]
+
+
+def test_year_suffixes(spark):
+    from wordsift.operators import values
+    # Made-up password-like values.
+    df = values_frame(spark, ["anna1987", "bob1987", "x2031", "12345", "1987", "me2001", "anna1987", None, "a 1999"])
+    got = {r.year: (r.n, r.n_stems) for r in values.year_suffixes(df).collect()}
+    assert got == {1987: (3, 2), 2001: (1, 1), 1999: (1, 1)}

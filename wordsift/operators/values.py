@@ -183,3 +183,21 @@ def leet_base_words(corpus: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     top = per_base.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "base", "n_lines", "n_forms")
+
+
+# Years users plausibly append: 1950 to 2029.
+YEAR_SUFFIX = "(?:19[5-9][0-9]|20[0-2][0-9])\\z"
+
+
+def year_suffixes(corpus: DataFrame) -> DataFrame:
+    """(year, n, n_stems): lines ending in a year from 1950 to 2029 after at least one non-digit.
+
+    The year is the value's last four characters; the stem before it must not
+    end in a digit, so 12345 and 198765 are not years.
+    """
+    v = F.col("value")
+    rows = (_non_null(corpus).where(v.rlike("[^0-9]" + YEAR_SUFFIX))
+            .select(F.substring(v, -4, 4).cast("int").alias("year"),
+                    F.expr("substring(value, 1, length(value) - 4)").alias("stem")))
+    per_stem = rows.groupBy("year", "stem").agg(F.count(F.lit(1)).alias("n"))
+    return per_stem.groupBy("year").agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_stems"))

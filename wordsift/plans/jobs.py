@@ -591,6 +591,17 @@ SELECT suffix, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT stem) AS BIGIN
 FROM parts GROUP BY suffix"""
 
 
+def year_suffixes(spark: SparkSession, root: str) -> DataFrame:
+    return values.year_suffixes(values_of(spark, root))
+
+
+YEAR_SUFFIXES_SQL = f"""WITH {CORPUS_CTE}
+SELECT CAST(right(value, 4) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(DISTINCT left(value, length(value) - 4)) AS BIGINT) AS n_stems
+FROM corpus WHERE regexp_full_match(value, '(?s).*[^0-9](19[5-9][0-9]|20[0-2][0-9])')
+GROUP BY 1"""
+
+
 # ---------------------------------------------------------------- policies
 
 def _policies(spark: SparkSession, root: str) -> list[policies.Policy]:
