@@ -30,18 +30,22 @@ def _overwrite_batches(df: DataFrame, path: str) -> None:
 def merge_lines(delivery: DataFrame, store_path: str) -> DataFrame:
     """Merge delivered lines into the line store at ``store_path``; returns the touched batches' lines.
 
-    The merged rows are checkpointed before the write, because the partitions
-    being replaced are also being read.
+    When partitions are replaced that are also being read, the merged rows are
+    checkpointed first.  The touched batches are returned as read back from the
+    store, so later steps see exactly what was stored.
     """
     spark = delivery.sparkSession
     incoming = delivery.select(*STORE_COLUMNS)
     touched = incoming.select("batch_id").distinct()
     stored = read_or_none(spark, store_path, STORE_SCHEMA)
-    rows = incoming if stored is None else incoming.unionByName(
-        stored.join(touched, "batch_id", "left_semi").select(*STORE_COLUMNS))
-    merged = rows.dropDuplicates(["line_id"]).checkpoint()
+    if stored is None:
+        merged = incoming.distinct()
+    else:
+        rows = incoming.unionByName(stored.join(touched, "batch_id", "left_semi").select(*STORE_COLUMNS))
+        # Copies of a line are identical, so distinct rows are distinct lines.
+        merged = rows.distinct().checkpoint()
     _overwrite_batches(merged, store_path)
-    return merged
+    return read_store(spark, store_path).join(touched, "batch_id", "left_semi").select(*STORE_COLUMNS)
 
 
 def read_store(spark, store_path: str) -> DataFrame:
