@@ -791,10 +791,32 @@ def encoding_check(spark: SparkSession, root: str) -> DataFrame:
     return catalog.encoding_check(lines_of(spark, root), tables.read_sources(spark, root))
 
 
+ENCODING_CHECK_SQL = f"""WITH {CORPUS_CTE},
+per AS (SELECT source_id, count(*) AS n_lines,
+               count_if(regexp_matches(hex(raw), '^(?:..)*[89A-F]')) AS n_non_ascii,
+               count_if(try(decode(raw)) IS NULL) AS n_invalid_utf8
+        FROM corpus GROUP BY source_id)
+SELECT s.source_id, s.encoding, CAST(coalesce(n_lines, 0) AS BIGINT) AS n_lines,
+       CAST(coalesce(n_non_ascii, 0) AS BIGINT) AS n_non_ascii,
+       CAST(coalesce(n_invalid_utf8, 0) AS BIGINT) AS n_invalid_utf8
+FROM dump_sources s LEFT JOIN per USING (source_id)"""
+
+
 def redecode_values(spark: SparkSession, root: str) -> DataFrame:
     return catalog.redecode_values(lines_of(spark, root), tables.read_sources(spark, root))
 
 
+REDECODE_VALUES_SQL = f"""WITH {CORPUS_CTE},
+decoded AS (
+  SELECT c.line_id, c.source_id, c.value AS stored,
+         CASE WHEN lower(s.encoding) = 'iso-8859-1' THEN
+                array_to_string(list_transform(range(octet_length(c.raw)),
+                  lambda i: chr(CAST('0x' || substr(hex(c.raw), 2 * i + 1, 2) AS INTEGER))), '')
+              ELSE try(decode(c.raw)) END AS value
+  FROM corpus c LEFT JOIN dump_sources s USING (source_id))
+SELECT line_id, source_id, value, value IS DISTINCT FROM stored AS changed FROM decoded"""
+
+
 # ---------------------------------------------------------------- screening patterns
 
 def _screen(spark: SparkSession, root: str) -> tuple[list[screening.ScreenPattern], list[tuple[int, str]]]:
