@@ -49,3 +49,18 @@ def test_failure_reasons_match_brute_force(spark):
             for reason, failed in brute(v, p).items():
                 want[(p.policy_id, reason)] = want.get((p.policy_id, reason), 0) + int(failed)
     assert got == want
+
+
+def test_pass_by_length_matches_brute_force(spark):
+    vals = EDGE_VALUES + ["Passw0rd!", "Pass_w0rd", "Pass_w0rd", None]
+    df = values_frame(spark, vals)
+    got = {(r.policy_id, r.len): (r.n_lines, r.n_pass)
+           for r in policies.policy_pass_by_length(df, POLICIES).collect()}
+    want = {}
+    for p in POLICIES:
+        for v in vals:
+            if v is None:
+                continue
+            n_lines, n_pass = want.get((p.policy_id, len(v)), (0, 0))
+            want[(p.policy_id, len(v))] = (n_lines + 1, n_pass + int(not any(brute(v, p).values())))
+    assert got == want

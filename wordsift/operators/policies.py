@@ -127,6 +127,16 @@ def policy_pass_by_month(corpus: DataFrame, policies: list[Policy]) -> DataFrame
     return out.select("policy_id", "month", "n_lines", "n_pass", (F.col("n_pass") / F.col("n_lines")).alias("share"))
 
 
+def policy_pass_by_length(corpus: DataFrame, policies: list[Policy]) -> DataFrame:
+    """(policy_id, len, n_lines, n_pass, share) per value length in code points.
+
+    Shows what each length floor costs: the lines of a length a policy rejects
+    whatever their composition, and how many of the remaining ones pass.
+    """
+    out = _pass_table(composition_profile(corpus, policies), policies, ["len"])
+    return out.select("policy_id", "len", "n_lines", "n_pass", (F.col("n_pass") / F.col("n_lines")).alias("share"))
+
+
 def policy_failure_reasons(corpus: DataFrame, policies: list[Policy]) -> DataFrame:
     """(policy_id, reason, n): lines failing each requirement a policy has."""
     syms = _symbol_sets(policies)

@@ -623,7 +623,7 @@ POLICY_CHECKS_SQL = """checks AS (
          p.min_classes IS NOT NULL AND (CAST(regexp_matches(c.value, '[a-z]') AS INTEGER)
            + CAST(regexp_matches(c.value, '[A-Z]') AS INTEGER) + CAST(regexp_matches(c.value, '[0-9]') AS INTEGER)
            + CAST(has_sym AS INTEGER)) < p.min_classes AS too_few_classes,
-         c.source_id, c.seen_at
+         c.source_id, c.seen_at, length(c.value) AS len
   FROM corpus c CROSS JOIN policy_candidates p,
        LATERAL (SELECT len(list_filter(string_split(coalesce(p.symbols, '!@#$%^&*(),.?":{}|<>'), ''),
                                         lambda x: contains(c.value, x))) > 0 AS has_sym)
@@ -688,6 +688,17 @@ SELECT policy_id, CAST(date_trunc('month', timezone('UTC', seen_at)) AS DATE) AS
 FROM checks GROUP BY 1, 2"""
 
 
+def policy_pass_by_length(spark: SparkSession, root: str) -> DataFrame:
+    return policies.policy_pass_by_length(values_of(spark, root), _policies(spark, root))
+
+
+POLICY_PASS_BY_LENGTH_SQL = f"""WITH {CORPUS_CTE}, {POLICY_CHECKS_SQL}
+SELECT policy_id, CAST(len AS INTEGER) AS len,
+       CAST(count(*) AS BIGINT) AS n_lines, CAST(count_if({PASS_SQL}) AS BIGINT) AS n_pass,
+       count_if({PASS_SQL}) / count(*) AS share
+FROM checks GROUP BY 1, 2"""
+
+
 # ---------------------------------------------------------------- deliveries and sources
 
 def redelivered_rows(spark: SparkSession, root: str) -> DataFrame:
