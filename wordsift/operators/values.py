@@ -113,9 +113,11 @@ def source_overlap(corpus: DataFrame) -> DataFrame:
         F.slice(F.col("s"), i + 2, F.size("s")), lambda b: F.struct(a.alias("source_a"), b.alias("source_b"))))
     shared = (sets.select(F.inline(F.flatten(two)), "w")
               .groupBy("source_a", "source_b").agg(F.sum("w").cast("long").alias("n_shared")))
+    # Both sides are small aggregates; adaptive execution broadcasts them once
+    # their measured size is known and keeps a shuffle join beyond the threshold.
     a, b = sizes.alias("a"), sizes.alias("b")
-    out = (shared.join(F.broadcast(a), F.col("source_a") == F.col("a.source_id"))
-           .join(F.broadcast(b), F.col("source_b") == F.col("b.source_id")))
+    out = (shared.join(a, F.col("source_a") == F.col("a.source_id"))
+           .join(b, F.col("source_b") == F.col("b.source_id")))
     return out.select("source_a", "source_b", "n_shared", F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"),
                       (F.col("n_shared") / (F.col("a.n") + F.col("b.n") - F.col("n_shared"))).alias("jaccard"))
 
