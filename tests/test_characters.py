@@ -50,3 +50,27 @@ def test_keyboard_walks(spark):
     got = {r.walk: r.n for r in characters.keyboard_walks(df).collect()}
     assert got["qwe"] == 1 and got["wer"] == 1 and got["123"] == 1 and got["poi"] == 1 and got["asd"] == 0
     assert sum(got.values()) == 6
+
+
+def _strength_brute(value):
+    import math
+    pool = ((26 if any("a" <= c <= "z" for c in value) else 0) + (26 if any("A" <= c <= "Z" for c in value) else 0)
+            + (10 if any("0" <= c <= "9" for c in value) else 0)
+            + (33 if any(" " <= c <= "~" and not c.isalnum() for c in value) else 0)
+            + (128 if any(not " " <= c <= "~" for c in value) else 0))
+    return 0.0 if value == "" else round(len(value) * math.log2(pool), 9)
+
+
+def test_strength_bits_against_brute_force(spark, edge):
+    from collections import Counter
+
+    from conftest import EDGE_VALUES
+    # Made-up password-like values; ten "é" sit exactly on the 70-bit band edge.
+    extra = ["é" * 10, "aaaa", "aaaa", "A1 b", "\t", None]
+    df = values_frame(spark, EDGE_VALUES + extra)
+    present = [v for v in EDGE_VALUES + extra if v is not None]
+    lines = Counter(int(_strength_brute(v) // 10) * 10 for v in present)
+    distinct = Counter(int(_strength_brute(v) // 10) * 10 for v in set(present))
+    got = {r.bits_lo: (r.bits_hi, r.n, r.n_distinct) for r in characters.strength_bits(df).collect()}
+    assert got == {lo: (lo + 10, lines[lo], distinct[lo]) for lo in lines}
+    assert got[70][1] >= 1 and got[0] == (10, 2, 2)

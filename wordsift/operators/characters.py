@@ -117,3 +117,38 @@ def keyboard_walks(corpus: DataFrame, length: int = 3) -> DataFrame:
         *[F.count_if(F.col("v").contains(w)).cast("long").alias(f"w{i}") for i, w in enumerate(walks)])
     rows = F.array(*[F.struct(F.lit(w).alias("walk"), F.col(f"w{i}").alias("n")) for i, w in enumerate(walks)])
     return agg.select(F.inline(rows))
+
+
+# Character pools for the brute-force strength estimate: ASCII lower-case,
+# ASCII upper-case, ASCII digits, the other 33 printable ASCII characters
+# (space included), and any other code point.
+STRENGTH_POOLS = (("[a-z]", 26), ("[A-Z]", 26), ("[0-9]", 10),
+                  ("[\\x20-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7E]", 33), ("[^\\x20-\\x7E]", 128))
+DEFAULT_BITS_WIDTH = 10
+
+
+def strength_bits_of(v: Column) -> Column:
+    """Estimated brute-force strength in bits: length in code points times log2 of the pool size.
+
+    The pool is the sum of the sizes of the character pools the value draws
+    from; the empty string has 0 bits.  Rounded to 9 decimals so that bin
+    edges do not depend on the last bit of the logarithm.
+    """
+    pool = sum(F.when(v.rlike(pattern), F.lit(size)).otherwise(F.lit(0)) for pattern, size in STRENGTH_POOLS)
+    bits = F.when(F.length(v) == 0, F.lit(0.0)).otherwise(F.length(v) * F.log2(pool))
+    return F.round(bits, 9)
+
+
+def strength_bits(corpus: DataFrame, width: int = DEFAULT_BITS_WIDTH) -> DataFrame:
+    """(bits_lo, bits_hi, n, n_distinct): lines and distinct values per band of estimated strength.
+
+    A band holds strengths in [bits_lo, bits_hi), ``width`` bits wide; only
+    bands holding a value appear.  Lines are counted per value first, so a
+    value repeated across much of the corpus collapses in the partial
+    aggregation, and the strength is computed once per distinct value.
+    """
+    per_value = corpus.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    band = (F.floor(strength_bits_of(F.col("value")) / width) * width).cast("int")
+    return (per_value.select(band.alias("bits_lo"), "n")
+            .groupBy("bits_lo").agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
+            .select("bits_lo", (F.col("bits_lo") + width).alias("bits_hi"), "n", "n_distinct"))
