@@ -203,3 +203,46 @@ def year_suffixes(corpus: DataFrame) -> DataFrame:
                     F.expr("substring(value, 1, length(value) - 4)").alias("stem")))
     per_stem = rows.groupBy("year", "stem").agg(F.count(F.lit(1)).alias("n"))
     return per_stem.groupBy("year").agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_stems"))
+
+
+# Date layouts of all-digit values: (name, year start, year digits, month start, day start),
+# positions counted from 1.  Four-digit years must lie in 1900-2029; a two-digit
+# year yy means 20yy below 30 and 19yy otherwise.
+DATE_LAYOUTS = (("ddmmyyyy", 5, 4, 3, 1), ("mmddyyyy", 5, 4, 1, 3), ("yyyymmdd", 1, 4, 5, 7),
+                ("ddmmyy", 5, 2, 3, 1), ("mmddyy", 5, 2, 1, 3), ("yymmdd", 1, 2, 3, 5))
+
+
+def _is_calendar_date(year: F.Column, month: F.Column, day: F.Column) -> F.Column:
+    """True when (year, month, day) is a day of the Gregorian calendar."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    last = F.when(month == 2, F.when(leap, 29).otherwise(28)).otherwise(31 - (month - 1) % 7 % 2)
+    return month.between(1, 12) & day.between(F.lit(1), last)
+
+
+def _date_layout_fits(v: F.Column, year_at: int, year_digits: int, month_at: int, day_at: int) -> F.Column:
+    year = F.substring(v, year_at, year_digits).try_cast("int")
+    month, day = F.substring(v, month_at, 2).try_cast("int"), F.substring(v, day_at, 2).try_cast("int")
+    if year_digits == 2:
+        year = F.when(year < 30, year + 2000).otherwise(year + 1900)
+        plausible = F.length(v) == 6
+    else:
+        plausible = (F.length(v) == 8) & year.between(1900, 2029)
+    return plausible & _is_calendar_date(year, month, day)
+
+
+def date_like_values(corpus: DataFrame) -> DataFrame:
+    """(layout, n, n_distinct): lines whose value is a calendar date written as 6 or 8 ASCII digits.
+
+    A value counts under every layout it fits (``010203`` fits all three
+    six-digit ones); the layout ``any`` counts each line once.  Only all-digit
+    values of length 6 or 8 are kept before the values are counted, and each
+    distinct value is then checked once.
+    """
+    v = F.col("value")
+    per_value = (_non_null(corpus).where(v.rlike("\\A[0-9]{6}(?:[0-9]{2})?\\z"))
+                 .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
+    fits = [F.struct(F.lit(name).alias("layout"), _date_layout_fits(v, *where).alias("fits"))
+            for name, *where in DATE_LAYOUTS]
+    any_fit = F.struct(F.lit("any").alias("layout"), F.greatest(*[f.getField("fits") for f in fits]).alias("fits"))
+    flagged = per_value.select("n", F.inline(F.array(*fits, any_fit))).where("fits")
+    return flagged.groupBy("layout").agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_distinct"))

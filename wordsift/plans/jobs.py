@@ -619,6 +619,33 @@ banded AS (SELECT value, CAST(floor(round(CASE WHEN len = 0 THEN 0.0 ELSE len *
 SELECT bits_lo, bits_lo + 10 AS bits_hi, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT value) AS BIGINT) AS n_distinct
 FROM banded GROUP BY bits_lo"""
 
+def date_like_values(spark: SparkSession, root: str) -> DataFrame:
+    return values.date_like_values(values_of(spark, root))
+
+
+def _date_layout_sql(name: str, year_at: int, year_digits: int, month_at: int, day_at: int) -> str:
+    year = f"TRY_CAST(substring(value, {year_at}, {year_digits}) AS INTEGER)"
+    if year_digits == 2:
+        year = f"(CASE WHEN {year} < 30 THEN {year} + 2000 ELSE {year} + 1900 END)"
+        plausible = "length(value) = 6"
+    else:
+        plausible = f"length(value) = 8 AND {year} BETWEEN 1900 AND 2029"
+    month, day = f"TRY_CAST(substring(value, {month_at}, 2) AS INTEGER)", f"TRY_CAST(substring(value, {day_at}, 2) AS INTEGER)"
+    leap = f"(({year} % 4 = 0 AND {year} % 100 <> 0) OR {year} % 400 = 0)"
+    last = f"(CASE WHEN {month} = 2 THEN (CASE WHEN {leap} THEN 29 ELSE 28 END) ELSE 31 - ({month} - 1) % 7 % 2 END)"
+    return f"({plausible} AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND {last}) AS {name}"
+
+
+DATE_LIKE_VALUES_SQL = f"""WITH {CORPUS_CTE},
+digits AS (SELECT value FROM corpus WHERE regexp_full_match(value, '[0-9]{{6}}([0-9]{{2}})?')),
+flags AS (SELECT value, {", ".join(_date_layout_sql(*layout) for layout in values.DATE_LAYOUTS)} FROM digits)
+SELECT layout, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT value) AS BIGINT) AS n_distinct
+FROM flags UNPIVOT (fits FOR layout IN ({", ".join(layout[0] for layout in values.DATE_LAYOUTS)}))
+WHERE fits GROUP BY layout
+UNION ALL
+SELECT 'any', CAST(count(*) AS BIGINT), CAST(count(DISTINCT value) AS BIGINT) FROM flags
+WHERE {" OR ".join(layout[0] for layout in values.DATE_LAYOUTS)} HAVING count(*) > 0"""
+
 # ---------------------------------------------------------------- policies
 
 def _policies(spark: SparkSession, root: str) -> list[policies.Policy]:
