@@ -72,3 +72,23 @@ def test_source_profile(spark):
     got = {r.source_id: tuple(r)[2:] for r in catalog.source_profile(lines_frame(spark, rows), src).collect()}
     assert got[1] == (5, 1, 1, 3, 1.25, 0.4)
     assert got[2] == (0, 0, 0, 0, None, None)
+
+
+def test_validated_tables_split_the_corpus(spark, data_dir):
+    import glob
+    import os
+
+    from wordsift.plans import jobs, storage
+    root = f"{data_dir}/odd"
+    issues = jobs.validate_lines(spark, root)
+    n_flagged = issues.select("line_id").distinct().count()
+    written = sorted(glob.glob(storage.shared_root(spark).replace("file:", "") + "/wordsift/validated-*/lines"),
+                     key=os.path.getmtime)[-1]
+    clean = spark.read.parquet(f"{written}/quarantined=false")
+    flagged = spark.read.parquet(f"{written}/quarantined=true")
+    corpus_ids = spark.read.parquet(f"{root}/dump_lines.parquet").select("line_id").distinct()
+    assert flagged.count() == n_flagged
+    assert clean.where("size(issues) > 0").count() == 0
+    assert clean.select("line_id").intersect(flagged.select("line_id")).count() == 0
+    assert clean.select("line_id").union(flagged.select("line_id")).exceptAll(corpus_ids).count() == 0
+    assert clean.count() + flagged.count() == corpus_ids.count()

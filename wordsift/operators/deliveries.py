@@ -82,12 +82,17 @@ def validate_lines(corpus: DataFrame) -> DataFrame:
     return corpus.select("line_id", "source_id", F.explode(issues).alias("issue"))
 
 
-def split_clean(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined): corpus lines without an issue, and flagged lines with their issues."""
+def tag_issues(corpus: DataFrame) -> DataFrame:
+    """The corpus with ``issues`` (array of issue names) and ``quarantined`` (any issue)."""
     v = F.col("value")
     found = F.array(*[F.when(pred, F.lit(name)) for name, pred in line_issues(v)])
     issues = F.when(v.isNull(), F.array(F.lit("null_value"))).otherwise(F.filter(found, lambda x: x.isNotNull()))
-    tagged = corpus.withColumn("issues", issues)
-    clean = tagged.where(F.size("issues") == 0).drop("issues")
-    flagged = tagged.where(F.size("issues") > 0)
+    return corpus.withColumn("issues", issues).withColumn("quarantined", F.size("issues") > 0)
+
+
+def split_clean(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined): corpus lines without an issue, and flagged lines with their issues."""
+    tagged = tag_issues(corpus)
+    clean = tagged.where(~F.col("quarantined")).drop("issues", "quarantined")
+    flagged = tagged.where(F.col("quarantined")).drop("quarantined")
     return clean, flagged

@@ -783,13 +783,18 @@ FROM corpus GROUP BY 1, 2"""
 
 
 def validate_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Write the clean and quarantined corpus tables; return (line_id, source_id, issue)."""
+    """Write the clean and quarantined corpus tables; return (line_id, source_id, issue).
+
+    The corpus is deduplicated and tagged once and written in one job,
+    partitioned by ``quarantined``: ``lines/quarantined=true`` is the quarantine
+    table (with each line's ``issues``) and ``lines/quarantined=false`` the clean
+    one.  The returned rows read only the quarantine partition.
+    """
     corpus = corpus_ops.corpus(lines_of(spark, root))
     folder = storage.new_folder(spark, "validated")
-    clean, flagged = deliveries.split_clean(corpus)
-    flagged.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{folder}/clean")
-    written = spark.read.parquet(f"{folder}/quarantine")
+    tagged = deliveries.tag_issues(corpus)
+    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(f"{folder}/lines")
+    written = spark.read.parquet(f"{folder}/lines/quarantined=true")
     return written.select("line_id", "source_id", F.explode("issues").alias("issue"))
 
 
