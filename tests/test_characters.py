@@ -74,3 +74,16 @@ def test_strength_bits_against_brute_force(spark, edge):
     got = {r.bits_lo: (r.bits_hi, r.n, r.n_distinct) for r in characters.strength_bits(df).collect()}
     assert got == {lo: (lo + 10, lines[lo], distinct[lo]) for lo in lines}
     assert got[70][1] >= 1 and got[0] == (10, 2, 2)
+
+
+def test_strength_bits_by_source_against_brute_force(spark):
+    from collections import Counter
+    # Made-up password-like values; "aaaa" is in both sources and twice in source 1.
+    rows = [(1, 1, "aaaa"), (2, 1, "aaaa"), (3, 1, "Zz9!zz9!"), (4, 2, "aaaa"), (5, 2, "é" * 10), (6, 2, None)]
+    df = spark.createDataFrame(rows, "line_id bigint, source_id bigint, value string")
+    lines = Counter((s, int(_strength_brute(v) // 10) * 10) for _, s, v in rows if v is not None)
+    distinct = Counter((s, int(_strength_brute(v) // 10) * 10) for s, v in {(s, v) for _, s, v in rows if v is not None})
+    got = {(r.source_id, r.bits_lo): (r.n, r.n_distinct)
+           for r in characters.strength_bits(df, by=["source_id"]).collect()}
+    assert got == {k: (lines[k], distinct[k]) for k in lines}
+    assert got[(1, 10)] == (2, 1) and got[(2, 70)] == (1, 1)

@@ -139,16 +139,19 @@ def strength_bits_of(v: Column) -> Column:
     return F.round(bits, 9)
 
 
-def strength_bits(corpus: DataFrame, width: int = DEFAULT_BITS_WIDTH) -> DataFrame:
-    """(bits_lo, bits_hi, n, n_distinct): lines and distinct values per band of estimated strength.
+def strength_bits(corpus: DataFrame, width: int = DEFAULT_BITS_WIDTH, by: list[str] | None = None) -> DataFrame:
+    """([by...], bits_lo, bits_hi, n, n_distinct): lines and distinct values per band of estimated strength.
 
     A band holds strengths in [bits_lo, bits_hi), ``width`` bits wide; only
-    bands holding a value appear.  Lines are counted per value first, so a
-    value repeated across much of the corpus collapses in the partial
-    aggregation, and the strength is computed once per distinct value.
+    bands holding a value appear.  Lines are counted per value (within each
+    ``by`` group) first, so a value repeated across much of the corpus
+    collapses in the partial aggregation, and the strength is computed once
+    per distinct value.
     """
-    per_value = corpus.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    keys = list(by or [])
+    per_value = (corpus.where(F.col("value").isNotNull())
+                 .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n")))
     band = (F.floor(strength_bits_of(F.col("value")) / width) * width).cast("int")
-    return (per_value.select(band.alias("bits_lo"), "n")
-            .groupBy("bits_lo").agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
-            .select("bits_lo", (F.col("bits_lo") + width).alias("bits_hi"), "n", "n_distinct"))
+    return (per_value.select(*keys, band.alias("bits_lo"), "n")
+            .groupBy(*keys, "bits_lo").agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
+            .select(*keys, "bits_lo", (F.col("bits_lo") + width).alias("bits_hi"), "n", "n_distinct"))

@@ -606,18 +606,29 @@ def strength_bits(spark: SparkSession, root: str) -> DataFrame:
     return characters.strength_bits(values_of(spark, root))
 
 
-STRENGTH_BITS_SQL = f"""WITH {CORPUS_CTE},
-pooled AS (SELECT value, length(value) AS len,
+def _strength_bits_sql(keys: str) -> str:
+    return f"""WITH {CORPUS_CTE},
+pooled AS (SELECT {keys} value, length(value) AS len,
                   CASE WHEN regexp_matches(value, '[a-z]') THEN 26 ELSE 0 END
                 + CASE WHEN regexp_matches(value, '[A-Z]') THEN 26 ELSE 0 END
                 + CASE WHEN regexp_matches(value, '[0-9]') THEN 10 ELSE 0 END
                 + CASE WHEN regexp_matches(value, '[\\x20-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7E]') THEN 33 ELSE 0 END
                 + CASE WHEN regexp_matches(value, '[^\\x20-\\x7E]') THEN 128 ELSE 0 END AS pool
            FROM corpus WHERE value IS NOT NULL),
-banded AS (SELECT value, CAST(floor(round(CASE WHEN len = 0 THEN 0.0 ELSE len * log2(pool) END, 9) / 10) * 10
+banded AS (SELECT {keys} value, CAST(floor(round(CASE WHEN len = 0 THEN 0.0 ELSE len * log2(pool) END, 9) / 10) * 10
                               AS INTEGER) AS bits_lo FROM pooled)
-SELECT bits_lo, bits_lo + 10 AS bits_hi, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT value) AS BIGINT) AS n_distinct
-FROM banded GROUP BY bits_lo"""
+SELECT {keys} bits_lo, bits_lo + 10 AS bits_hi, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT value) AS BIGINT) AS n_distinct
+FROM banded GROUP BY {keys} bits_lo"""
+
+
+STRENGTH_BITS_SQL = _strength_bits_sql("")
+
+
+def strength_bits_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return characters.strength_bits(corpus_of(spark, root, "source_id", "value"), by=["source_id"])
+
+
+STRENGTH_BITS_BY_SOURCE_SQL = _strength_bits_sql("source_id,")
 
 def date_like_values(spark: SparkSession, root: str) -> DataFrame:
     return values.date_like_values(values_of(spark, root))
