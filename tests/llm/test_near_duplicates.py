@@ -81,3 +81,12 @@ def test_missing_ids_repeated_rows_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicates(docs).collect())
     assert got == [(0, 0), (0, 7), (7, 7), (7, 7)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = [(7, "a b c d", "x"), (7, "a b c d", "x"), (3, "A b  c d", "y"), (None, "a b c d", None), (None, "q r s t u", None), (None, "q r s t u", None),
+            (5, None, "n"), (6, "", "n"), (8, "other words here now", "o")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, fingerprint string")
+    left = simhash.one_of_each_group(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[2], rows[4], rows[6], rows[8]], key=str)

@@ -25,3 +25,11 @@ def test_odd_rows_get_a_score(spark):
     nothing = quality.quality_scores(docs.limit(0), labels.limit(0))
     assert nothing.count() == 0
     assert {r.score for r in quality.quality_scores(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_filter_keeps_what_scores_well(spark, data_dir):
+    docs, labels = (read_table(spark, f"{data_dir}/sf0.01", t) for t in ("documents", "labels"))
+    want = {r.doc_id for r in quality.quality_scores(docs, labels).where("predicted = 1").collect()}
+    left = quality.good_documents(docs, labels)
+    assert left.schema.simpleString() == docs.schema.simpleString()
+    assert {r.doc_id for r in left.collect()} == want and 0 < len(want) < docs.count()

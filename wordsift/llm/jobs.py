@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordsift.llm import byte_bpe, pii, quality, simhash, url_rules
+from wordsift.llm import byte_bpe, decontamination, pii, quality, simhash, url_rules
 from wordsift.sources.tables import read_table
 
 
@@ -18,6 +18,11 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return simhash.fingerprint_rows(simhash.near_duplicates(read_table(spark, root, "documents")))
 
 
+def find_benchmark_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the place."""
+    return decontamination.benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
 def encode_texts(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     encoded = byte_bpe.encode_documents(read_table(spark, root, "documents"), byte_bpe.multilingual_ranks())

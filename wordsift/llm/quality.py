@@ -115,23 +115,38 @@ def follow_leader(rows: list[tuple], epochs: int) -> np.ndarray:
     return weights(slice(None))
 
 
+def scores(texts: list[str | None], weights: np.ndarray) -> np.ndarray:
+    """A score from 0 to 1 for each text, higher for better ones; an empty or null text gets the intercept's."""
+    make = Features()
+    dots = np.array([weights[found].sum(dtype=float) / max(1, len(found)) for found in map(make, texts)]) + weights[BUCKETS]
+    return 1 / (1 + np.exp(-np.clip(dots, -35, 35)))
+
+
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Each row's ``doc_id`` and ``score`` from 0 to 1, higher for better texts; empty and null texts get the intercept's."""
+    """Each row's ``doc_id`` and ``score``."""
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double"
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     to = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = shared.value
         for batch in text_slices(batches):
-            make = Features()
-            dots = np.array([w[found].sum(dtype=float) / max(1, len(found))
-                             for found in map(make, batch.column("text").to_pylist())]) + w[BUCKETS]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(dots, -35, 35))))], schema=to)
+            found = scores(batch.column("text").to_pylist(), shared.value)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], schema=to)
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents, all columns, that score ``least`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(training_rows(docs, labels)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array(scores(batch.column("text").to_pylist(), shared.value) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, whether it was ``held_out`` of training, its ``score`` and the ``predicted`` label."""
     scored = score(docs, fit(training_rows(docs, labels)))

@@ -20,7 +20,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -122,6 +122,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     return prints.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """The documents, all columns, with one row left of each group of near duplicates.
+
+    It is the one with the smallest doc_id, rows without one last; among equal
+    ids the smallest hash of the text decides, and of equal rows one stays.
+    """
+    known = {"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)), "_text_hash": F.xxhash64("text")}
+    keyed = docs.withColumns(known)
+    names = list(known)
+    groups = near_duplicates(keyed.select(F.struct(*names).alias("doc_id"), "text"), shingle, max_bits)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct()
+    nth = F.row_number().over(Window.partitionBy(*names).orderBy(*names))
+    return keyed.join(kept, names, "left_semi").withColumn("_nth", nth).where("_nth = 1").select(*docs.columns)
+
+
 def fingerprint_rows(found: DataFrame) -> DataFrame:
     """The same rows with the fingerprint as 16 lower-case hex digits."""
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
