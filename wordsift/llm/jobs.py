@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordsift.llm import byte_bpe, decontamination, pii, quality, simhash, url_rules
+from wordsift.llm import byte_bpe, decontamination, language_model, neighbours, pii, quality, repeats, simhash, url_rules
 from wordsift.sources.tables import read_table
 
 
@@ -18,11 +19,31 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return simhash.fingerprint_rows(simhash.near_duplicates(read_table(spark, root, "documents")))
 
 
+def find_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus."""
+    return repeats.repeat_digests(repeats.without_repeats(read_table(spark, root, "documents")))
+
+
 def find_benchmark_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the place."""
     return decontamination.benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of the corpus without a held-out seventh."""
+    docs = read_table(spark, root, "documents")
+    held_out = quality.held_out(F.col("doc_id"), 7, 2)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
 def encode_texts(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     encoded = byte_bpe.encode_documents(read_table(spark, root, "documents"), byte_bpe.multilingual_ranks())

@@ -23,9 +23,10 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest, xxh64_intdigest
+from xxhash import xxh3_128_digest
 
 from wordsift.llm.batches import arrow_schema, record_batch, rows_of, text_slices
+from wordsift.llm.words import WordHashes
 
 WINDOW = 20
 SEED_WORDS = 5
@@ -37,16 +38,6 @@ STRINGS = "bucket bigint, doc bigint, twin bigint, start int, words binary"
 WINDOWS = "digest binary, doc bigint, twin bigint, start int"
 
 
-class WordHashes(dict):
-    """Hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        value = self[word] = xxh64_intdigest(word)
-        return value
-
-
 def packed_runs(words: list[bytes], hashes: WordHashes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Minimiser, first window and number of windows of each run of consecutive windows that share a minimiser."""
     if len(words) < window:
