@@ -1,15 +1,16 @@
 """Passages that repeat across documents, found by every run of ``WINDOW`` words.
 
 Each window has a minimiser: of its runs of ``SEED_WORDS`` words, the one with the
-least hash, leftmost first.  Equal windows have equal minimisers, and consecutive
-windows mostly share theirs, so they travel as one packed string to the bucket of
-their minimiser.  There the strings arrive sorted by document and place, and each
-window counts as repeated if it was seen at an earlier one.
+least hash.  Equal windows have equal minimisers, and consecutive windows mostly
+share theirs, so they travel as one packed string to the bucket of their
+minimiser.  There the strings arrive sorted by document and place, and each window
+counts as repeated if it was seen at an earlier one.
 
 Most minimisers occur once in a corpus, and their windows can't repeat.  A first pass
 over the hashes alone finds these, and only the other strings travel.  Where a
-minimiser is so common that its strings would crowd a task, their windows are
-counted one by one under 128-bit digests instead, however many there are.
+minimiser is so common that its strings would crowd a task, equal strings become one
+first, and the windows of those left are counted one by one under 128-bit digests,
+however many there are.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -30,27 +30,39 @@ from wordsift.llm.words import WordHashes
 
 WINDOW = 20
 SEED_WORDS = 5
-# Strings of one minimiser that a task takes together.
-CROWD = 10_000
+# Strings of one minimiser that a task takes together: some 300 MB if no two of their windows are equal.
+CROWD = 100_000
 LAST_ID = (1 << 63) - 1
-PLACES = "bucket bigint, twin bigint, start int"
+PLACES = "bucket bigint, twin bigint, start int, n int, times int"
 STRINGS = "bucket bigint, doc bigint, twin bigint, start int, words binary"
 WINDOWS = "digest binary, doc bigint, twin bigint, start int"
+# Windows that stand at an earlier place too: n of them, the first at start.
+REPEATED = "doc bigint, twin bigint, start int, n int"
 
 
-def packed_runs(words: list[bytes], hashes: WordHashes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimiser, first window and number of windows of each run of consecutive windows that share a minimiser."""
+def packed_runs(words: list[bytes], hashes: WordHashes, window: int = WINDOW) -> tuple[np.ndarray, ...]:
+    """The runs of consecutive windows that share a minimiser.
+
+    For each: the minimiser, the first window, the number of windows, and how
+    often the minimiser occurs in the whole text (a run may repeat its own windows).
+    """
     if len(words) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     seeds = np.zeros(len(words) - SEED_WORDS + 1, np.uint64)
     for k in range(SEED_WORDS):
         seeds = (seeds ^ h[k:k + len(seeds)]) * np.uint64(0x9E3779B97F4A7C15)
         seeds ^= seeds >> np.uint64(29)
-    at = sliding_window_view(seeds, window - SEED_WORDS + 1).argmin(axis=1)
-    at += np.arange(len(at))
-    start = np.flatnonzero(np.diff(at, prepend=-1))
-    return seeds[at[start]].view(np.int64), start, np.diff(start, append=len(at))
+    # The least of each window's seeds, by joining ever longer spans.
+    least, span, whole = seeds.copy(), 1, window - SEED_WORDS + 1
+    while span < whole:
+        step = min(span, whole - span)
+        least = np.minimum(least[:-step], least[step:])
+        span += step
+    start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    seeds.sort()
+    times = np.searchsorted(seeds, least[start], "right") - np.searchsorted(seeds, least[start])
+    return least[start].view(np.int64), start, np.diff(start, append=len(least)), times
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -70,24 +82,21 @@ def places(texts: DataFrame) -> DataFrame:
             found = [packed_runs(text.split(), hashes) for text in batch.column("text").to_pylist()]
             twins = np.repeat(batch.column("twin").to_numpy(), [len(f[0]) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[0] for f in found])), pa.array(twins),
-                                              pa.array(np.concatenate([f[1] for f in found]), pa.int32())], schema=to)
+                                              *(pa.array(np.concatenate([f[k] for f in found]), pa.int32()) for k in (1, 2, 3))], schema=to)
 
     return texts.select("twin", "text").mapInArrow(run, PLACES)
 
 
 def strings(chosen: DataFrame) -> DataFrame:
-    """The packed strings of the runs that begin at ``starts``."""
+    """The packed strings of each text's ``runs``: their minimiser, first window and number of windows."""
     to = arrow_schema(STRINGS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in text_slices(batches):
             out = []
-            for doc, twin, text, starts in rows_of(batch):
-                words, wanted = text.split(), set(starts)
-                for bucket, start, n in zip(*(x.tolist() for x in packed_runs(words, hashes))):
-                    if start in wanted:
-                        out.append((bucket, doc, twin, start, b" ".join(words[start:start + n + WINDOW - 1])))
+            for doc, twin, text, runs in rows_of(batch):
+                words = text.split()
+                out += [(r["bucket"], doc, twin, r["start"], b" ".join(words[r["start"]:r["start"] + r["n"] + WINDOW - 1])) for r in runs]
             yield record_batch(out, to)
 
     return chosen.mapInArrow(run, STRINGS)
@@ -102,38 +111,50 @@ def windows_of(text: bytes) -> list[bytes]:
 
 
 def repeated_in_buckets(packed: DataFrame) -> DataFrame:
-    """``doc``, ``twin`` and ``start`` of each window that also stands at an earlier place."""
-    schema = "doc bigint, twin bigint, start int"
-    to = arrow_schema(schema)
+    """The windows of packed strings that also stand at an earlier place."""
+    to = arrow_schema(REPEATED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for _, rows in groupby((row for batch in batches for row in rows_of(batch)), key=itemgetter(0)):
             first: dict[bytes, tuple[int, int]] = {}
             for _, doc, twin, start, text in rows:
+                n = 0
                 for at, window in enumerate(windows_of(text), start):
                     if first.setdefault(window, (doc, at)) != (doc, at):
-                        out.append((doc, twin, at))
+                        n += 1
+                    elif n:
+                        out.append((doc, twin, at - n, n))
+                        n = 0
+                if n:
+                    out.append((doc, twin, at + 1 - n, n))
             if len(out) > 100_000:
                 yield record_batch(out, to)
                 out = []
         yield record_batch(out, to)
 
-    return packed.repartition("bucket").sortWithinPartitions("bucket", "doc", "start").mapInArrow(run, schema)
+    return packed.repartition("bucket").sortWithinPartitions("bucket", "doc", "start").mapInArrow(run, REPEATED)
 
 
-def repeated_one_by_one(packed: DataFrame) -> DataFrame:
-    """The same for strings of any number, by a shuffle of the windows' digests."""
+def repeated_in_crowds(packed: DataFrame) -> DataFrame:
+    """The same for any number of strings with one minimiser, by joins on digests of strings and of windows."""
     to = arrow_schema(WINDOWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield record_batch([(xxh3_128_digest(window), doc, twin, at) for _, doc, twin, start, text in rows_of(batch)
+            yield record_batch([(xxh3_128_digest(window), doc, twin, at) for doc, twin, start, text in rows_of(batch)
                                 for at, window in enumerate(windows_of(text), start)], to)
 
-    windows = packed.mapInArrow(run, WINDOWS)
-    first = windows.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"))
-    return windows.join(first, "digest").where(F.struct("doc", "start") != F.col("first")).select("doc", "twin", "start")
+    place = F.struct("doc", "start")
+    first = packed.groupBy("words").agg(F.min(place).alias("first"))
+    placed = packed.join(first, "words")
+    # All windows of a string that stands earlier as a whole do so too.
+    n = F.size(F.split(F.col("words").cast("string"), " ")) - (WINDOW - 1)
+    again = placed.where(place != F.col("first")).select("doc", "twin", "start", n.alias("n"))
+    windows = placed.where(place == F.col("first")).select("doc", "twin", "start", "words").mapInArrow(run, WINDOWS)
+    earliest = windows.groupBy("digest").agg(F.min(place).alias("first"))
+    single = windows.join(earliest, "digest").where(place != F.col("first")).select("doc", "twin", "start", F.lit(1).alias("n"))
+    return again.unionByName(single)
 
 
 def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -146,37 +167,34 @@ def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """
     texts = keyed(docs)
     found = places(texts)
-    common = found.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    # A negative start marks a crowded minimiser.
-    marked = F.when(F.col("n") <= crowd, F.col("start")).otherwise(-1 - F.col("start"))
-    runs = found.join(common, "bucket").groupBy("twin").agg(F.collect_set(marked).alias("starts")).checkpoint()
-
-    def packed(starts) -> DataFrame:
-        chosen = runs.select("twin", starts.alias("starts")).where(F.size("starts") > 0)
-        return strings(texts.join(chosen, "twin").select("doc", "twin", "text", "starts"))
-
-    few = packed(F.filter("starts", lambda s: s >= 0))
-    repeated = repeated_in_buckets(few)
-    if not runs.where(F.exists("starts", lambda s: s < 0)).isEmpty():
-        many = packed(F.transform(F.filter("starts", lambda s: s < 0), lambda s: -1 - s))
-        repeated = repeated.unionByName(repeated_one_by_one(many))
-    lost = repeated.groupBy("twin").agg(F.collect_set(F.struct("doc", "start")).alias("lost"))
-    kept = texts.join(lost, "twin", "left").select("doc_id", "doc", "text", F.transform(
-        F.filter("lost", lambda x: x["doc"] == F.col("doc")), lambda x: x["start"]).alias("starts"))
+    common = found.groupBy("bucket").agg(F.sum("times").alias("count")) \
+        .where("count > 1")
+    run = F.struct("bucket", "start", F.col("n"), (F.col("count") > crowd).alias("crowded"))
+    runs = found.join(common, "bucket").groupBy("twin").agg(F.collect_set(run).alias("runs")).checkpoint()
+
+    def packed(crowded: bool) -> DataFrame:
+        chosen = runs.select("twin", F.filter("runs", lambda r: r["crowded"] == crowded).alias("runs")).where(F.size("runs") > 0)
+        return strings(texts.join(chosen, "twin").select("doc", "twin", "text", "runs"))
+
+    repeated = repeated_in_buckets(packed(False))
+    if not runs.where(F.exists("runs", lambda r: r["crowded"])).isEmpty():
+        repeated = repeated.unionByName(repeated_in_crowds(packed(True)))
+    lost = repeated.groupBy("twin").agg(F.collect_set(F.struct("doc", "start", "n")).alias("lost"))
+    kept = texts.join(lost, "twin", "left").select("doc_id", "text", F.filter("lost", lambda x: x["doc"] == F.col("doc")).alias("lost"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, n_removed bigint, text string"
     to = arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             out = []
-            for doc_id, _, text, starts in rows_of(batch):
+            for doc_id, text, lost in rows_of(batch):
                 words = text.split()
                 stays = words
-                if starts:
-                    depth = np.zeros(len(words) + 1, np.int64)
-                    depth[starts] = 1
-                    depth[np.array(starts) + WINDOW] -= 1
-                    stays = [w for w, gone in zip(words, np.cumsum(depth).tolist()) if not gone]
+                if lost:
+                    gone = np.zeros(len(words), bool)
+                    for run in lost:
+                        gone[run["start"]:run["start"] + run["n"] + WINDOW - 1] = True
+                    stays = [w for w, g in zip(words, gone.tolist()) if not g]
                 out.append((doc_id, len(words), len(words) - len(stays), b" ".join(stays).decode()))
             yield record_batch(out, to)
 
