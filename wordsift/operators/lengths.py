@@ -89,14 +89,14 @@ def length_counts(corpus: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame
 def length_histogram(corpus: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """(len, n) for every length from the shortest to the longest kept, zeros included.
 
-    The bins come from ``sequence(min, max)`` over the counts, which hold at most
-    ``cap + 1`` rows, so joining them back is a broadcast of a bounded table.
+    The counts hold at most ``cap + 1`` rows, so one row takes them all as a map
+    with their range, and the corpus is read once.
     """
-    counts = length_counts(corpus, cap)
-    axis = counts.agg(F.min("len").alias("lo"), F.max("len").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("len"))
-    return (axis.join(F.broadcast(counts), "len", "left")
-            .select(F.col("len").cast("int"), F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    row = length_counts(corpus, cap).agg(
+        F.min("len").alias("lo"), F.max("len").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("len", "n"))).alias("counts"))
+    return (row.select(F.explode(F.sequence("lo", "hi")).alias("len"), "counts")
+            .select(F.col("len").cast("int"), F.coalesce(F.col("counts")[F.col("len")], F.lit(0)).cast("long").alias("n")))
 
 
 def _with_quartiles(counts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wordsift.functions.rules import POLICY_PATH, RULES, Rule, count_true, rule_columns, rule_lookup
 from wordsift.functions.text import code_points, utc_month
+from wordsift.operators.empty import when_empty
 
 
 def _rows(items: list[tuple[list[Column], Column]], names: list[str]) -> Column:
@@ -90,6 +91,8 @@ def pattern_census_by_length(corpus: DataFrame, rules: list[Rule] | None = None)
     cols = rule_columns("value", rules)
     lengths = corpus.where(F.col("value").isNotNull()).withColumn("len", code_points("value"))
     agg = lengths.rollup("len").agg(*[count_true(c).alias(f"r{i}") for i, (_, c) in enumerate(cols)])
+    zeros = [F.lit(0).cast("long").alias(f"r{i}") for i in range(len(cols))]
+    agg = agg.unionByName(when_empty(lengths, F.lit(None).cast("int").alias("len"), *zeros))
     return agg.select("len", _rows([([F.lit(name)], F.col(f"r{i}")) for i, (name, _) in enumerate(cols)],
                                    ["rule", "n"]))
 

@@ -1,6 +1,6 @@
 """Composition policies: how many lines each candidate policy would accept.
 
-Policies are configuration (a handful of rows), read once with a size check.
+Policies are configuration, read once and evaluated in groups.
 The lines are reduced to a composition profile -- length plus which character
 classes a value holds, one flag per distinct symbol set in use -- and counted
 per profile with map-side partial aggregation.  Every policy is then evaluated
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from wordsift.functions.rules import SYMBOLS
 from wordsift.functions.text import char_class, code_points, utc_month
+from wordsift.operators.groups import in_groups
 
-MAX_POLICIES = 10_000
 REASONS = ["too_short", "too_long", "no_lower", "no_upper", "no_digit", "no_symbol", "too_few_classes"]
 
 
@@ -40,13 +40,9 @@ class Policy:
         return SYMBOLS if self.symbols is None else self.symbols
 
 
-def load_policies(policies: DataFrame, limit: int = MAX_POLICIES) -> list[Policy]:
-    """Read the candidate policies, refusing more than ``limit`` of them."""
-    fields = [f for f in Policy.__dataclass_fields__]
-    rows = policies.select(*fields).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} policies; evaluate them in smaller groups")
-    return [Policy(**r.asDict()) for r in rows]
+def load_policies(policies: DataFrame) -> list[Policy]:
+    """The candidate policies."""
+    return [Policy(**r.asDict()) for r in policies.select(*Policy.__dataclass_fields__).toLocalIterator()]
 
 
 def _symbol_sets(policies: list[Policy]) -> dict[str, str]:
@@ -103,6 +99,7 @@ def _pass_table(profile: DataFrame, policies: list[Policy], by: list[str]) -> Da
     return grouped.select(*by, "n_lines", F.inline(rows))
 
 
+@in_groups
 def policy_pass_rates(corpus: DataFrame, policies: list[Policy]) -> DataFrame:
     """(policy_id, name, n_lines, n_pass, share) over all non-null lines."""
     out = _pass_table(composition_profile(corpus, policies), policies, [])
@@ -110,6 +107,7 @@ def policy_pass_rates(corpus: DataFrame, policies: list[Policy]) -> DataFrame:
     return out.select("policy_id", "name", "n_lines", "n_pass", share.alias("share"))
 
 
+@in_groups
 def policy_pass_by_source(corpus: DataFrame, policies: list[Policy]) -> DataFrame:
     """(policy_id, source_id, n_lines, n_pass) for every policy and every source present."""
     sources = corpus.select("source_id", "value")
@@ -120,6 +118,7 @@ def policy_pass_by_source(corpus: DataFrame, policies: list[Policy]) -> DataFram
     return out.select("policy_id", "source_id", "n_lines", "n_pass")
 
 
+@in_groups
 def policy_pass_by_month(corpus: DataFrame, policies: list[Policy]) -> DataFrame:
     """(policy_id, month, n_lines, n_pass, share) per UTC month of capture with lines."""
     monthly = corpus.select(utc_month("seen_at").alias("month"), "value")
@@ -127,6 +126,7 @@ def policy_pass_by_month(corpus: DataFrame, policies: list[Policy]) -> DataFrame
     return out.select("policy_id", "month", "n_lines", "n_pass", (F.col("n_pass") / F.col("n_lines")).alias("share"))
 
 
+@in_groups
 def policy_pass_by_length(corpus: DataFrame, policies: list[Policy]) -> DataFrame:
     """(policy_id, len, n_lines, n_pass, share) per value length in code points.
 
@@ -137,6 +137,7 @@ def policy_pass_by_length(corpus: DataFrame, policies: list[Policy]) -> DataFram
     return out.select("policy_id", "len", "n_lines", "n_pass", (F.col("n_pass") / F.col("n_lines")).alias("share"))
 
 
+@in_groups
 def policy_failure_reasons(corpus: DataFrame, policies: list[Policy]) -> DataFrame:
     """(policy_id, reason, n): lines failing each requirement a policy has."""
     syms = _symbol_sets(policies)

@@ -1,7 +1,6 @@
 """Analyst-supplied screening patterns: validate them, then count or list matches.
 
-Patterns are configuration (tens of rows), read once with a size check.  Each
-active pattern becomes a literal predicate -- ``rlike`` for a regex, ``contains``
+Patterns are configuration, read once and applied in groups.  Each active pattern becomes a literal predicate -- ``rlike`` for a regex, ``contains``
 for a substring -- so every line is tested against all of them in one
 code-generated pass; there is no join between lines and patterns.
 """
@@ -10,10 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_PATTERNS = 10_000
+from wordsift.operators.groups import GROUP, in_groups
+
+INVALID_REGEX = "INVALID_PARAMETER_VALUE.PATTERN"
 
 
 @dataclass(frozen=True)
@@ -24,42 +26,47 @@ class ScreenPattern:
     pattern: str
 
 
-def load_patterns(patterns: DataFrame, limit: int = MAX_PATTERNS) -> list[ScreenPattern]:
-    """Active patterns in ``pattern_id`` order, refusing more than ``limit`` of them."""
-    rows = (patterns.where(F.col("active")).select("pattern_id", "label", "kind", "pattern")
-            .orderBy("pattern_id").limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} active patterns; screen them in smaller groups")
-    return [ScreenPattern(**r.asDict()) for r in rows]
+def load_patterns(patterns: DataFrame) -> list[ScreenPattern]:
+    """Active patterns in ``pattern_id`` order."""
+    rows = patterns.where(F.col("active")).select("pattern_id", "label", "kind", "pattern").orderBy("pattern_id")
+    return [ScreenPattern(**r.asDict()) for r in rows.toLocalIterator()]
 
 
-def regex_error(spark: SparkSession, pattern: str) -> str | None:
-    """Why ``pattern`` is not a valid Java regex, or None when it compiles.
+def regex_errors(spark: SparkSession, patterns: list[str]) -> dict[str, str]:
+    """Each pattern that is no valid Java regex, with the reason.
 
-    The pattern is applied to a constant, which Spark compiles with
-    ``java.util.regex`` exactly as it will for the lines.
+    The patterns are applied to a constant, which Spark compiles exactly as it
+    will for the lines: all together, and in halves where one is invalid.  Any
+    other error is raised.
     """
+    if not patterns:
+        return {}
     try:
-        spark.range(1).select(F.lit("").rlike(pattern)).collect()
-    except Exception as err:  # the engine reports a bad pattern as a runtime error
-        return str(err).splitlines()[0][:500]
-    return None
+        spark.range(1).select(*(F.lit("").rlike(p) for p in patterns)).collect()
+    except PySparkException as err:
+        if err.getCondition() != INVALID_REGEX:
+            raise
+        if len(patterns) == 1:
+            return {patterns[0]: str(err)}
+        half = len(patterns) // 2
+        return regex_errors(spark, patterns[:half]) | regex_errors(spark, patterns[half:])
+    return {}
 
 
 def split_valid(spark: SparkSession, patterns: list[ScreenPattern]) -> tuple[list[ScreenPattern], list[tuple[int, str]]]:
     """(usable patterns, [(pattern_id, reason)] for regexes that do not compile or unknown kinds)."""
+    regexes = sorted({p.pattern for p in patterns if p.kind == "regex"})
+    errors = {}
+    for k in range(0, len(regexes), GROUP):
+        errors |= regex_errors(spark, regexes[k:k + GROUP])
     good, bad = [], []
     for p in patterns:
-        if p.kind == "substring":
-            good.append(p)
-        elif p.kind == "regex":
-            err = regex_error(spark, p.pattern)
-            if err is None:
-                good.append(p)
-            else:
-                bad.append((p.pattern_id, err))
-        else:
+        if p.kind not in ("regex", "substring"):
             bad.append((p.pattern_id, f"unknown kind {p.kind!r}"))
+        elif p.kind == "regex" and p.pattern in errors:
+            bad.append((p.pattern_id, errors[p.pattern]))
+        else:
+            good.append(p)
     return good, bad
 
 
@@ -72,6 +79,7 @@ def matches(v: Column, p: ScreenPattern) -> Column:
     return v.contains(p.pattern) if p.kind == "substring" else v.rlike(p.pattern)
 
 
+@in_groups
 def screen_pattern_counts(corpus: DataFrame, patterns: list[ScreenPattern]) -> DataFrame:
     """(pattern_id, label, kind, n): lines matching each usable pattern, in one aggregation."""
     schema = "pattern_id bigint, label string, kind string, n bigint"
@@ -85,6 +93,7 @@ def screen_pattern_counts(corpus: DataFrame, patterns: list[ScreenPattern]) -> D
     return agg.select(F.inline(rows))
 
 
+@in_groups
 def screen_pattern_matches(corpus: DataFrame, patterns: list[ScreenPattern]) -> DataFrame:
     """(line_id, pattern_id) for every line and usable pattern it matches."""
     if not patterns:

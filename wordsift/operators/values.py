@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wordsift.operators.empty import when_empty
 from wordsift.operators.words import top_per_group
 
 DEFAULT_TOP = 20
@@ -62,9 +63,11 @@ def approx_distinct_values(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     Copies and nulls do not change a distinct count, so no deduplication is
     needed; the sketch is merged map-side and the overall row (source_id null)
-    comes from the same pass through ``rollup``.
+    comes from the same pass through ``rollup``, which has none for an empty table.
     """
-    return lines.rollup("source_id").agg(F.approx_count_distinct("value", rsd).cast("long").alias("n_est"))
+    found = lines.rollup("source_id").agg(F.approx_count_distinct("value", rsd).cast("long").alias("n_est"))
+    source = F.lit(None).cast(lines.schema["source_id"].dataType).alias("source_id")
+    return found.unionByName(when_empty(lines, source, F.lit(0).cast("long").alias("n_est")))
 
 
 def value_first_seen(corpus: DataFrame) -> DataFrame:
@@ -156,7 +159,9 @@ def trailing_digit_suffixes(corpus: DataFrame) -> DataFrame:
 LEET_FROM = "013457@$"
 LEET_TO = "oleastas"
 # Characters commonly appended after a base word: digits, symbols and spaces.
-APPENDED_TAIL = "[0-9!@#$%^&*(),.?\":{}|<>_+=~ -]+$"
+APPENDED_TAIL = "[0-9!@#$%^&*(),.?\":{}|<>_+=~ -]+\\z"
+# A word that ends in look-alikes which are seldom appended: "hell0", "bo$$".
+WORD_ENDING = "[A-Za-z][0@$]+\\z"
 
 
 def leet_base(v) -> F.Column:
@@ -164,10 +169,10 @@ def leet_base(v) -> F.Column:
 
     Null when nothing but letters a-z would remain empty or when other characters remain.
     """
-    stem = F.regexp_replace(v, APPENDED_TAIL, "")
+    stem = F.when(v.rlike(WORD_ENDING), v).otherwise(F.regexp_replace(v, APPENDED_TAIL, ""))
     lowered = F.translate(stem, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     base = F.translate(lowered, LEET_FROM, LEET_TO)
-    return F.when(base.rlike("^[a-z]+$"), base)
+    return F.when(base.rlike("\\A[a-z]+\\z"), base)
 
 
 def leet_base_words(corpus: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:

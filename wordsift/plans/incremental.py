@@ -71,7 +71,8 @@ def upsert_census_totals(delivery: DataFrame, store_path: str, totals_path: str)
     rows = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").alias("n"))
                      for i, (name, _) in enumerate(cols)])
     _overwrite_batches(agg.select("batch_id", F.inline(rows)), totals_path)
-    return delivery.sparkSession.read.parquet(totals_path).select("batch_id", "rule", "n")
+    totals = delivery.sparkSession.read.schema("batch_id bigint, rule string, n bigint").parquet(totals_path)
+    return totals.select("batch_id", "rule", "n")
 
 
 def upsert_value_counts(delivery: DataFrame, store_path: str, partials_path: str, values_path: str) -> DataFrame:

@@ -569,7 +569,8 @@ def leet_base_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 LEET_BASE_WORDS_SQL = f"""WITH {CORPUS_CTE},
 bases AS (SELECT value, translate(lower_ascii, '013457@$', 'oleastas') AS base FROM (
-            SELECT value, translate(regexp_replace(value, '[0-9!@#$%^&*(),.?":{{}}|<>_+=~ -]+$', ''),
+            SELECT value, translate(CASE WHEN regexp_matches(value, '[A-Za-z][0@$]+$') THEN value
+                                         ELSE regexp_replace(value, '[0-9!@#$%^&*(),.?":{{}}|<>_+=~ -]+$', '') END,
                                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lower_ascii
             FROM corpus WHERE value IS NOT NULL)),
 c AS (SELECT base, count(*) AS n_lines, count(DISTINCT value) AS n_forms FROM bases
@@ -799,13 +800,14 @@ def validate_lines(spark: SparkSession, root: str) -> DataFrame:
     The corpus is deduplicated and tagged once and written in one job,
     partitioned by ``quarantined``: ``lines/quarantined=true`` is the quarantine
     table (with each line's ``issues``) and ``lines/quarantined=false`` the clean
-    one.  The returned rows read only the quarantine partition.
+    one.  The returned rows read only the quarantine partition, which a clean
+    corpus does not have.
     """
     corpus = corpus_ops.corpus(lines_of(spark, root))
     folder = storage.new_folder(spark, "validated")
     tagged = deliveries.tag_issues(corpus)
     tagged.write.mode("overwrite").partitionBy("quarantined").parquet(f"{folder}/lines")
-    written = spark.read.parquet(f"{folder}/lines/quarantined=true")
+    written = spark.read.schema(tagged.schema).parquet(f"{folder}/lines").where("quarantined")
     return written.select("line_id", "source_id", F.explode("issues").alias("issue"))
 
 
@@ -981,32 +983,40 @@ def write_results(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams over the received tables
 
-def _stream_folder(spark: SparkSession, name: str) -> tuple[str, str]:
-    folder = storage.new_folder(spark, name)
+# Each job takes the ``folder`` of its output and checkpoint.  Called again with the same one, it goes on
+# where the last call ended; without one it begins anew.
+
+def _stream_folder(spark: SparkSession, name: str, folder: str | None) -> tuple[str, str]:
+    line_streams.use_rocksdb_state(spark)
+    folder = folder or storage.new_folder(spark, name)
     return f"{folder}/out", f"{folder}/checkpoint"
 
 
-def stream_ingest_lines(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _stream_folder(spark, "stream-corpus")
-    line_streams.ingest_lines(line_streams.line_stream(spark, root, line_streams.LINES_FILE), out, ck)
+def _arriving_lines(spark: SparkSession, root: str) -> DataFrame:
+    return line_streams.line_stream(spark, *line_streams.arrivals(spark, tables.table_path(root, tables.LINES)))
+
+
+def stream_ingest_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_folder(spark, "stream-corpus", folder)
+    line_streams.ingest_lines(_arriving_lines(spark, root), out, ck)
     return spark.read.parquet(out)
 
 
-def stream_pattern_census(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _stream_folder(spark, "stream-census")
-    line_streams.pattern_census(line_streams.line_stream(spark, root, line_streams.LINES_FILE), out, ck)
+def stream_pattern_census(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_folder(spark, "stream-census", folder)
+    line_streams.pattern_census(_arriving_lines(spark, root), out, ck)
     return spark.read.parquet(out)
 
 
-def stream_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _stream_folder(spark, "stream-words")
-    line_streams.word_counts(line_streams.line_stream(spark, root, line_streams.LINES_FILE), out, ck)
+def stream_word_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_folder(spark, "stream-words", folder)
+    line_streams.word_counts(_arriving_lines(spark, root), out, ck)
     return line_streams.latest_rows(spark, out, ["word"])
 
 
-def stream_top_values(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _stream_folder(spark, "stream-values")
-    line_streams.value_counts(line_streams.line_stream(spark, root, line_streams.LINES_FILE), out, ck)
+def stream_top_values(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_folder(spark, "stream-values", folder)
+    line_streams.value_counts(_arriving_lines(spark, root), out, ck)
     return line_streams.top_values(spark, out)
 
 
@@ -1016,18 +1026,18 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, value) AS INTEGER) AS rank, valu
 FROM c ORDER BY n DESC, value LIMIT 20"""
 
 
-def stream_screen_pattern_counts(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _stream_folder(spark, "stream-screen")
+def stream_screen_pattern_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_folder(spark, "stream-screen", folder)
     good, bad = _screen(spark, root)
     screening.invalid_patterns(spark, bad).write.mode("overwrite").parquet(f"{out}-invalid")
-    line_streams.screen_pattern_counts(line_streams.line_stream(spark, root, line_streams.LINES_FILE),
+    line_streams.screen_pattern_counts(_arriving_lines(spark, root),
                                        good, out, ck)
     return spark.read.parquet(out)
 
 
-def stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _stream_folder(spark, "stream-hours")
-    line_streams.hourly_counts(line_streams.line_stream(spark, root, line_streams.LINES_FILE),
+def stream_hourly_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_folder(spark, "stream-hours", folder)
+    line_streams.hourly_counts(_arriving_lines(spark, root),
                                out, f"{out}-late", ck)
     return line_streams.latest_rows(spark, out, ["window_start"])
 
@@ -1039,8 +1049,8 @@ SELECT to_timestamp((epoch_us(seen_at) // 3600000000) * 3600) AS window_start, C
 FROM corpus WHERE epoch_us(loaded_at) - epoch_us(seen_at) <= 86400000000 GROUP BY 1"""
 
 
-def stream_files_to_lines(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _stream_folder(spark, "stream-files")
-    stream = file_streams.file_stream(spark, root, file_streams.FILES_FILE)
+def stream_files_to_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    out, ck = _stream_folder(spark, "stream-files", folder)
+    stream = file_streams.file_stream(spark, *line_streams.arrivals(spark, tables.table_path(root, tables.FILES)))
     file_streams.files_to_lines(stream, tables.read_sources(spark, root), out, ck)
     return spark.read.parquet(f"{out}/lines").select("file_id", "line_no", "source_id", "value")

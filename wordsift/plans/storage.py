@@ -34,7 +34,9 @@ def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> D
         df = reader.parquet(path)
         df.schema  # resolves the file listing
         return df
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -19,7 +19,6 @@ from wordsift.plans.storage import read_or_none
 from wordsift.sources import files as raw_files
 from wordsift.streaming.lines import run_until_caught_up
 
-FILES_FILE = "dump_files.parquet"
 SEEN_SCHEMA = "path string, digest string, batch int"
 
 

@@ -28,7 +28,6 @@ from wordsift.functions.rules import RULES, count_true, rule_columns
 from wordsift.functions.text import code_points, is_late, words
 from wordsift.operators import screening
 
-LINES_FILE = "dump_lines.parquet"
 DEFAULT_TOP = 20
 
 
@@ -45,6 +44,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+def arrivals(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file pattern from which to stream the table at ``path``: a folder of part files, or a single file."""
+    files = spark.read.parquet(path).inputFiles()
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return (folder, name) if len(files) == 1 and files[0].endswith(f"/{name}") else (path, "*.parquet")
+
+
 def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines arriving as Parquet files in ``folder`` (files matching ``glob``), oldest first."""
