@@ -9,7 +9,6 @@ the word is.  The score is the logistic function of a sparse dot product.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +16,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from wordsift.llm.batches import arrow_schema, text_slices
+from wordsift.llm.words import WordHashes
 
 TOKENS = re.compile(r"\w+|[^\w\s]+").findall
 BUCKETS = 1 << 18
@@ -29,24 +28,13 @@ TRAINING_ROWS = 12_000
 ALPHA, BETA, L1, L2, EPOCHS = 0.5, 0.01, 1e-6, 1e-6, 3
 
 
-class Features:
-    """Turns texts into buckets, remembering the hashes of the words of one slice."""
-
-    def __init__(self) -> None:
-        self.number = defaultdict()
-        self.number.default_factory = self.number.__len__
-        self.hashes = np.zeros(0, np.uint64)
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        """A bucket for each token, pair and repetition of the text."""
-        ids = np.fromiter(map(self.number.__getitem__, TOKENS(text or "")), np.int64)
-        if (known := len(self.hashes)) < len(self.number):
-            new = list(self.number)[known:] if known else self.number
-            self.hashes = np.append(self.hashes, np.fromiter((xxh64_intdigest(w) for w in new), np.uint64))
-        h = self.hashes[ids]
-        pairs = (h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:]) >> np.uint64(20)
-        repeats = np.count_nonzero(ids[1:] == ids[:-1]) + np.count_nonzero(ids[2:] == ids[:-2])
-        return np.concatenate([h % np.uint64(REPEAT), pairs % np.uint64(REPEAT), np.full(repeats, REPEAT, np.uint64)]).astype(np.int32)
+def features(text: str | None, hashes: WordHashes) -> np.ndarray:
+    """A bucket for each token, pair and repetition of the text."""
+    tokens = TOKENS(text or "")
+    h = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
+    pairs = (h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:]) >> np.uint64(20)
+    repeats = np.count_nonzero(h[1:] == h[:-1]) + np.count_nonzero(h[2:] == h[:-2])
+    return np.concatenate([h % np.uint64(REPEAT), pairs % np.uint64(REPEAT), np.full(repeats, REPEAT, np.uint64)]).astype(np.int32)
 
 
 def held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
@@ -74,12 +62,12 @@ def fit(rows: DataFrame, epochs: int = EPOCHS) -> np.ndarray:
     """
     to = arrow_schema("at bigint, quality int, buckets array<int>, shares array<float>")
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in text_slices(batches):
-            make = Features()
             out = []
             for text in batch.column("text").to_pylist():
-                found = make(text)
+                found = features(text, hashes)
                 buckets, counts = np.unique(found, return_counts=True)
                 out.append((buckets, (counts / max(1, len(found))).astype(np.float32)))
             yield pa.RecordBatch.from_arrays(
@@ -91,7 +79,7 @@ def fit(rows: DataFrame, epochs: int = EPOCHS) -> np.ndarray:
         yield pd.DataFrame({"weights": [follow_leader(rows, epochs).astype(np.float32).tobytes()]})
 
     hashed = rows.select(F.xxhash64("doc_id").alias("at"), F.col("quality").cast("int").alias("quality"), "text") \
-        .mapInArrow(features, "at bigint, quality int, buckets array<int>, shares array<float>")
+        .mapInArrow(hashed_rows, "at bigint, quality int, buckets array<int>, shares array<float>")
     found = hashed.repartition(1).sortWithinPartitions("at").mapInPandas(train, "weights binary").first()
     return np.frombuffer(found.weights, np.float32) if found else np.zeros(BUCKETS + 1, np.float32)
 
@@ -115,10 +103,10 @@ def follow_leader(rows: list[tuple], epochs: int) -> np.ndarray:
     return weights(slice(None))
 
 
-def scores(texts: list[str | None], weights: np.ndarray) -> np.ndarray:
+def scores(texts: list[str | None], weights: np.ndarray, hashes: WordHashes) -> np.ndarray:
     """A score from 0 to 1 for each text, higher for better ones; an empty or null text gets the intercept's."""
-    make = Features()
-    dots = np.array([weights[found].sum(dtype=float) / max(1, len(found)) for found in map(make, texts)]) + weights[BUCKETS]
+    found = (features(text, hashes) for text in texts)
+    dots = np.array([weights[f].sum(dtype=float) / max(1, len(f)) for f in found]) + weights[BUCKETS]
     return 1 / (1 + np.exp(-np.clip(dots, -35, 35)))
 
 
@@ -129,8 +117,9 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     to = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in text_slices(batches):
-            found = scores(batch.column("text").to_pylist(), shared.value)
+            found = scores(batch.column("text").to_pylist(), shared.value, hashes)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], schema=to)
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
@@ -141,8 +130,9 @@ def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(fit(training_rows(docs, labels)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in text_slices(batches):
-            yield batch.filter(pa.array(scores(batch.column("text").to_pylist(), shared.value) >= least))
+            yield batch.filter(pa.array(scores(batch.column("text").to_pylist(), shared.value, hashes) >= least))
 
     return docs.mapInArrow(run, docs.schema)
 
