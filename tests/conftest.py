@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 import tempfile
 
@@ -20,6 +22,17 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def plan_of():
+    """The text of a DataFrame's physical plan."""
+    def text(df) -> str:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+    return text
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]

@@ -16,7 +16,7 @@ def scattered(spark):
 @pytest.mark.parametrize("n", [0, 1, 7, 2500, 14999, 29999, 30000, 45000])
 def test_head_lines_is_exact(scattered, n):
     ids, df = scattered
-    got = [r.line_id for r in corpus.head_lines(df, n, accuracy=50).collect()]
+    got = [r.line_id for r in corpus.head_lines(df, n).collect()]
     assert sorted(got) == ids[:n]
 
 

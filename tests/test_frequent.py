@@ -28,8 +28,5 @@ def test_words_counted_over_all_occurrences(spark):
     assert got == {"x": 150, "y": 150, "": 50, "z": 50}
 
 
-def test_summary_reduction_keeps_capacity():
-    import pandas as pd
-    s = pd.Series({"a": 10, "b": 5, "c": 3, "d": 1})
-    out = frequent._reduce(s, 2)
-    assert dict(out) == {"a": 7, "b": 2}
+def test_counts_stay_in_the_engine(spark, plan_of):
+    assert "Python" not in plan_of(frequent.approx_top_values(values_frame(spark, ["a", "a"])))

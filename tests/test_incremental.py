@@ -1,5 +1,6 @@
 """Merges into stored tables: any order, any repeats, same result."""
 
+import re
 from datetime import datetime, timedelta
 
 from conftest import LINE_SCHEMA
@@ -48,3 +49,28 @@ def test_census_totals_replace_batches(spark, tmp_path):
     assert len(got) == 24
     assert got[(1, "digits_only")] == 1 and got[(1, "letters_only")] == 1
     assert got[(2, "meets_policy")] == 1 and got[(2, "has_abc")] == 1
+
+
+def test_stopped_merge_loses_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "corpus")
+    incremental.upsert_corpus(delivery(spark, A), path)
+    late = [row(9, 1, "late"), row(3, 2, "abc")]
+    with monkeypatch.context() as stop:
+        # The rows are written, but the merge ends before it is entered in the log.
+        stop.setattr(incremental.uuid, "uuid4", lambda: type("Id", (), {"hex": "stopped"}))
+        stop.setattr(spark, "createDataFrame", lambda *a: 1 / 0)
+        try:
+            incremental.replace_batches(spark.range(2).selectExpr("id AS line_id", "1L AS batch_id"), path, [1])
+        except ZeroDivisionError:
+            pass
+    assert (tmp_path / "corpus" / "merges" / "merge=mstopped").exists()
+    out = incremental.upsert_corpus(delivery(spark, late), path)
+    assert sorted(r.line_id for r in out.collect()) == [1, 2, 3, 9]
+
+
+def test_delivery_reads_only_its_batches(spark, plan_of, tmp_path):
+    path = str(tmp_path / "corpus")
+    incremental.upsert_corpus(delivery(spark, A + B), path)
+    stored = incremental.read_batches(spark, path, incremental.LINE_SCHEMA, [2])
+    assert {r.batch_id for r in stored.collect()} == {2}
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id#", plan_of(stored))

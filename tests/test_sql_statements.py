@@ -7,11 +7,11 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from wordsift.plans import jobs
+from wordsift.plans import guessing_jobs, jobs
 
-TABLES = ["dump_lines", "dump_files", "dump_sources", "screen_patterns", "policy_candidates"]
-PAIRS = sorted((name[:-4].lower(), getattr(jobs, name)) for name in dir(jobs)
-               if name.endswith("_SQL") and callable(getattr(jobs, name[:-4].lower(), None)))
+TABLES = ["dump_lines", "dump_files", "dump_sources", "screen_patterns", "policy_candidates", "breached_values"]
+PAIRS = sorted((name[:-4].lower(), module, getattr(module, name)) for module in (jobs, guessing_jobs) for name in dir(module)
+               if name.endswith("_SQL") and callable(getattr(module, name[:-4].lower(), None)))
 
 
 def _norm(v):
@@ -46,9 +46,9 @@ def test_every_statement_has_a_job():
     assert len(PAIRS) >= 50
 
 
-@pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_job_matches_statement(spark, tables_dir, duck, name, sql):
-    df = getattr(jobs, name)(spark, tables_dir)
+@pytest.mark.parametrize("name,module,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_job_matches_statement(spark, tables_dir, duck, name, module, sql):
+    df = getattr(module, name)(spark, tables_dir)
     res = duck.execute(sql)
     assert df.columns == [d[0] for d in res.description]
     assert _bag(df.collect()) == _bag(res.fetchall())

@@ -103,9 +103,9 @@ def encoding_check(lines: DataFrame, sources: DataFrame) -> DataFrame:
 
 def redecode_values(lines: DataFrame, sources: DataFrame) -> DataFrame:
     """(line_id, source_id, value, changed): each line re-decoded by its source's declared encoding."""
-    per_line = distinct_lines(lines, "source_id", "raw", F.col("value").alias("stored"))
     enc = sized_broadcast(sources.select("source_id", "encoding"))
-    joined = per_line.join(enc, "source_id", "left")
     value = decode_as(F.col("raw"), F.col("encoding"))
-    return joined.select("line_id", "source_id", value.alias("value"), "stored").select(
-        "line_id", "source_id", "value", (~F.col("value").eqNullSafe(F.col("stored"))).alias("changed"))
+    decoded = lines.join(enc, "source_id", "left").select("line_id", "source_id", value.alias("new"), "value")
+    # Only the new text is shuffled to remove copies, not the bytes and the stored text.
+    return distinct_lines(decoded, "source_id", F.col("new").alias("value"),
+                          (~F.col("new").eqNullSafe(F.col("value"))).alias("changed"))

@@ -1,57 +1,27 @@
-"""Frequent items in bounded memory: mergeable Misra-Gries summaries.
+"""Frequent items in bounded memory, from Spark's mergeable frequent-items sketch.
 
-Each task folds its rows into a summary of at most ``capacity`` counters,
-Arrow batch by Arrow batch (exact counts per batch, then the Misra-Gries
-reduction).  Summaries are merged by adding counters, which a shuffle of at
-most ``capacity`` rows per task does.  A summary undercounts an item by at most
-rows / (capacity + 1), and so does the sum of summaries, which gives:
+With ``t`` counters a sketch is off by at most 2.7 / ``t`` of all rows.  With
+``t`` = 11 / ``support`` that is below ``support`` / 4, which gives:
 
 * every item with true count >= ``support`` * N is reported,
 * no item with true count < ``support`` / 2 * N is reported,
-* each estimate is within ``support`` / 4 * N of the true count,
+* each estimate is within ``support`` / 4 * N of the true count.
 
-with ``capacity`` = ceil(4 / ``support``).  Memory per task is bounded by the
-capacity, whatever the data; a hot item is one counter.
+The row count N comes from the same aggregation, so the input is read once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordsift.functions.text import words
 
 DEFAULT_SUPPORT = 0.001
-
-
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """The Misra-Gries reduction: keep at most ``capacity`` counters, each lowered alike."""
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
-
-
-def _summaries(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            items = batch["item"]
-            rows += len(items)
-            counts = items.value_counts(sort=False)
-            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), capacity)
-        out = pd.DataFrame({"item": summary.index.astype(object), "c": summary.values.astype("int64")})
-        # The row total travels with a null item so that N needs no second pass.
-        total = pd.DataFrame({"item": [None], "c": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-    return run
+# The sketch takes at most a million counters.
+LEAST_SUPPORT = 11 / 1_000_000
 
 
 def frequent_items(items: DataFrame, support: float = DEFAULT_SUPPORT) -> DataFrame:
@@ -59,17 +29,12 @@ def frequent_items(items: DataFrame, support: float = DEFAULT_SUPPORT) -> DataFr
 
     Reported: every item of share >= ``support``; never one of share < ``support`` / 2.
     """
-    if not 0 < support < 1:
-        raise ValueError("support must lie in (0, 1)")
-    capacity = math.ceil(4 / support)
-    col = items.where(F.col("item").isNotNull()).select("item")
-    parts = col.mapInPandas(_summaries(capacity), "item string, c long")
-    merged = parts.groupBy("item").agg(F.sum("c").alias("c"))
-    # N, the rows summarised, arrives as the counter of the null item; read it as a scalar subquery.
-    n_total = merged.where(F.col("item").isNull()).select(F.sum("c")).scalar()
-    counters = merged.where(F.col("item").isNotNull())
-    return (counters.where(F.col("c") >= n_total * (0.75 * support))
-            .select("item", F.col("c").cast("long").alias("n_est")))
+    if not LEAST_SUPPORT <= support < 1:
+        raise ValueError(f"support must lie in [{LEAST_SUPPORT}, 1)")
+    top = F.expr(f"approx_top_k(item, {math.ceil(2 / support)}, {math.ceil(11 / support)})")
+    found = items.where(F.col("item").isNotNull()).agg(top.alias("top"), F.count("item").alias("n_total"))
+    return (found.select("n_total", F.inline("top")).where(F.col("count") >= F.col("n_total") * (0.75 * support))
+            .select("item", F.col("count").alias("n_est")))
 
 
 def approx_top_values(corpus: DataFrame, support: float = DEFAULT_SUPPORT) -> DataFrame:

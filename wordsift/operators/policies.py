@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wordsift.functions.rules import SYMBOLS
 from wordsift.functions.text import char_class, code_points, utc_month
 from wordsift.operators.groups import in_groups
+from wordsift.operators.guessing import flag_public
 
 REASONS = ["too_short", "too_long", "no_lower", "no_upper", "no_digit", "no_symbol", "too_few_classes"]
 
@@ -50,15 +52,22 @@ def _symbol_sets(policies: list[Policy]) -> dict[str, str]:
     return {s: f"sym_{i}" for i, s in enumerate(sets)}
 
 
-def composition_profile(corpus: DataFrame, policies: list[Policy], by: list[str] | None = None) -> DataFrame:
-    """(by..., len, lower, upper, digit, sym_*, n) counts of non-null lines."""
+def _composition(policies: list[Policy]) -> list[Column]:
+    """len, lower, upper, digit, sym_*: all that a policy asks about a value."""
     v = F.col("value")
     flags = [v.rlike("[a-z]").alias("lower"), v.rlike("[A-Z]").alias("upper"), v.rlike("[0-9]").alias("digit")]
     flags += [v.rlike(char_class(s)).alias(name) if s else F.lit(False).alias(name)
               for s, name in _symbol_sets(policies).items()]
+    return [code_points(v).alias("len"), *flags]
+
+
+def composition_profile(corpus: DataFrame, policies: list[Policy], by: list[str] | None = None) -> DataFrame:
+    """(by..., len, lower, upper, digit, sym_*, n) counts of non-null lines.
+
+    A key whose lines are all null keeps a row with ``n`` 0.
+    """
     keys = [*(by or []), "len", "lower", "upper", "digit", *_symbol_sets(policies).values()]
-    return (corpus.where(v.isNotNull()).select(*(by or []), code_points(v).alias("len"), *flags)
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    return corpus.select(*(by or []), *_composition(policies)).groupBy(*keys).agg(F.count("len").alias("n"))
 
 
 def _failures(p: Policy, sym_col: str) -> dict[str, Column]:
@@ -110,11 +119,8 @@ def policy_pass_rates(corpus: DataFrame, policies: list[Policy]) -> DataFrame:
 @in_groups
 def policy_pass_by_source(corpus: DataFrame, policies: list[Policy]) -> DataFrame:
     """(policy_id, source_id, n_lines, n_pass) for every policy and every source present."""
-    sources = corpus.select("source_id", "value")
-    profile = composition_profile(sources, policies, by=["source_id"])
-    present = corpus.select("source_id").distinct()
-    full = present.join(profile, "source_id", "left")
-    out = _pass_table(full.fillna(0, subset=["n"]), policies, ["source_id"])
+    profile = composition_profile(corpus, policies, by=["source_id"])
+    out = _pass_table(profile, policies, ["source_id"])
     return out.select("policy_id", "source_id", "n_lines", "n_pass")
 
 
@@ -122,7 +128,7 @@ def policy_pass_by_source(corpus: DataFrame, policies: list[Policy]) -> DataFram
 def policy_pass_by_month(corpus: DataFrame, policies: list[Policy]) -> DataFrame:
     """(policy_id, month, n_lines, n_pass, share) per UTC month of capture with lines."""
     monthly = corpus.select(utc_month("seen_at").alias("month"), "value")
-    out = _pass_table(composition_profile(monthly, policies, by=["month"]), policies, ["month"])
+    out = _pass_table(composition_profile(monthly, policies, by=["month"]).where("n > 0"), policies, ["month"])
     return out.select("policy_id", "month", "n_lines", "n_pass", (F.col("n_pass") / F.col("n_lines")).alias("share"))
 
 
@@ -133,7 +139,7 @@ def policy_pass_by_length(corpus: DataFrame, policies: list[Policy]) -> DataFram
     Shows what each length floor costs: the lines of a length a policy rejects
     whatever their composition, and how many of the remaining ones pass.
     """
-    out = _pass_table(composition_profile(corpus, policies), policies, ["len"])
+    out = _pass_table(composition_profile(corpus, policies).where("n > 0"), policies, ["len"])
     return out.select("policy_id", "len", "n_lines", "n_pass", (F.col("n_pass") / F.col("n_lines")).alias("share"))
 
 
@@ -152,3 +158,31 @@ def policy_failure_reasons(corpus: DataFrame, policies: list[Policy]) -> DataFra
     rows = F.array(*[F.struct(F.lit(pid).cast("long").alias("policy_id"), F.lit(reason).alias("reason"),
                               F.col(f"f{j}").alias("n")) for j, (pid, reason, _) in enumerate(items)])
     return grouped.select(F.inline(rows))
+
+
+def policy_guess_resistance(corpus: DataFrame, breached: DataFrame, policies: list[Policy], guesses: int = 1000) -> DataFrame:
+    """Per policy: lines that pass it, and those that public values or the likeliest passing values still open.
+
+    Passing values are folded into a histogram of their counts for each policy,
+    which the likeliest ``guesses`` are taken from; ties change no figure.
+    """
+    counts = corpus.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+
+    @in_groups
+    def resistance(values: DataFrame, some: list[Policy]) -> DataFrame:
+        syms = _symbol_sets(some)
+        passed = F.array_compact(F.array(*[F.when(_passes(p, syms[p.symbol_set]), F.lit(p.policy_id).cast("long")) for p in some]))
+        histogram = (values.select("n", "public", *_composition(some)).select("n", "public", F.explode(passed).alias("policy_id"))
+                     .groupBy("policy_id", "n").agg(F.count(F.lit(1)).alias("m"), F.count_if("public").alias("m_public")))
+        likelier = Window.partitionBy("policy_id").orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        left = F.greatest(F.lit(0), guesses - F.coalesce(F.sum("m").over(likelier), F.lit(0)))
+        n = F.col("n")
+        figures = (histogram.withColumn("guessed", F.least("m", left)).groupBy("policy_id")
+                   .agg(F.sum(n * F.col("m")).alias("n_pass"), F.sum(n * F.col("m_public")).alias("n_public"),
+                        F.sum(n * F.col("guessed")).alias("n_guessed")))
+        names = values.sparkSession.createDataFrame([(p.policy_id, p.name) for p in some], "policy_id bigint, name string")
+        return names.join(figures, "policy_id", "left").fillna(0, ["n_pass", "n_public", "n_guessed"])
+
+    share = [F.when(F.col("n_pass") > 0, F.col(c) / F.col("n_pass")) for c in ("n_public", "n_guessed")]
+    return resistance(flag_public(counts, breached), policies).select(
+        "policy_id", "name", "n_pass", "n_public", share[0].alias("public_share"), "n_guessed", share[1].alias("guessed_share"))

@@ -8,6 +8,8 @@ leaves one row per distinct value to shuffle instead of one per line.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -71,33 +73,38 @@ def approx_distinct_values(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def value_first_seen(corpus: DataFrame) -> DataFrame:
-    """Per value: first capture time, its line and source, lines and sources holding it."""
-    first = F.min(F.struct("seen_at", "line_id", "source_id"))
-    per_source = _non_null(corpus).groupBy("value", "source_id").agg(
-        first.alias("f"), F.count(F.lit(1)).alias("n"))
-    per_value = per_source.groupBy("value").agg(
-        F.min("f").alias("f"), F.sum("n").cast("long").alias("n_lines"), F.count(F.lit(1)).alias("n_sources"))
-    return per_value.select("value", F.col("f.seen_at").alias("first_seen_at"),
-                            F.col("f.line_id").alias("first_line_id"),
-                            F.col("f.source_id").alias("first_source_id"), "n_lines", "n_sources")
+    """Per value: first capture time, its line and source, lines and sources holding it.
+
+    Capture time and line id are compared as one whole number, which a hash
+    aggregation can keep up to date in place; a struct would need sorted rows.
+    """
+    when = F.unix_micros("seen_at").cast("decimal(19,0)") * F.lit(Decimal(2 ** 64))
+    per_source = (_non_null(corpus).select("value", "source_id", "line_id", "seen_at", (when + F.col("line_id")).alias("at"))
+                  .groupBy("value", "source_id")
+                  .agg(F.min("at").alias("at"), F.min("seen_at").alias("seen_at"), F.min_by("line_id", "at").alias("line_id"),
+                       F.count(F.lit(1)).alias("n")))
+    return per_source.groupBy("value").agg(
+        F.min("seen_at").alias("first_seen_at"), F.min_by("line_id", "at").alias("first_line_id"),
+        F.min_by("source_id", "at").alias("first_source_id"), F.sum("n").cast("long").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_sources"))
 
 
 def new_values_per_batch(corpus: DataFrame) -> DataFrame:
     """Per batch in capture order: lines, distinct values, and values never seen earlier.
 
     A value is new in the first batch, by (batch_start, batch_id), holding it.
+    All figures come from one stored table of counts per batch and value.
     """
-    batches = corpus.groupBy("batch_id").agg(
+    counts = corpus.groupBy("batch_id", "value").agg(
+        F.max("source_id").alias("source_id"), F.min("seen_at").alias("seen_at"), F.count(F.lit(1)).alias("n")).checkpoint()
+    batches = counts.groupBy("batch_id").agg(
         F.max("source_id").alias("source_id"), F.min("seen_at").alias("batch_start"),
-        F.count(F.lit(1)).alias("n_lines"))
-    pairs = _non_null(corpus).select("batch_id", "value").distinct()
-    n_distinct = pairs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_distinct"))
-    firsts = (pairs.join(batches.select("batch_id", "batch_start"), "batch_id")
+        F.sum("n").alias("n_lines"), F.count("value").alias("n_distinct"))
+    firsts = (_non_null(counts).select("batch_id", "value").join(batches.select("batch_id", "batch_start"), "batch_id")
               .groupBy("value").agg(F.min(F.struct("batch_start", "batch_id")).alias("f"))
               .groupBy(F.col("f.batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("n_new")))
-    return (batches.join(n_distinct, "batch_id", "left").join(firsts, "batch_id", "left")
-            .select("batch_id", "source_id", "batch_start", "n_lines",
-                    F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
+    return (batches.join(firsts, "batch_id", "left")
+            .select("batch_id", "source_id", "batch_start", "n_lines", "n_distinct",
                     F.coalesce("n_new", F.lit(0)).alias("n_new")))
 
 
@@ -107,22 +114,20 @@ def source_overlap(corpus: DataFrame) -> DataFrame:
     Values are first folded into their set of sources, and sets into counts, so
     source pairs are generated once per distinct source set rather than once
     per value: the work grows with the number of sources, not with the lines.
+    A source paired with itself counts its own values.
     """
-    pairs = _non_null(corpus).select("value", "source_id").distinct()
-    sizes = pairs.groupBy("source_id").agg(F.count(F.lit(1)).alias("n"))
-    sets = (pairs.groupBy("value").agg(F.array_sort(F.collect_set("source_id")).alias("s"))
-            .where(F.size("s") >= 2).groupBy("s").agg(F.count(F.lit(1)).alias("w")))
-    two = F.transform(F.col("s"), lambda a, i: F.transform(
-        F.slice(F.col("s"), i + 2, F.size("s")), lambda b: F.struct(a.alias("source_a"), b.alias("source_b"))))
-    shared = (sets.select(F.inline(F.flatten(two)), "w")
-              .groupBy("source_a", "source_b").agg(F.sum("w").cast("long").alias("n_shared")))
-    # Both sides are small aggregates; adaptive execution broadcasts them once
-    # their measured size is known and keeps a shuffle join beyond the threshold.
-    a, b = sizes.alias("a"), sizes.alias("b")
-    out = (shared.join(a, F.col("source_a") == F.col("a.source_id"))
-           .join(b, F.col("source_b") == F.col("b.source_id")))
-    return out.select("source_a", "source_b", "n_shared", F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"),
-                      (F.col("n_shared") / (F.col("a.n") + F.col("b.n") - F.col("n_shared"))).alias("jaccard"))
+    sets = (_non_null(corpus).select("value", "source_id").distinct()
+            .groupBy("value").agg(F.array_sort(F.collect_set("source_id")).alias("s"))
+            .groupBy("s").agg(F.count(F.lit(1)).alias("w")))
+    firsts = sets.select("w", "s", F.posexplode("s").alias("i", "source_a"))
+    pairs = (firsts.select("w", "source_a", F.explode(F.slice("s", F.col("i") + 1, F.size("s"))).alias("source_b"))
+             .groupBy("source_a", "source_b").agg(F.sum("w").alias("n_shared")))
+    own = F.when(F.col("source_a") == F.col("source_b"), F.col("n_shared"))
+    n_a, n_b, both = F.col("n_a"), F.col("n_b"), F.col("n_shared")
+    return (pairs.withColumn("n_a", F.max(own).over(Window.partitionBy("source_a")))
+            .withColumn("n_b", F.max(own).over(Window.partitionBy("source_b")))
+            .where(F.col("source_a") < F.col("source_b"))
+            .select("source_a", "source_b", "n_shared", "n_a", "n_b", (both / (n_a + n_b - both)).alias("jaccard")))
 
 
 def top_value_variants(corpus: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
@@ -224,7 +229,8 @@ def _is_calendar_date(year: F.Column, month: F.Column, day: F.Column) -> F.Colum
     return month.between(1, 12) & day.between(F.lit(1), last)
 
 
-def _date_layout_fits(v: F.Column, year_at: int, year_digits: int, month_at: int, day_at: int) -> F.Column:
+def _date_layout_year(v: F.Column, year_at: int, year_digits: int, month_at: int, day_at: int) -> F.Column:
+    """The calendar year of a value that is a date in this layout, else null."""
     year = F.substring(v, year_at, year_digits).try_cast("int")
     month, day = F.substring(v, month_at, 2).try_cast("int"), F.substring(v, day_at, 2).try_cast("int")
     if year_digits == 2:
@@ -232,7 +238,16 @@ def _date_layout_fits(v: F.Column, year_at: int, year_digits: int, month_at: int
         plausible = F.length(v) == 6
     else:
         plausible = (F.length(v) == 8) & year.between(1900, 2029)
-    return plausible & _is_calendar_date(year, month, day)
+    return F.when(plausible & _is_calendar_date(year, month, day), year)
+
+
+def _dates(corpus: DataFrame) -> DataFrame:
+    """(n, dates): lines of each value of 6 or 8 ASCII digits, and the layouts and years it can be read in."""
+    v = F.col("value")
+    per_value = (_non_null(corpus).where(v.rlike("\\A[0-9]{6}(?:[0-9]{2})?\\z"))
+                 .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
+    years = [F.struct(_date_layout_year(v, *where).alias("year"), F.lit(name).alias("layout")) for name, *where in DATE_LAYOUTS]
+    return per_value.select("n", F.filter(F.array(*years), lambda d: d.year.isNotNull()).alias("dates"))
 
 
 def date_like_values(corpus: DataFrame) -> DataFrame:
@@ -243,11 +258,13 @@ def date_like_values(corpus: DataFrame) -> DataFrame:
     values of length 6 or 8 are kept before the values are counted, and each
     distinct value is then checked once.
     """
-    v = F.col("value")
-    per_value = (_non_null(corpus).where(v.rlike("\\A[0-9]{6}(?:[0-9]{2})?\\z"))
-                 .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
-    fits = [F.struct(F.lit(name).alias("layout"), _date_layout_fits(v, *where).alias("fits"))
-            for name, *where in DATE_LAYOUTS]
-    any_fit = F.struct(F.lit("any").alias("layout"), F.greatest(*[f.getField("fits") for f in fits]).alias("fits"))
-    flagged = per_value.select("n", F.inline(F.array(*fits, any_fit))).where("fits")
-    return flagged.groupBy("layout").agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
+    fitting = _dates(corpus).where(F.size("dates") > 0)
+    layouts = F.concat(F.col("dates.layout"), F.array(F.lit("any")))
+    return (fitting.select("n", F.explode(layouts).alias("layout")).groupBy("layout")
+            .agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_distinct")))
+
+
+def date_like_values_by_year(corpus: DataFrame) -> DataFrame:
+    """(year, layout, n, n_distinct): the same lines per layout and the calendar year it gives them."""
+    return (_dates(corpus).select("n", F.inline("dates")).groupBy("year", "layout")
+            .agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_distinct")))

@@ -50,10 +50,11 @@ def top_word_containment(corpus: DataFrame, k: int = DEFAULT_TOP, drop_empty: bo
     """(rank, word, n, n_rows_containing): lines holding each top word as a substring.
 
     A theta join against a broadcast of the ``k`` top words (bounded by ``k``):
-    each line is tested against each word once, ``k`` tests per line.
+    each line is tested against each word once, ``k`` tests per line.  Both uses
+    of the corpus drop null values first, so Spark deduplicates the lines once.
     """
-    top = top_words(corpus, k, drop_empty)
-    lines = corpus.where(F.col("value").isNotNull()).select("value")
+    lines = corpus.where(F.col("value").isNotNull())
+    top = top_words(lines, k, drop_empty)
     hits = (lines.join(F.broadcast(top.select("word")), F.col("value").contains(F.col("word")))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n_rows_containing")))
     return (top.join(hits, "word", "left")

@@ -1,61 +1,80 @@
 """Batch-by-batch merges into stored tables that stay right over reruns and restarts.
 
-Stored tables are Parquet folders partitioned by ``batch_id``.  A line belongs
-to exactly one delivery batch (copies are identical), so merging a delivery
-touches only the partitions of the batches it carries: those partitions are
-rebuilt from what they held plus the new lines, deduplicated by ``line_id``,
-and replaced with dynamic partition overwrite.  Merging the same lines again
-rebuilds the same partitions with the same rows, so reruns change nothing, and
-a merge stopped part-way is completed by running it again.
+A stored table is a folder with two parts.  ``merges/merge=<name>/batch_id=<id>``
+holds what each merge wrote; nothing there is ever changed.  ``log`` lists the
+finished merges and the batches that each one wrote; a batch's rows are those of
+its latest entry.  A merge appends to the log in one small file, after its rows are
+complete.  If it stops earlier, the table stays as it was, and merging the same
+delivery again completes the work.
+
+A line belongs to exactly one delivery batch (copies are identical), so a merge
+reads and writes only the batches that its delivery carries.  Merging the same
+lines again gives the same rows.  One merge runs at a time for each table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections import defaultdict
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordsift.functions.rules import RULES, count_true, rule_columns
 from wordsift.plans.storage import read_or_none
 
-STORE_COLUMNS = ["line_id", "source_id", "batch_id", "line_no", "value", "seen_at"]
-STORE_SCHEMA = ("line_id bigint, source_id bigint, line_no bigint, value string, seen_at timestamp, "
-                "batch_id bigint")
-
-
-def _overwrite_batches(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def merge_lines(delivery: DataFrame, store_path: str) -> DataFrame:
-    """Merge delivered lines into the line store at ``store_path``; returns the touched batches' lines.
-
-    When partitions are replaced that are also being read, the merged rows are
-    checkpointed first.  The touched batches are returned as read back from the
-    store, so later steps see exactly what was stored.
-    """
+LINE_SCHEMA = "line_id bigint, source_id bigint, line_no bigint, value string, seen_at timestamp"
+LINE_COLUMNS = ["line_id", "source_id", "batch_id", "line_no", "value", "seen_at"]
+LOG_SCHEMA = "number bigint, merge string, batch_id bigint"
+# The value dictionary is replaced as a whole: all of it is one batch.
+WHOLE = 0
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, batches: list[int] | None = None) -> DataFrame:
+    """The stored rows, with ``batch_id``, of the given batches or of all; other folders are not read."""
+    log = read_or_none(spark, f"{path}/log", LOG_SCHEMA)
+    wanted = defaultdict(list)
+    if log is not None:
+        latest = log.groupBy("batch_id").agg(F.max_by("merge", "number").alias("merge"))
+        # One row for each batch folder, which the session lists anyway.
+        for row in (latest if batches is None else latest.where(F.col("batch_id").isin(batches))).toLocalIterator():
+            wanted[row.merge].append(row.batch_id)
+    if not wanted:
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    stored = spark.read.schema(f"{schema}, merge string, batch_id bigint").option("basePath", f"{path}/merges")
+    current = [(F.col("merge") == merge) & F.col("batch_id").isin(ids) for merge, ids in wanted.items()]
+    return stored.parquet(*(f"{path}/merges/merge={merge}" for merge in wanted)).where(reduce(or_, current)).drop("merge")
+
+
+def replace_batches(rows: DataFrame, path: str, batches: list[int]) -> None:
+    """Make ``rows`` all that the table at ``path`` holds of ``batches``."""
+    spark = rows.sparkSession
+    log = read_or_none(spark, f"{path}/log", LOG_SCHEMA)
+    number = 1 + ((log.agg(F.max("number")).first()[0] or 0) if log is not None else 0)
+    merge = f"m{uuid.uuid4().hex}"
+    rows.write.partitionBy("batch_id").parquet(f"{path}/merges/merge={merge}")
+    entries = spark.createDataFrame([(number, merge, b) for b in batches], LOG_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(f"{path}/log")
+
+
+def merge_lines(delivery: DataFrame, store_path: str) -> tuple[DataFrame, list[int]]:
+    """Merge delivered lines into the line store; returns all stored lines of the touched batches, and their ids."""
     spark = delivery.sparkSession
-    incoming = delivery.select(*STORE_COLUMNS)
-    touched = incoming.select("batch_id").distinct()
-    stored = read_or_none(spark, store_path, STORE_SCHEMA)
-    if stored is None:
-        merged = incoming.distinct()
-    else:
-        rows = incoming.unionByName(stored.join(touched, "batch_id", "left_semi").select(*STORE_COLUMNS))
+    incoming = delivery.select(*LINE_COLUMNS)
+    batches = [r.batch_id for r in incoming.select("batch_id").distinct().toLocalIterator()]
+    if batches:
+        stored = read_batches(spark, store_path, LINE_SCHEMA, batches)
         # Copies of a line are identical, so distinct rows are distinct lines.
-        merged = rows.distinct().checkpoint()
-    _overwrite_batches(merged, store_path)
-    return read_store(spark, store_path).join(touched, "batch_id", "left_semi").select(*STORE_COLUMNS)
-
-
-def read_store(spark, store_path: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(store_path)
+        replace_batches(incoming.unionByName(stored).distinct(), store_path, batches)
+    return read_batches(spark, store_path, LINE_SCHEMA, batches), batches
 
 
 def upsert_corpus(delivery: DataFrame, corpus_path: str) -> DataFrame:
     """Merge a delivery into the stored corpus; returns the whole stored corpus."""
     merge_lines(delivery, corpus_path)
-    return read_store(delivery.sparkSession, corpus_path).select(
+    return read_batches(delivery.sparkSession, corpus_path, LINE_SCHEMA).select(
         "line_id", "source_id", "batch_id", "line_no", "value")
 
 
@@ -65,14 +84,14 @@ def upsert_census_totals(delivery: DataFrame, store_path: str, totals_path: str)
     ``totals_path`` holds (batch_id, rule, n); a batch's rows are recomputed from
     all of its stored lines, so a repeated batch replaces its counts.
     """
-    batch_lines = merge_lines(delivery, store_path)
+    lines, batches = merge_lines(delivery, store_path)
     cols = rule_columns("value", RULES)
-    agg = batch_lines.groupBy("batch_id").agg(*[count_true(c).alias(f"r{i}") for i, (_, c) in enumerate(cols)])
+    agg = lines.groupBy("batch_id").agg(*[count_true(c).alias(f"r{i}") for i, (_, c) in enumerate(cols)])
     rows = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").alias("n"))
                      for i, (name, _) in enumerate(cols)])
-    _overwrite_batches(agg.select("batch_id", F.inline(rows)), totals_path)
-    totals = delivery.sparkSession.read.schema("batch_id bigint, rule string, n bigint").parquet(totals_path)
-    return totals.select("batch_id", "rule", "n")
+    if batches:
+        replace_batches(agg.select("batch_id", F.inline(rows)), totals_path, batches)
+    return read_batches(delivery.sparkSession, totals_path, "rule string, n bigint").select("batch_id", "rule", "n")
 
 
 def upsert_value_counts(delivery: DataFrame, store_path: str, partials_path: str, values_path: str) -> DataFrame:
@@ -83,13 +102,14 @@ def upsert_value_counts(delivery: DataFrame, store_path: str, partials_path: str
     one per (batch, distinct value), not one per line.
     """
     spark = delivery.sparkSession
-    batch_lines = merge_lines(delivery, store_path)
-    partial = (batch_lines.where(F.col("value").isNotNull())
+    lines, batches = merge_lines(delivery, store_path)
+    partial = (lines.where(F.col("value").isNotNull())
                .groupBy("batch_id", "value").agg(F.count(F.lit(1)).alias("n"),
                                                  F.min("seen_at").alias("first_seen_at")))
-    _overwrite_batches(partial, partials_path)
-    values = (spark.read.parquet(partials_path).groupBy("value")
-              .agg(F.sum("n").cast("long").alias("n_lines"), F.min("first_seen_at").alias("first_seen_at"),
+    if batches:
+        replace_batches(partial, partials_path, batches)
+    values = (read_batches(spark, partials_path, "value string, n bigint, first_seen_at timestamp").groupBy("value")
+              .agg(F.sum("n").alias("n_lines"), F.min("first_seen_at").alias("first_seen_at"),
                    F.count(F.lit(1)).alias("n_batches")))
-    values.write.mode("overwrite").parquet(values_path)
-    return spark.read.parquet(values_path)
+    replace_batches(values.withColumn("batch_id", F.lit(WHOLE)), values_path, [WHOLE])
+    return read_batches(spark, values_path, "value string, n_lines bigint, first_seen_at timestamp, n_batches bigint").drop("batch_id")

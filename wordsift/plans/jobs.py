@@ -63,7 +63,7 @@ WHERE loaded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'"""
 
 
 def head_lines(spark: SparkSession, root: str, n: int = 1_000_000) -> DataFrame:
-    return corpus_ops.head_lines(values_of(spark, root), n)
+    return corpus_ops.head_lines(lines_of(spark, root), n)
 
 
 HEAD_LINES_SQL = f"""WITH {CORPUS_CTE}

@@ -32,51 +32,46 @@ def corpus(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines, *CORPUS_COLUMNS[1:])
 
 
-HEAD_ACCURACY = 10_000
-HEAD_MAX_PASSES = 12
-
-
-def head_lines(corpus_df: DataFrame, n: int = 1_000_000, accuracy: int = HEAD_ACCURACY) -> DataFrame:
-    """The ``n`` corpus lines with the smallest ``line_id``; nulls count.
-
-    A plain ``orderBy().limit(n)`` streams every task's first ``n`` rows into
-    one task.  Here the ids (unique in the corpus) are narrowed to a window
-    (lo, hi] with fewer than ``n`` ids at or below lo and at least ``n`` at or
-    below hi.  Each pass sketches the window's ids with ``percentile_approx``,
-    whose rank error is at most 1/``accuracy`` of the window, and takes the
-    quantiles two errors either side of the wanted rank as the new ends, so
-    the invariant holds and the window shrinks about ``accuracy``/4-fold per
-    pass.  Passes are filtered scans (the id range prunes Parquet row groups).
-    Once the window holds at most ``2n`` ids, the ordered limit runs over at
-    most ``3n`` candidate rows.
+# Equal ranges that one pass of the search for the n-th id counts.
+ID_RANGES = 4096
+
+
+def nth_line_id(lines: DataFrame, n: int) -> int | None:
+    """The ``n``-th smallest of the distinct ids (or one just below the next id), None when there are fewer.
+
+    Each pass counts the ids in equal ranges and goes on within the range that
+    holds the wanted one, so a pass returns at most ``ID_RANGES`` small rows and
+    the range shrinks that many times.
     """
-    lines = corpus_df.select("line_id", "value")
-    if n <= 0:
-        return lines.limit(0)
     ident = F.col("line_id")
-    lo, hi, below = None, None, 0
-    window = lines.count()
-    if window <= n:
-        return lines
-    for _ in range(HEAD_MAX_PASSES):
-        if window <= 2 * n:
+    ids = lines.select("line_id").distinct().checkpoint()
+    lo, hi, found = ids.agg(F.min(ident), F.max(ident), F.count(ident)).first()
+    if found < n:
+        return None
+    while lo < hi:
+        width = -(-(hi - lo + 1) // ID_RANGES)
+        place = F.expr(f"(line_id - {lo}) div {width}")
+        counts = ids.where(ident.between(lo, hi)).groupBy(place.alias("place")).count().orderBy("place")
+        for place, count in counts.collect():
+            if n <= count:
+                break
+            n -= count
+        lo, hi = lo + place * width, min(hi, lo + (place + 1) * width - 1)
+        if n == count:
             break
-        inside = lines if lo is None else lines.where(ident > lo)
-        inside = inside if hi is None else inside.where(ident <= hi)
-        p = (n - below) / window
-        margin = 2.0 / accuracy
-        qs = inside.agg(F.percentile_approx(
-            "line_id", F.array(F.lit(max(0.0, p - margin)), F.lit(min(1.0, p + margin))), accuracy).alias("q")
-        ).collect()[0].q
-        new_lo, new_hi = qs[0], qs[1]
-        counts = inside.agg(F.count_if(ident <= new_lo).alias("a"), F.count_if(ident <= new_hi).alias("b")).collect()[0]
-        if below + counts.a < n:
-            lo, below = new_lo, below + counts.a
-        if below + counts.b >= n:
-            hi = new_hi
-        window = (counts.b if hi == new_hi else window) - (counts.a if lo == new_lo else 0)
-    candidates = lines if hi is None else lines.where(ident <= hi)
-    return candidates.orderBy("line_id").limit(n)
+    return hi
+
+
+def head_lines(lines: DataFrame, n: int = 1_000_000) -> DataFrame:
+    """(line_id, value) of the ``n`` lines with the smallest ``line_id``; null values count.
+
+    The cut-off id is found from the ids alone.  The rows are then a filtered
+    scan, which no single task has to sort.
+    """
+    if n <= 0:
+        return distinct_lines(lines, "value").limit(0)
+    last = nth_line_id(lines, n)
+    return distinct_lines(lines if last is None else lines.where(F.col("line_id") <= last), "value")
 
 
 def filter_contains(corpus_df: DataFrame, word: str) -> DataFrame:

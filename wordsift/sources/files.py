@@ -56,12 +56,13 @@ def file_digest(body: Column) -> Column:
 def duplicate_files(files: DataFrame) -> DataFrame:
     """(file_id, first_file_id, path) for files whose path and body came earlier.
 
-    The first of a group has the smallest (received_at, file_id).  The groups are
+    The first of a group has the smallest (received_at, file_id).  Bodies are read
+    once, for their keys, which are stored.  The groups are
     found by aggregation on (path, content key), whose partial aggregation keeps
     a file sent many times to one row per task; the join back is left to
     adaptive execution, which splits a skewed key.
     """
-    keyed = files.select("file_id", "path", "received_at", file_digest(F.col("body")).alias("digest"))
+    keyed = files.select("file_id", "path", "received_at", file_digest(F.col("body")).alias("digest")).checkpoint()
     firsts = keyed.groupBy("path", "digest").agg(
         F.min(F.struct("received_at", "file_id")).getField("file_id").alias("first_file_id"))
     return (keyed.join(firsts, ["path", "digest"]).where(F.col("file_id") != F.col("first_file_id"))

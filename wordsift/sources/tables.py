@@ -11,6 +11,7 @@ FILES = "dump_files"
 SOURCES = "dump_sources"
 SCREEN_PATTERNS = "screen_patterns"
 POLICIES = "policy_candidates"
+BREACHED = "breached_values"
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,3 +41,7 @@ def read_screen_patterns(spark: SparkSession, root: str) -> DataFrame:
 
 def read_policies(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, POLICIES)
+
+
+def read_breached(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, BREACHED)
