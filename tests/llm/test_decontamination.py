@@ -60,6 +60,16 @@ def test_planted_items(spark, monkeypatch):
     assert sorted(r.doc_id or -1 for r in left.collect()) == sorted({-1, 1000, 1001, *range(400)} - set(want))
 
 
+def test_edited_copy_in_many_documents(spark):
+    item = text(40)
+    copy = ["changed" if at % 5 == 4 else word for at, word in enumerate(item)]
+    docs = [(k, " ".join(text(30) + (copy if k < 50 else copy[:8]) + text(30))) for k in range(100)]
+    table = spark.createDataFrame(docs, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    assert sorted((r.doc_id, r.item_id) for r in dec.benchmark_matches(table, bench).collect()) == [(k, 7) for k in range(50)]
+    assert sorted(r.doc_id for r in dec.without_benchmark(table, bench).collect()) == list(range(50, 100))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id bigint, text string")
     bench = spark.createDataFrame([], "item_id bigint, text string")

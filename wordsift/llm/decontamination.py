@@ -1,11 +1,11 @@
 """Training documents that hold benchmark items, exact, edited or paraphrased.
 
-Short word sequences of each item are the seeds.  They are counted over the whole
-corpus, and each item keeps those that are rare in it: not over twice as frequent
-as its median seed.  So common phrases start no comparison, and an item that was
-copied very often still has its seeds.  Where a
-document holds a seed, the words around it are aligned with the item
-(Smith-Waterman); an alignment that scores enough of a perfect one is a match.
+Short word sequences of each item are the seeds.  Where a document holds a seed,
+however common, the words around it are aligned with the item (Smith-Waterman); an
+alignment that scores enough of a perfect one is a match.  No alignment is made where
+too few of the item's words stand around the seed to reach that score, so common
+phrases cost little and hide nothing.  Each document is judged by itself: how often a
+copy stands in the corpus makes no difference.
 
 The benchmark is taken in blocks of bounded size: each is sent to all tasks, and
 the documents are read and never shuffled.
@@ -15,9 +15,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from statistics import median
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +27,6 @@ from wordsift.llm.batches import arrow_schema, record_batch, text_slices
 
 WORDS = re.compile(r"\w+").findall
 SEED_WORDS = 3
-# A seed that occurs no more often than this is rare whatever the others are.
-ALWAYS_RARE = 10
 # Share of a perfect alignment's score from which an item counts as contained.
 MIN_SCORE = 0.5
 MISMATCH, GAP = 0.5, 0.5
@@ -65,17 +62,14 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
 class Items:
     """Benchmark items with the seeds that lead to them."""
 
-    def __init__(self, items: list[tuple[int, list[str]]], counts: Counter, n: int = SEED_WORDS):
+    def __init__(self, items: list[tuple[int, list[str]]], n: int = SEED_WORDS):
         self.n, self.items = n, items
         self.number: dict[str, int] = {}
         self.words = [np.array([self.number.setdefault(w, len(self.number)) for w in words]) for _, words in items]
         self.places = defaultdict(list)
         for k, (_, words) in enumerate(items):
-            seeds = list(seeds_of(words, n))
-            most = max(ALWAYS_RARE, 2 * median(counts[seed] for seed in seeds))
-            for at, seed in enumerate(seeds):
-                if counts[seed] <= most:
-                    self.places[seed].append((k, at))
+            for at, seed in enumerate(seeds_of(words, n)):
+                self.places[seed].append((k, at))
 
     def find(self, words: list[str], least: float) -> list[tuple[int, float, int, int]]:
         """The items in a document: id, score, first word and the one after the last, of the best alignment of each."""
@@ -88,9 +82,11 @@ class Items:
                     around[k].append((max(0, at - offset - size // 4 - 2), at - offset + size + size // 4 + 2))
         found = []
         for k, spans in around.items():
-            score, start, end = max(self._best(k, words, a, b) for a, b in joined(spans))
+            item, own = self.items[k]
+            near = [(a, b) for a, b in joined(spans) if most_score(own, words[a:b]) >= least]
+            score, start, end = max((self._best(k, words, a, b) for a, b in near), default=(-1.0, 0, 0))
             if score >= least:
-                found.append((self.items[k][0], round(score, 6), start, end))
+                found.append((item, round(score, 6), start, end))
         return found
 
     def _best(self, k: int, words: list[str], start: int, end: int) -> tuple[float, int, int]:
@@ -100,6 +96,11 @@ class Items:
         return score, start + first, start + last + 1
 
 
+def most_score(item: list[str], words: list[str]) -> float:
+    """A score that no alignment of the item with these words exceeds: the share of its words that are among them."""
+    return sum(map(set(words).__contains__, item)) / len(item)
+
+
 def joined(spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """Overlapping spans made one."""
     spans.sort()
@@ -128,25 +129,6 @@ def item_blocks(benchmark: DataFrame, n: int = SEED_WORDS) -> Iterator[list[tupl
         yield sorted((item, list(words)) for words, item in least.items())
 
 
-def seed_counts(docs: DataFrame, items: list[tuple[int, list[str]]], n: int = SEED_WORDS) -> Counter:
-    """How often each seed of the items occurs in all documents."""
-    seeds = sorted({seed for _, words in items for seed in seeds_of(words, n)})
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
-    schema = "seed int, n bigint"
-    to = arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {seed: k for k, seed in enumerate(shared.value)}
-        total = Counter()
-        for batch in text_slices(batches):
-            for text in batch.column("text").to_pylist():
-                total.update(filter(number.__contains__, seeds_of(words_of(text), n)))
-        yield record_batch(((number[seed], count) for seed, count in total.items()), to)
-
-    counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, schema).groupBy("seed").agg(F.sum("n").alias("n"))
-    return Counter({seeds[row.seed]: row.n for row in counted.collect()})
-
-
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SCORE) -> DataFrame:
     """A row for each document and benchmark item in it: ``doc_id``, ``item_id``, ``score``, ``start`` and ``end``.
 
@@ -159,10 +141,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = MIN_
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     out = docs.sparkSession.createDataFrame([], schema)
     for items in item_blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast((items, seed_counts(docs, items)))
+        shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            known = Items(*shared.value)
+            known = Items(shared.value)
             for batch in text_slices(batches):
                 ids, texts = (batch.column(c).to_pylist() for c in ("doc_id", "text"))
                 yield record_batch([(doc_id, *match) for doc_id, text in zip(ids, texts)
@@ -176,10 +158,10 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = MIN_
     """The documents, all columns, that hold no benchmark item."""
     out = docs
     for items in item_blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast((items, seed_counts(docs, items)))
+        shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            known = Items(*shared.value)
+            known = Items(shared.value)
             for batch in text_slices(batches):
                 clean = [not known.find(words_of(text), least) for text in batch.column("text").to_pylist()]
                 yield batch.filter(pa.array(clean, pa.bool_()))
