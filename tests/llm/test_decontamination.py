@@ -70,6 +70,13 @@ def test_edited_copy_in_many_documents(spark):
     assert sorted(r.doc_id for r in dec.without_benchmark(table, bench).collect()) == list(range(50, 100))
 
 
+def test_short_items_need_more_than_a_phrase():
+    known = dec.Items([(1, "what is the capital of france".split()), (2, "name the largest planet".split()), (3, [f"w{k}" for k in range(10)])])
+    for words, want in [("this is the capital of spain", []), ("so what is the capital of france then", [1]), ("name the largest city", []),
+                        ("name the largest planet", [2]), ("x w0 w1 w2 w3 w4 x", []), ("x w0 w1 w2 w3 w4 w5 x", [3])]:
+        assert [found[0] for found in known.find(words.split(), dec.MIN_SCORE)] == want
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id bigint, text string")
     bench = spark.createDataFrame([], "item_id bigint, text string")

@@ -29,6 +29,8 @@ WORDS = re.compile(r"\w+").findall
 SEED_WORDS = 3
 # Share of a perfect alignment's score from which an item counts as contained.
 MIN_SCORE = 0.5
+# Words that an alignment has to be worth besides; an item with no more words than this has to stand there whole.
+MIN_WORDS = 6
 MISMATCH, GAP = 0.5, 0.5
 # Characters of benchmark text that are sent to the tasks at once.
 BLOCK_CHARS = 2_000_000
@@ -83,9 +85,10 @@ class Items:
         found = []
         for k, spans in around.items():
             item, own = self.items[k]
-            near = [(a, b) for a, b in joined(spans) if most_score(own, words[a:b]) >= least]
+            enough = max(least, min(1.0, MIN_WORDS / len(own)))
+            near = [(a, b) for a, b in joined(spans) if most_score(own, words[a:b]) >= enough]
             score, start, end = max((self._best(k, words, a, b) for a, b in near), default=(-1.0, 0, 0))
-            if score >= least:
+            if score >= enough:
                 found.append((item, round(score, 6), start, end))
         return found
 
