@@ -25,11 +25,10 @@ def plain_scores(training, text, order):
     """Token count, known tokens, base score and score by dictionaries."""
     split = [[*(t or "").lower().split(), None] for t in training]
     counts = Counter(tuple(t[a:a + n]) for t in split for n in range(1, order + 1) for a in range(len(t) - n + 1))
-    kept = {g: c for g, c in counts.items() if len(g) == 1 or c >= language_model.MIN_COUNT}
     used = Counter()
-    for g, c in kept.items():
+    for g, c in counts.items():
         if len(g) > 1:
-            used[g[:-1]] += (c - language_model.DISCOUNT) / kept[g[:-1]]
+            used[g[:-1]] += (c - language_model.DISCOUNT) / counts[g[:-1]]
     total, distinct = sum(map(len, split)), len({g for g in counts if len(g) == 1})
     words = [*(text or "").lower().split(), None]
     base = [(counts[(w,)] + 1) / (total + distinct + 1) for w in words]
@@ -37,8 +36,8 @@ def plain_scores(training, text, order):
     for at, p in enumerate(base):
         for n in range(2, min(order, at + 1) + 1):
             gram = tuple(words[at - n + 1:at + 1])
-            if gram[:-1] in kept:
-                p = (kept.get(gram, language_model.DISCOUNT) - language_model.DISCOUNT) / kept[gram[:-1]] + (1 - used[gram[:-1]]) * p
+            if gram[:-1] in counts:
+                p = (counts.get(gram, language_model.DISCOUNT) - language_model.DISCOUNT) / counts[gram[:-1]] + (1 - used[gram[:-1]]) * p
         score += math.log10(p)
     return len(words), sum(counts[(w,)] > 0 for w in words), sum(map(math.log10, base)), score
 
@@ -68,6 +67,13 @@ def test_model_beats_single_words_on_held_out_texts(spark, data_dir):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows) * 0.98
 
 
+def test_two_words_back_and_single_occurrences_count(spark):
+    docs = spark.createDataFrame([(1, "a x b"), (2, "c x d"), (3, "a x d")], "doc_id bigint, text string")
+    model = language_model.train(docs.where("doc_id < 3"))
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs, model).collect()}
+    assert score[1] == pytest.approx(score[2]) and score[1] > score[3] + 0.3
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     model = language_model.train(docs.limit(0))

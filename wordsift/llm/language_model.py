@@ -1,18 +1,19 @@
 """An n-gram language model of the corpus, and the probability that it gives to texts.
 
-The model is a trie whose first level holds the words, and each further level the
-words that follow.  A node's number is that of its context followed by the word's
-hash, so the children of a context are neighbours and a search looks only among
-them.  The numbers of a level are kept as ``SortedNumbers``.  Probabilities and
-the weights of shorter contexts are quantised to a byte each.
+The model holds contexts, which are runs of words shorter than its order, and the
+words that follow each.  Contexts are kept by their hash.  A follower's number is that
+of its context and then the word's hash, so the followers of a context are neighbours
+and a search looks only among them.  Both are kept as ``SortedNumbers``.
+Probabilities and the weights of shorter contexts are quantised to a byte each.
 
-All n-grams that begin with one word belong to one shard.  Tasks build the shards
-side by side and write them to the shared folder; when scoring, tasks map these files
-into memory and read only the parts that they need.
+A context belongs to one shard with all its followers, so a shard is complete in
+itself, and even a very common word or pair brings it no more than the vocabulary.
+Tasks build the shards side by side and write them to the shared folder; when scoring,
+tasks map these files into memory and read only the parts that they need.
 
 An n-gram's probability is its discounted share of its context, plus what the
-context leaves over times the probability after the shorter context.  Longer
-n-grams that occur once are left to the shorter context.
+context leaves over times the probability after the shorter context.  Every n-gram
+counts, also those that occur once.
 """
 
 from __future__ import annotations
@@ -35,12 +36,13 @@ from wordsift.llm.succinct import SortedNumbers
 from wordsift.llm.words import WordHashes
 from wordsift.plans.storage import new_folder
 
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.75
-MIN_COUNT = 2
 HASH_BITS = 40
-# Characters of training text for each shard of the model.
-SHARD_CHARS = 100_000_000
+# Contexts of several words have numbers from here on, single words lower ones.
+LONGER = 1 << 62
+# Characters of training text for each shard of the model; its contexts have to be fewer than 2 ** (63 - HASH_BITS).
+SHARD_CHARS = 16_000_000
 # Tokens that a task counts before it hands the counts on.
 COUNT_TOKENS = 4_000_000
 # A probability p is stored as the whole number next to -STEPS * log10(p).
@@ -63,26 +65,42 @@ def follower(h: np.ndarray) -> np.ndarray:
     return h >> (63 - HASH_BITS)
 
 
+def mixed(key: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return (key ^ key >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + more.astype(np.uint64)
+
+
+def contexts(h: np.ndarray, n: int) -> np.ndarray:
+    """The number of each run of ``n`` tokens as a context."""
+    if n == 1:
+        return h >> 1
+    size = max(0, len(h) - n + 1)
+    key = h[:size].astype(np.uint64)
+    for k in range(1, n):
+        key = mixed(key, h[k:k + size])
+    return (key >> np.uint64(2)).astype(np.int64) | LONGER
+
+
 def count_grams(docs: DataFrame, order: int) -> DataFrame:
-    """How often each run of up to ``order`` tokens occurs: ``word``, ``next1``, ... (-1: none) and ``n``."""
-    names = ["word", *(f"next{k}" for k in range(1, order))]
-    schema = ", ".join(f"{c} bigint" for c in [*names, "n"])
+    """How often each ``context`` of up to ``order`` - 1 tokens has which ``next`` one (-1: none); a row's ``n`` is a part of the count."""
+    schema = "context bigint, next bigint, n bigint"
     to = arrow_schema(schema)
 
     def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         h = np.concatenate([p[0] for p in parts])
         text = np.repeat(np.arange(sum(len(p[1]) for p in parts)), np.concatenate([np.diff(s, append=len(x)) for x, s in parts]))
-        for n in range(1, order + 1):
-            size = max(0, len(h) - n + 1)
-            inside = np.flatnonzero(text[:size] == text[n - 1:])
-            key = h[inside].astype(np.uint64)
-            for k in range(1, n):
-                key = (key ^ key >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + h[inside + k].astype(np.uint64)
-            _, first, counts = np.unique(key, return_index=True, return_counts=True)
-            at = inside[first]
-            rest = [follower(h[at + k]) if k < n else np.full(len(at), -1) for k in range(1, order)]
-            for a in range(0, len(at), 1 << 16):
-                yield pa.RecordBatch.from_arrays([pa.array(c[a:a + (1 << 16)]) for c in (h[at], *rest, counts)], schema=to)
+        after = np.full(len(h), -1)
+        if order > 1:
+            after[:-1] = np.where(text[1:] == text[:-1], follower(h[1:]), -1)
+        for n in range(1, max(2, order)):
+            own = contexts(h, n)
+            behind = after[n - 1:]
+            if n > 1:
+                inside = np.flatnonzero((text[:len(own)] == text[n - 1:]) & (behind >= 0))
+                own, behind = own[inside], behind[inside]
+            _, first, counts = np.unique(mixed(own.astype(np.uint64), behind), return_index=True, return_counts=True)
+            for a in range(0, len(first), 1 << 16):
+                at = first[a:a + (1 << 16)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (own[at], behind[at], counts[a:a + (1 << 16)])], schema=to)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, parts, size = WordHashes(), [], 0
@@ -96,7 +114,7 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
             yield from counted(parts)
 
     texts = docs.select(F.col("text").cast("string").cast("binary").alias("text"))
-    return texts.mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, schema)
 
 
 def quantised(p: np.ndarray) -> np.ndarray:
@@ -107,32 +125,23 @@ def restored(codes: np.ndarray) -> np.ndarray:
     return 10.0 ** (codes / -STEPS)
 
 
-def trie_levels(columns: list[np.ndarray], n: np.ndarray) -> list[dict[str, np.ndarray]]:
-    """The arrays of each level for n-grams with their counts."""
-    order = np.lexsort(columns[::-1])
-    columns, n = [c[order] for c in columns], n[order]
-    length = sum((c >= 0).astype(int) for c in columns)
-    keys, counts, levels = [], [], []
-    for size in range(1, len(columns) + 1):
-        of_size = length == size
-        own, count = columns[0][of_size], n[of_size]
-        for k in range(1, size):
-            context = np.searchsorted(keys[k - 1], own)
-            own = context << HASH_BITS | columns[k][of_size]
-        level = {"n": count} if size == 1 else {}
-        if size > 1:
-            share = (count - DISCOUNT) / counts[-1][context]
-            level["share"] = quantised(share)
-            levels[-1]["left"] = quantised(1 - np.bincount(context, share, len(counts[-1])))
-        keys.append(own)
-        counts.append(count)
-        levels.append(level | SortedNumbers.of(own).arrays)
-    return levels
+def shard_levels(context: np.ndarray, after: np.ndarray, n: np.ndarray) -> list[dict[str, np.ndarray]]:
+    """The arrays of the contexts, with the counts of single words, and of their followers."""
+    order = np.lexsort([after, context])
+    context, after, n = context[order], after[order], n[order]
+    own, first = np.unique(context, return_index=True)
+    total = np.add.reduceat(n, first)
+    node = np.repeat(np.arange(len(own)), np.diff(first, append=len(n)))
+    node, after, n = (c[after >= 0] for c in (node, after, n))
+    share = (n - DISCOUNT) / total[node]
+    left = 1 - np.bincount(node, share, len(own))
+    return [{"n": total[own < LONGER], "left": quantised(left)} | SortedNumbers.of(own).arrays,
+            {"share": quantised(share)} | SortedNumbers.of(node << HASH_BITS | after).arrays]
 
 
 @dataclass(frozen=True)
 class Shard:
-    """One shard's levels, as files in ``folder``."""
+    """One shard's contexts (level 0) and their followers (level 1), as files in ``folder``."""
 
     folder: str
 
@@ -169,23 +178,32 @@ class LanguageModel:
     def probabilities(self, h: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count in training, and its probability after the tokens before it in its text."""
         counts = np.zeros(len(h), np.int64)
-        share, left = np.zeros((self.order, len(h))), np.ones((self.order, len(h)))
+        sizes = range(1, max(2, self.order))
+        share, left = np.zeros((len(sizes) + 1, len(h))), np.ones((len(sizes) + 1, len(h)))
         ends = np.repeat(np.append(starts[1:], len(h)), np.diff(starts, append=len(h)))
-        shard = h % max(1, len(self.shards))
-        for k, own in enumerate(self.shards):
-            at = np.flatnonzero(shard == k)
-            if own is None or not len(at):
+        keys = [contexts(h, n) for n in sizes]
+        # Single words are looked up for their counts too, longer contexts only where a token follows.
+        begins = [np.flatnonzero(np.arange(len(key)) + n + (n > 1) <= ends[:len(key)]) for n, key in zip(sizes, keys)]
+        key = np.concatenate([key[at] for key, at in zip(keys, begins)])
+        size = np.repeat(sizes, [len(at) for at in begins])
+        last = np.concatenate(begins) + size - 1
+        shard = key % len(self.shards)
+        by_shard = np.argsort(shard, kind="stable")
+        bounds = np.searchsorted(shard[by_shard], np.arange(len(self.shards) + 1))
+        for own, (a, b) in zip(self.shards, pairwise(bounds.tolist())):
+            if own is None or a == b:
                 continue
-            node = search(own.keys(0), h[at])
+            at = by_shard[a:b]
+            node = search(own.keys(0), key[at])
+            at, node = at[node >= 0], node[node >= 0]
+            word = size[at] == 1
+            counts[last[at[word]]] = own.array(0, "n")[node[word]]
+            more = last[at] + 1 < ends[last[at]]
+            at, node = at[more], node[more]
+            left[size[at], last[at] + 1] = restored(own.array(0, "left")[node])
+            node = search(own.keys(1), node << HASH_BITS | follower(h[last[at] + 1]))
             at, node = at[node >= 0], node[node >= 0]
-            counts[at] = own.array(0, "n")[node]
-            for n in range(1, self.order):
-                more = at + n < ends[at]
-                at, node = at[more], node[more]
-                left[n, at + n] = restored(own.array(n - 1, "left")[node])
-                node = search(own.keys(n), node << HASH_BITS | follower(h[at + n]))
-                at, node = at[node >= 0], node[node >= 0]
-                share[n, at + n] = restored(own.array(n, "share")[node])
+            share[size[at], last[at] + 1] = restored(own.array(1, "share")[node])
         p = (counts + 1) / (self.tokens + self.distinct + 1)
         for n in range(1, self.order):
             p = share[n] + left[n] * p
@@ -212,21 +230,20 @@ def train(docs: DataFrame, order: int = ORDER, shard_chars: int = SHARD_CHARS) -
     spark = docs.sparkSession
     folder = shared_path(new_folder(spark, "language-model"))
     shards = math.ceil((docs.agg(F.sum(F.length("text"))).first()[0] or 1) / shard_chars)
-    grams = count_grams(docs, order)
-    names = grams.columns[:-1]
-    if order > 1:
-        grams = grams.where((F.col("next1") < 0) | (F.col("n") >= MIN_COUNT))
+    # Dealt out by shard once: the sums and the shards are made where the counts arrive.
+    grams = count_grams(docs, order).withColumn("shard", F.col("context") % shards).repartition("shard")
+    grams = grams.groupBy("shard", "context", "next").agg(F.sum("n").alias("n"))
     schema = "shard bigint, folder string, tokens bigint, words bigint"
     to = arrow_schema(schema)
 
     def build(table: pa.Table) -> pa.Table:
-        levels = trie_levels([table[c].to_numpy() for c in names], table["n"].to_numpy())
+        levels = shard_levels(*(table[c].to_numpy() for c in ("context", "next", "n")))
         # A task that runs again writes a folder of its own.
         own = os.path.join(folder, uuid.uuid4().hex)
         Shard(own).save(levels)
         return pa.table([[table["shard"][0].as_py()], [own], [int(levels[0]["n"].sum())], [len(levels[0]["n"])]], schema=to)
 
-    built = grams.withColumn("shard", F.col("word") % shards).groupBy("shard").applyInArrow(build, schema).collect()
+    built = grams.groupBy("shard").applyInArrow(build, schema).collect()
     folders = {row.shard: row.folder for row in built}
     return LanguageModel(tuple(folders.get(k) for k in range(shards)), order, sum(row.tokens for row in built), sum(row.words for row in built))
 
