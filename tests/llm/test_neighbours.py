@@ -48,6 +48,18 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch):
     assert recall(got.collect(), brute_force(rows, set(range(0, 4000, 20)))) >= 0.97
 
 
+@pytest.mark.parametrize("groups", [8192, 100, 27, 5])
+def test_recall_in_a_full_shard_with_tight_groups(groups):
+    rng = np.random.default_rng(groups)
+    n, size = neighbours.SHARD_ROWS, 32
+    centres = rng.normal(size=(groups, size))
+    vectors = neighbours.unit(centres[np.arange(n) % groups] + 0.05 * rng.normal(size=(n, size)))
+    queries = vectors[rng.choice(n, 400, replace=False)]
+    found = neighbours.Graph.build(vectors).search(queries)[:, :6]
+    want = np.argsort(-(queries @ vectors.T), axis=1)[:, :6]
+    assert np.mean([len(set(a) & set(b)) / 6 for a, b in zip(found.tolist(), want.tolist())]) >= 0.97
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.0, 0.0]), (2, None), (3, [math.nan, 1.0]), (4, [math.inf, 1.0]), (5, [None, 1.0]), (6, [1.0, 1.0]),
             (None, [1.0, 0.0]), (7, [1.0, 2.0, 3.0]), (8, []), *((k, [2.0, 0.0]) for k in range(30, 10, -1)), (50, [0.0, 1e30])]

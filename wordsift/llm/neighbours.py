@@ -4,10 +4,12 @@ The vectors are spread over shards of bounded size.  Each shard's graph has
 levels: all vectors on the lowest, and about one in ``LINKS`` of each level on the
 next.  A level's vectors link to near ones in different directions, kept as rows of
 one flat array.  As a shard is bounded, the candidates for links come from matrix
-products over the whole level instead of one insertion after the other.
+products over the whole level instead of one insertion after the other.  Further
+links go to the nearest of a random part of the level, so that they also lead out of
+a tight group that holds all of a vector's nearest.
 
-A search goes down from the top level, greedily to the nearest vector on each, and
-on the lowest follows the links of the best vectors found until none gets nearer.
+A search goes down from the top level.  On each it follows the links of the best
+vectors found until none gets nearer, and starts the next level from several of them.
 All queries of a block take their steps together.  Queries go to all shards in
 blocks of bounded size; each shard returns its nearest, and these are merged.
 """
@@ -27,6 +29,10 @@ from wordsift.llm.batches import arrow_schema, record_batch
 SHARD_ROWS = 8192
 LINKS = 16
 CANDIDATES = 64
+# Links to the nearest of so many vectors drawn at random.
+FAR_LINKS, DRAWN = 8, 512
+# Vectors from which a search starts on a level.
+STARTS = 16
 # Vectors that a search keeps in view.
 BEAM = 96
 QUERY_ROWS = 20_000
@@ -53,34 +59,26 @@ class Graph:
 
     def search(self, queries: np.ndarray, beam: int = BEAM) -> np.ndarray:
         """Numbers of the vectors found for each query, nearest first; -1 where fewer are there."""
-        rows = np.arange(len(queries))
-        top = self.levels[-1][0]
-        best = top[(queries @ self.vectors[top].T).argmax(axis=1)] if len(top) <= SHARD_ROWS // LINKS else np.full(len(queries), top[0])
-        for members, links in self.levels[-2:0:-1]:
-            near = (queries * self.vectors[best]).sum(axis=1)
-            while True:
-                around = links[np.searchsorted(members, best)]
-                scores = self.scores(queries, around)
-                k = scores.argmax(axis=1)
-                better = scores[rows, k] > near
-                if not better.any():
-                    break
-                best = np.where(better, around[rows, k], best)
-                near = np.where(better, scores[rows, k], near)
-        return self.spread(queries, best, beam)
+        top = self.levels[-1][0][:SHARD_ROWS // LINKS]
+        best = top[np.argsort(-(queries @ self.vectors[top].T), axis=1)[:, :STARTS]]
+        for level in range(len(self.levels) - 1, 0, -1):
+            best = self.spread(queries, best, STARTS, level)
+        return self.spread(queries, best[:, :beam], beam, 0)
 
     def scores(self, queries: np.ndarray, at: np.ndarray) -> np.ndarray:
         return np.where(at >= 0, np.einsum("qd,qkd->qk", queries, self.vectors[at]), -np.inf)
 
-    def spread(self, queries: np.ndarray, start: np.ndarray, beam: int) -> np.ndarray:
-        """Best-first search on the lowest level from one vector for each query."""
-        links, rows = self.levels[0][1], np.arange(len(queries))
+    def spread(self, queries: np.ndarray, start: np.ndarray, beam: int, level: int) -> np.ndarray:
+        """Best-first search on one level from some vectors for each query (-1: none)."""
+        (members, links), rows = self.levels[level], np.arange(len(queries))
+        place = np.zeros(len(self.vectors), int)
+        place[members] = np.arange(len(members))
         seen = np.zeros((len(queries), len(self.vectors) + 1), bool)  # the last column is for -1
-        seen[rows, start] = seen[:, -1] = True
+        seen[rows[:, None], start] = seen[:, -1:] = True
         found = np.full((len(queries), beam), -1)
-        found[:, 0] = start
+        found[:, :start.shape[1]] = start
         near = np.full(found.shape, -np.inf)
-        near[:, 0] = (queries * self.vectors[start]).sum(axis=1)
+        near[:, :start.shape[1]] = self.scores(queries, start)
         opened = np.zeros(found.shape, bool)
         live = rows
         while len(live):
@@ -91,7 +89,7 @@ class Graph:
             if not len(live):
                 break
             opened[live, k] = True
-            around = links[found[live, k]]
+            around = links[place[found[live, k]]]
             around = np.where(seen[live[:, None], around], -1, around)
             seen[live[:, None], around] = True
             all_at = np.concatenate([found[live], around], axis=1)
@@ -108,10 +106,12 @@ def link(vectors: np.ndarray, most: int) -> np.ndarray:
 
     Half of them go to near vectors of which none is nearer to another chosen one
     than to the vector itself, so they lead into different directions; the rest to
-    vectors that chose this one, and then to the nearest left.
+    vectors that chose this one, and then to the nearest left.  ``FAR_LINKS`` more
+    are chosen like the first half, from vectors drawn at random.
     """
     n, width = len(vectors), min(CANDIDATES, len(vectors) - 1)
-    links = np.full((n, most), -1)
+    links, far = np.full((n, most), -1), np.full((n, FAR_LINKS), -1)
+    rng = np.random.default_rng(n)
     if width < 1:
         return links
     chosen = np.zeros((n, width), bool)
@@ -120,16 +120,11 @@ def link(vectors: np.ndarray, most: int) -> np.ndarray:
         block = vectors[at:at + 512]
         scores = block @ vectors.T
         scores[np.arange(len(block)), np.arange(at, at + len(block))] = -np.inf
-        part = np.argpartition(-scores, width - 1, axis=1)[:, :width]
-        own = np.take_along_axis(scores, part, 1)
-        order = np.argsort(-own, axis=1)
-        part, own = np.take_along_axis(part, order, 1), np.take_along_axis(own, order, 1)
-        between = np.einsum("qad,qbd->qab", vectors[part], vectors[part])
-        picked = np.zeros(part.shape, bool)
-        for k in range(width):
-            hidden = (picked & (between[:, k] > own[:, k, None])).any(axis=1)
-            picked[:, k] = ~hidden & (picked.sum(axis=1) < most // 2)
-        near[at:at + 512], chosen[at:at + 512] = part, picked
+        near[at:at + 512], chosen[at:at + 512] = apart(vectors, scores, np.arange(n), width, most // 2)
+        drawn = rng.choice(n, min(n, DRAWN), replace=False)
+        part, picked = apart(vectors, scores[:, drawn], drawn, min(width, len(drawn) - 1), FAR_LINKS)
+        row, k = np.nonzero(picked)
+        far[at + row, (picked.cumsum(axis=1) - 1)[row, k]] = part[row, k]
     source, k = np.nonzero(chosen)
     target = near[source, k]
     rest_source, rest_k = np.nonzero(~chosen)
@@ -146,7 +141,22 @@ def link(vectors: np.ndarray, most: int) -> np.ndarray:
     place = np.arange(len(a)) - np.searchsorted(a, a)
     fits = place < most
     links[a[fits], place[fits]] = b[fits]
-    return links
+    known = np.stack([(links == far[:, k, None]).any(axis=1) for k in range(FAR_LINKS)], axis=1)
+    return np.concatenate([links, np.where(known, -1, far)], axis=1)
+
+
+def apart(vectors: np.ndarray, scores: np.ndarray, names: np.ndarray, width: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` best of the named vectors for each row of scores, and which up to ``most`` of them lie in different directions."""
+    part = np.argpartition(-scores, width - 1, axis=1)[:, :width]
+    own = np.take_along_axis(scores, part, 1)
+    order = np.argsort(-own, axis=1)
+    part, own = names[np.take_along_axis(part, order, 1)], np.take_along_axis(own, order, 1)
+    between = np.einsum("qad,qbd->qab", vectors[part], vectors[part])
+    picked = np.zeros(part.shape, bool)
+    for k in range(width):
+        hidden = (picked & (between[:, k] > own[:, k, None])).any(axis=1)
+        picked[:, k] = ~hidden & (picked.sum(axis=1) < most)
+    return part, picked
 
 
 def usable(vector: Column) -> Column:
