@@ -59,6 +59,15 @@ def test_context_decides_on_plain_digits():
     assert kinds == [["iban"], ["local_phone"], [], ["short_card"]]
 
 
+def test_numbers_beside_other_digits_are_masked():
+    # Made-up numbers for the test; none belongs to anyone.
+    for text, want in [("4111 1111 1111 1111 12/27", "[INNER_CARD] 12/27"), ("7 4111-1111-1111-1111 123", "7 [INNER_CARD] 123"),
+                       ("5500000000000004 5500000000000004", "[INNER_CARD] [INNER_CARD]"), ("4111 1111 1111 1112 12/27", "4111 1111 1111 1112 12/27"),
+                       ("call 020 7946 0018 020 7946 0019", "call [LOCAL_PHONE] [LOCAL_PHONE]"), ("call 555 1234 555 9876", "call [LOCAL_PHONE] [LOCAL_PHONE]"),
+                       ("call 020 7946 0018 +44 20 7946 0018", "call [LOCAL_PHONE] [PHONE]")]:
+        assert pii.mask_text(text, pii.find_spans(text)) == want
+
+
 def test_masking_keeps_other_columns_and_nulls(spark):
     docs = spark.createDataFrame([(1, "to a@b.co now", "x"), (None, None, None), (1, "to a@b.co now", "x")],
                                  "doc_id bigint, text string, start string")

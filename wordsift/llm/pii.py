@@ -2,7 +2,8 @@
 
 Four kinds are always reported where their pattern and check hold: ``email``,
 ``ip`` (parts up to 255), ``card`` (16 to 19 digits passing Luhn) and ``phone``
-(``+`` and 8 to 15 digits).  Three more depend on a score: ``iban`` (mod-97),
+(``+`` and 8 to 15 digits).  Four more depend on a score: ``iban`` (mod-97),
+``inner_card`` (a card in its usual groups of digits, with other digits beside it),
 ``short_card`` (13 to 15 digits passing Luhn) and ``local_phone`` (7 to 12
 digits without ``+``).  The last two are digits like any others unless a word
 such as "card" or "phone" stands near, so they need that word to reach
@@ -22,12 +23,12 @@ from pyspark.sql import functions as F
 from wordsift.llm.batches import map_rows
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "iban", "short_card", "local_phone")
+KINDS = (*BASE_KINDS, "iban", "short_card", "local_phone", "inner_card")
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
 
 # Score of a confirmed match by itself, and the nearby words that add CONTEXT_BONUS.
-SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "short_card": 0.3, "local_phone": 0.2}
+SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "short_card": 0.3, "local_phone": 0.2, "inner_card": 0.6}
 CONTEXT_BONUS = 0.3
 CONTEXT_WORDS = {
     "email": r"e-?mail|contact|write",
@@ -37,6 +38,7 @@ CONTEXT_WORDS = {
     "iban": r"iban|account|bank",
     "short_card": r"card|amex|credit|debit",
     "local_phone": r"phone|tel|call|fax|mobile|cell",
+    "inner_card": r"card|visa|mastercard|credit|debit",
 }
 CONTEXT = {kind: re.compile(rf"(?<![a-z])(?:{words})(?![a-z])") for kind, words in CONTEXT_WORDS.items()}
 
@@ -49,6 +51,10 @@ CARD = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOCAL_PHONE = re.compile(r"[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?|[A-Z0-9]{11,30})(?![A-Za-z0-9])")
+# Cards as they are written: in one piece, in fours, or 4-6-5 and 4-6-4.
+INNER_CARD = re.compile(r"(?<![0-9])(?=([0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9]))")
+FOURS = re.compile(r"(?<![0-9])(?=([0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9]))")
+WORD = re.compile(r"[^ ]+")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
@@ -92,14 +98,52 @@ def numbers(text: str) -> Iterator[tuple[str, int, int]]:
             digits = NOT_DIGITS.sub("", m[0]) if len(m[0]) >= 13 else ""
             if 13 <= len(digits) <= 19 and luhn(digits):
                 yield "card" if len(digits) >= 16 else "short_card", at + m.start(), at + m.end()
-        if "+" in part:
-            for m in PHONE.finditer(part):
-                if 8 <= len(NOT_DIGITS.sub("", m[0])) <= 15:
-                    yield "phone", at + m.start(), at + m.end()
-        else:
-            for m in LOCAL_PHONE.finditer(part):
-                if 7 <= len(NOT_DIGITS.sub("", m[0])) <= 12:
-                    yield "local_phone", at + m.start(), at + m.end()
+            elif len(digits) > 13:
+                for start, end in inner_cards(m[0]):
+                    size = len(NOT_DIGITS.sub("", m[0][start:end]))
+                    yield "inner_card" if size >= 16 else "short_card", at + m.start() + start, at + m.start() + end
+        free = 0
+        for m in PHONE.finditer(part) if "+" in part else ():
+            if 8 <= len(NOT_DIGITS.sub("", m[0])) <= 15:
+                yield "phone", at + m.start(), at + m.end()
+                yield from local_phones(part[free:m.start()], at + free)
+                free = m.end()
+        yield from local_phones(part[free:], at + free)
+
+
+def inner_cards(part: str) -> Iterator[tuple[int, int]]:
+    """Cards among further digits, from left to right."""
+    free = 0
+    for m in INNER_CARD.finditer(part):
+        for found in (m, FOURS.match(part, m.start())):
+            if found and found.start(1) >= free and luhn(NOT_DIGITS.sub("", found[1])):
+                yield found.span(1)
+                free = found.end(1)
+                break
+
+
+def local_phones(part: str, at: int) -> Iterator[tuple[str, int, int]]:
+    """Numbers without ``+``; what is too long for one is parted at blanks so that most digits belong to a number."""
+    for m in LOCAL_PHONE.finditer(part):
+        size = len(NOT_DIGITS.sub("", m[0]))
+        if 7 <= size <= 12:
+            yield "local_phone", at + m.start(), at + m.end()
+        elif size > 12 and " " in m[0]:
+            words = [(w.start(), w.end(), n) for w in WORD.finditer(m[0]) if (n := len(NOT_DIGITS.sub("", w[0])))]
+            most, after = [0] * (len(words) + 1), [0] * len(words)
+            for k in range(len(words) - 1, -1, -1):
+                most[k], total = most[k + 1], 0
+                for end in range(k, len(words)):
+                    total += words[end][2]
+                    if total > 12:
+                        break
+                    if total >= 7 and total + most[end + 1] >= most[k]:
+                        most[k], after[k] = total + most[end + 1], end + 1
+            k = 0
+            while k < len(words):
+                if after[k]:
+                    yield "local_phone", at + m.start() + words[k][0], at + m.start() + words[after[k] - 1][1]
+                k = after[k] or k + 1
 
 
 def ibans(text: str) -> Iterator[tuple[int, int]]:
