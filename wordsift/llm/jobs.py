@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.llm import byte_bpe, decontamination, language_model, neighbours, pii, quality, repeats, simhash, url_rules
+from wordsift.llm import (byte_bpe, decontamination, language_model, neighbours, pii, quality, repeats, simhash, url_rules,
+                          warc, whitening)
+from wordsift.llm.vectors import finite, fixed_point
+from wordsift.plans.storage import new_folder
 from wordsift.sources.tables import read_table
 
 
@@ -58,3 +61,21 @@ def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones outside the held-out third."""
     return quality.quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 16 components that explain most, one row for each."""
+    vectors = read_table(spark, root, "embeddings").where(finite(F.col("embedding")))
+    rows = vectors.select("vec_id", fixed_point(F.col("embedding"), 64, 1_000_000).alias("x"))
+    whitened = whitening.whiten(rows, whitening.fit(rows))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return whitened.select("vec_id", "n", F.col("deviation").cast("bigint"), "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What deduplicated WARC archives of all pages hold for each page."""
+    records = warc.archive_pages(read_table(spark, root, "pages"), new_folder(spark, "archives"))
+    return records.select(
+        warc.page_number("record_id").alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type", warc.page_number("refers_to").alias("refers_to"))
