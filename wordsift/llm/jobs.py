@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.llm import (byte_bpe, decontamination, language_model, neighbours, pii, quality, repeats, simhash, url_rules,
-                          warc, whitening)
+from wordsift.llm import (byte_bpe, decontamination, hard_negatives, language_model, neighbours, pii, quality, repeats, simhash,
+                          url_rules, warc, whitening)
 from wordsift.llm.vectors import finite, fixed_point
 from wordsift.plans.storage import new_folder
 from wordsift.sources.tables import read_table
@@ -79,3 +79,11 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.select(
         warc.page_number("record_id").alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
         "record_type", warc.page_number("refers_to").alias("refers_to"))
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth embedding; a seventh of the labels are wrong on purpose."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, root, "embeddings").where(finite(F.col("embedding")))
+    rows = vectors.select("vec_id", label.alias("label"), fixed_point(F.col("embedding"), 256).alias("x"))
+    return hard_negatives.mine(rows.where(F.col("vec_id") % 100 == 0), rows)
