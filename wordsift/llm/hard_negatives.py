@@ -122,8 +122,8 @@ def first(k: int, scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return scores[order], ids[order]
 
 
-def pack(rows: DataFrame, most: int, partitions: int) -> DataFrame:
-    """Rows in blocks of up to ``most`` vectors of one size, with their codes; repeated rows count once."""
+def pack(rows: DataFrame, most: int) -> DataFrame:
+    """Rows in blocks of up to ``most`` vectors of one size, with their codes."""
     schema = "size int, ids binary, labels binary, x binary, bits binary, alignment binary, length binary, rest binary, bands array<array<array<bigint>>>"
     to = arrow_schema(schema)
 
@@ -137,7 +137,7 @@ def pack(rows: DataFrame, most: int, partitions: int) -> DataFrame:
                     arrays = [part.column(c).to_numpy() for c in ("vec_id", "label")] + [x, codes.bits, codes.alignment, codes.length, codes.rest]
                     yield record_batch([(x.shape[1], *(np.ascontiguousarray(a).tobytes() for a in arrays), part.column("bands").to_pylist())], to)
 
-    return rows.repartition(partitions, "vec_id").distinct().mapInArrow(run, schema).checkpoint()
+    return rows.mapInArrow(run, schema).checkpoint()
 
 
 def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, Codes]:
@@ -221,10 +221,12 @@ def mine(anchors: DataFrame, rows: DataFrame, positives: int = 5, negatives: int
 
     every = F.array(F.array(F.lit(-2 ** 62), F.lit(2 ** 62)))
     n, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    packed = pack(clean(rows, F.array()), BLOCK_ROWS, max(1, math.ceil(n / TASK_ROWS), min(cores, math.ceil(n / BLOCK_ROWS))))
-    asked = clean(anchors, every)
+    partitions = max(1, math.ceil(n / TASK_ROWS), min(cores, math.ceil(n / BLOCK_ROWS)))
+    packed = pack(clean(rows, F.array()).repartition(partitions, "vec_id").distinct(), BLOCK_ROWS)
+    # Tasks compare partitions in pairs, so the anchors are kept in few.
+    asked = clean(anchors, every).distinct()
     parts = max(1, math.ceil(asked.count() / TASK_ROWS))
-    near = nearest_in_bands(pack(asked, ANCHOR_ROWS, parts), packed, positives, True).select(
+    near = nearest_in_bands(pack(asked.coalesce(parts), ANCHOR_ROWS), packed, positives, True).select(
         "anchor_id", (F.col("rank") - 1).alias("band"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")).checkpoint()
     # Whole numbers throughout: a score s is in the band if least * p <= 100 * s <= most * p.
     def hundredths(score: Column) -> Column:
@@ -234,6 +236,6 @@ def mine(anchors: DataFrame, rows: DataFrame, positives: int = 5, negatives: int
     band = F.array(-hundredths(-p * least), hundredths(p * most))
     bands = near.groupBy("anchor_id").agg(F.array_sort(F.collect_list(F.struct("band", band.alias("limits")))).alias("found"))
     ready = asked.drop("bands").join(bands, F.col("vec_id") == F.col("anchor_id")).select("vec_id", "label", "x", F.col("found.limits").alias("bands"))
-    far = nearest_in_bands(pack(ready, ANCHOR_ROWS, parts), packed, negatives, False)
+    far = nearest_in_bands(pack(ready.coalesce(parts), ANCHOR_ROWS), packed, negatives, False)
     return near.join(far.withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"}), ["anchor_id", "band"]).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
