@@ -62,6 +62,11 @@ def rule_lookup(rules: list[Rule] | None = None) -> dict[str, Callable[[Column],
     return dict(rules or RULES)
 
 
-def count_true(predicate: Column) -> Column:
-    """Rows where the predicate is true, as a bigint; nulls do not count."""
-    return F.count_if(predicate).cast("long")
+def count_lines(n: str | None = None) -> Column:
+    """Number of lines, if each row is one, or stands for as many as its column ``n`` says."""
+    return F.count(F.lit(1)) if n is None else F.sum(n)
+
+
+def count_true(predicate: Column, n: str | None = None) -> Column:
+    """Lines where the predicate is true, as a bigint; nulls do not count."""
+    return F.count_if(predicate).cast("long") if n is None else F.coalesce(F.sum(F.when(predicate, F.col(n))), F.lit(0))

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.functions.rules import SYMBOLS
+from wordsift.functions.rules import SYMBOLS, count_lines
 from wordsift.functions.text import char_class
 
-# The profiled alphabet in its display order: a-z, A-Z, 0-9, then these 28 symbols.
-ALPHABET_SYMBOLS = "!@#$%^&*()_+-=.,<>?;:[]{}|\\/"
-ALPHABET = ("abcdefghijklmnopqrstuvwxyz" "ABCDEFGHIJKLMNOPQRSTUVWXYZ" "0123456789" + ALPHABET_SYMBOLS)
+# The profiled alphabet in its display order: letters, digits and 28 symbols.
+ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789!@#$%^&*()_+-=.,<>?;:[]{}|\\/"
 DEFAULT_POSITIONS = 8
 
 
@@ -26,24 +25,25 @@ def _positions(k: int) -> Column:
 
 
 def char_position_counts(corpus: DataFrame, k: int = DEFAULT_POSITIONS, by: list[str] | None = None,
-                         alphabet: str = ALPHABET) -> DataFrame:
+                         alphabet: str = ALPHABET, n: str | None = None) -> DataFrame:
     """(ch, pos, n): lines holding each alphabet character at each of the first ``k`` positions.
 
     Positions are numbered before the alphabet filter, so characters outside the
     alphabet still take their place.  At most ``k * len(alphabet)`` groups per key.
+    The argument ``n`` names a column with the number of lines that a row stands for.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     keys = by or []
     cells = (corpus.where(F.col("value").isNotNull())
-             .select(*keys, F.inline(_positions(k)))
+             .select(*keys, *([n] if n else []), F.inline(_positions(k)))
              .where(F.col("ch").isin(list(alphabet))))
-    return cells.groupBy(*keys, "ch", "pos").agg(F.count(F.lit(1)).alias("n"))
+    return cells.groupBy(*keys, "ch", "pos").agg(count_lines(n).alias("n"))
 
 
-def char_position_matrix(corpus: DataFrame, k: int = DEFAULT_POSITIONS, alphabet: str = ALPHABET) -> DataFrame:
+def char_position_matrix(corpus: DataFrame, k: int = DEFAULT_POSITIONS, alphabet: str = ALPHABET, n: str | None = None) -> DataFrame:
     """(ch_order, ch, pos_0 .. pos_{k-1}): every alphabet character by position, zeros filled."""
-    counts = char_position_counts(corpus, k, alphabet=alphabet)
+    counts = char_position_counts(corpus, k, alphabet=alphabet, n=n)
     wide = counts.groupBy("ch").pivot("pos", list(range(k))).agg(F.sum("n"))
     letters = alphabet_table(corpus.sparkSession, alphabet)
     return letters.join(wide, "ch", "left").select(

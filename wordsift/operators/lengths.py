@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wordsift.functions.rules import count_lines
 from wordsift.functions.text import code_points
 
 DEFAULT_CAP = 16
@@ -78,21 +79,51 @@ def length_extremes(corpus: DataFrame) -> DataFrame:
                       F.col("l.line_id").alias("longest_line_id"), F.col("l.value").alias("longest"))
 
 
-def length_counts(corpus: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
-    """(len, n) for lengths that occur, after dropping values longer than ``cap``."""
-    lens = corpus.select(code_points("value").alias("len")).where(F.col("len").isNotNull())
+def length_counts(corpus: DataFrame, cap: int | None = DEFAULT_CAP, by: list[str] | None = None, n: str | None = None) -> DataFrame:
+    """(len, n) for lengths that occur, after dropping values longer than ``cap``.
+
+    The argument ``n`` names a column with the number of lines that a row stands for.
+    """
+    keys = by or []
+    lens = corpus.select(*keys, *([n] if n else []), code_points("value").alias("len")).where(F.col("len").isNotNull())
     if cap is not None:
         lens = lens.where(F.col("len") <= cap)
-    return lens.groupBy("len").agg(F.count(F.lit(1)).alias("n"))
+    return lens.groupBy(*keys, "len").agg(count_lines(n).alias("n"))
+
+
+def stats_of(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The figures of ``length_stats`` from (len, n), exact whatever the order of tasks."""
+    ln, n = F.col("len").cast("decimal(12,0)"), F.col("n").cast("decimal(18,0)")
+    total, first, second = (F.sum(x).cast("decimal(38,0)") for x in (n, n * ln, n * ln * ln))
+    sums = counts.groupBy(*(by or [])).agg(F.min("len").alias("min_len"), F.max("len").alias("max_len"),
+                                           total.alias("total"), first.alias("first"), second.alias("second"))
+    total = F.col("total").cast("double")
+    # total * second - first * first is a whole number, so nothing cancels out.
+    spread = (F.col("total") * F.col("second") - F.col("first") * F.col("first")).cast("double")
+    return sums.select(*(by or []), F.coalesce(F.col("total").cast("long"), F.lit(0)).alias("n_lines"), "min_len", "max_len",
+                       (F.col("first").cast("double") / total).alias("avg_len"),
+                       F.when(total > 1, F.sqrt(spread / total / (total - 1))).alias("stddev_len"))
+
+
+def median_of(counts: DataFrame) -> DataFrame:
+    """The length in the middle of all lines; of two, the shorter one."""
+    so_far = F.sum("n").over(Window.orderBy("len")) * 2
+    halves = counts.select("len", so_far.alias("so_far"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    return halves.where("so_far >= total").agg(F.min("len").alias("median_len"))
 
 
 def length_histogram(corpus: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
-    """(len, n) for every length from the shortest to the longest kept, zeros included.
+    """(len, n) for every length from the shortest to the longest kept, zeros included."""
+    return histogram_of(length_counts(corpus, cap))
+
+
+def histogram_of(counts: DataFrame) -> DataFrame:
+    """The gaps between the lengths of (len, n) filled with zeros.
 
     The counts hold at most ``cap + 1`` rows, so one row takes them all as a map
     with their range, and the corpus is read once.
     """
-    row = length_counts(corpus, cap).agg(
+    row = counts.agg(
         F.min("len").alias("lo"), F.max("len").alias("hi"),
         F.map_from_entries(F.collect_list(F.struct("len", "n"))).alias("counts"))
     return (row.select(F.explode(F.sequence("lo", "hi")).alias("len"), "counts")
@@ -116,7 +147,12 @@ def length_box(corpus: DataFrame, cap: int = DEFAULT_CAP, whisker: float = 1.5)
     A whisker is the farthest length on or inside its fence, clamped so that it
     never falls inside the box.  All figures are null when no line remains.
     """
-    rows = _with_quartiles(length_counts(corpus, cap))
+    return box_of(length_counts(corpus, cap), whisker)
+
+
+def box_of(counts: DataFrame, whisker: float = 1.5) -> DataFrame:
+    """The box of the lengths in (len, n)."""
+    rows = _with_quartiles(counts)
     iqr = F.col("q3") - F.col("q1")
     ln = F.col("len")
     out = rows.agg(
@@ -131,7 +167,12 @@ def length_box(corpus: DataFrame, cap: int = DEFAULT_CAP, whisker: float = 1.5)
 
 def length_outliers(corpus: DataFrame, cap: int = DEFAULT_CAP, whisker: float = 1.5) -> DataFrame:
     """(len, n) for capped lengths beyond the box-plot fences."""
-    rows = _with_quartiles(length_counts(corpus, cap))
+    return outliers_of(length_counts(corpus, cap), whisker)
+
+
+def outliers_of(counts: DataFrame, whisker: float = 1.5) -> DataFrame:
+    """The rows of (len, n) beyond the fences."""
+    rows = _with_quartiles(counts)
     iqr = F.col("q3") - F.col("q1")
     ln = F.col("len")
     return (rows.where((ln < F.col("q1") - whisker * iqr) | (ln > F.col("q3") + whisker * iqr))

@@ -22,28 +22,31 @@ def _rows(items: list[tuple[list[Column], Column]], names: list[str]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def pattern_census(corpus: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """(rule_order, rule, n): lines matching each rule, each against the whole corpus."""
+def pattern_census(corpus: DataFrame, rules: list[Rule] | None = None, n: str | None = None) -> DataFrame:
+    """(rule_order, rule, n): lines matching each rule, each against the whole corpus.
+
+    Here and below, the argument ``n`` names a column with the number of lines that a row stands for.
+    """
     cols = rule_columns("value", rules)
-    agg = corpus.agg(*[count_true(c).alias(f"r{i}") for i, (_, c) in enumerate(cols)])
+    agg = corpus.agg(*[count_true(c, n).alias(f"r{i}") for i, (_, c) in enumerate(cols)])
     return agg.select(_rows([([F.lit(i + 1), F.lit(name)], F.col(f"r{i}"))
                              for i, (name, _) in enumerate(cols)], ["rule_order", "rule", "n"]))
 
 
 def pattern_funnel(corpus: DataFrame, rules: list[Rule] | None = None,
-                   path: list[str] | None = None) -> DataFrame:
+                   path: list[str] | None = None, n: str | None = None) -> DataFrame:
     """(step, rule, n): lines matching every rule from the first through each step.
 
     ``path`` picks and orders the rules to apply; by default all rules in order.
     """
     lookup = rule_lookup(rules)
     names = path or [name for name, _ in (rules or RULES)]
-    flags = corpus.select(*[lookup[name](F.col("value")).alias(f"f{i}") for i, name in enumerate(names)])
+    flags = corpus.select(*([n] if n else []), *[lookup[name](F.col("value")).alias(f"f{i}") for i, name in enumerate(names)])
     preds, acc = [], None
     for i in range(len(names)):
         acc = F.col(f"f{i}") if acc is None else acc & F.col(f"f{i}")
         preds.append(acc)
-    agg = flags.agg(*[count_true(p).alias(f"s{i}") for i, p in enumerate(preds)])
+    agg = flags.agg(*[count_true(p, n).alias(f"s{i}") for i, p in enumerate(preds)])
     return agg.select(_rows([([F.lit(i + 1), F.lit(name)], F.col(f"s{i}"))
                              for i, name in enumerate(names)], ["step", "rule", "n"]))
 
@@ -64,16 +67,16 @@ def pattern_census_distinct(lines: DataFrame, rules: list[Rule] | None = None) -
     return pattern_census(values, rules)
 
 
-def pattern_census_by(corpus: DataFrame, key: str, rules: list[Rule] | None = None) -> DataFrame:
+def pattern_census_by(corpus: DataFrame, key: str, rules: list[Rule] | None = None, n: str | None = None) -> DataFrame:
     """(key, rule, n) for every key present and every rule, zeros included."""
     cols = rule_columns("value", rules)
-    agg = corpus.groupBy(key).agg(*[count_true(c).alias(f"r{i}") for i, (_, c) in enumerate(cols)])
+    agg = corpus.groupBy(key).agg(*[count_true(c, n).alias(f"r{i}") for i, (_, c) in enumerate(cols)])
     return agg.select(key, _rows([([F.lit(name)], F.col(f"r{i}")) for i, (name, _) in enumerate(cols)],
                                  ["rule", "n"]))
 
 
-def pattern_census_by_source(corpus: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    return pattern_census_by(corpus, "source_id", rules)
+def pattern_census_by_source(corpus: DataFrame, rules: list[Rule] | None = None, n: str | None = None) -> DataFrame:
+    return pattern_census_by(corpus, "source_id", rules, n)
 
 
 def pattern_census_by_month(corpus: DataFrame, rules: list[Rule] | None = None) -> DataFrame:

@@ -33,7 +33,11 @@ def value_source_counts(corpus: DataFrame) -> DataFrame:
 
 def top_values(corpus: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     """(rank, value, n, n_sources): the ``k`` most common values; ties by value bytes."""
-    counts = value_source_counts(corpus)
+    return most_common(value_source_counts(corpus), k)
+
+
+def most_common(counts: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
+    """The ``k`` most common of the values that ``value_source_counts`` has counted, ranked from 1."""
     top = counts.orderBy(F.col("n").desc(), F.col("value").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("value").asc()))
     return top.select(rank.cast("int").alias("rank"), "value", "n", "n_sources")

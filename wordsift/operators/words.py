@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wordsift.functions.rules import count_lines
 from wordsift.functions.text import words
 
 DEFAULT_TOP = 20
@@ -21,13 +22,16 @@ def explode_words(corpus: DataFrame) -> DataFrame:
     return corpus.select("line_id", F.posexplode(words("value")).alias("pos", "word"))
 
 
-def word_counts(corpus: DataFrame, by: list[str] | None = None, drop_empty: bool = False) -> DataFrame:
-    """(word, n): occurrences of each word, repeats within a line included."""
+def word_counts(corpus: DataFrame, by: list[str] | None = None, drop_empty: bool = False, n: str | None = None) -> DataFrame:
+    """(word, n): occurrences of each word, repeats within a line included.
+
+    Here and below, the argument ``n`` names a column with the number of lines that a row stands for.
+    """
     keys = by or []
-    w = corpus.select(*keys, F.explode(words("value")).alias("word"))
+    w = corpus.select(*keys, *([n] if n else []), F.explode(words("value")).alias("word"))
     if drop_empty:
         w = w.where(F.col("word") != "")
-    return w.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+    return w.groupBy(*keys, "word").agg(count_lines(n).alias("n"))
 
 
 def _ranked_top(counts: DataFrame, item: str, k: int) -> DataFrame:
@@ -41,12 +45,12 @@ def _ranked_top(counts: DataFrame, item: str, k: int) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), item, F.col("n").cast("long"))
 
 
-def top_words(corpus: DataFrame, k: int = DEFAULT_TOP, drop_empty: bool = False) -> DataFrame:
+def top_words(corpus: DataFrame, k: int = DEFAULT_TOP, drop_empty: bool = False, n: str | None = None) -> DataFrame:
     """(rank, word, n): the ``k`` most frequent words; ties by word in code-point order."""
-    return _ranked_top(word_counts(corpus, drop_empty=drop_empty), "word", k)
+    return _ranked_top(word_counts(corpus, drop_empty=drop_empty, n=n), "word", k)
 
 
-def top_word_containment(corpus: DataFrame, k: int = DEFAULT_TOP, drop_empty: bool = False) -> DataFrame:
+def top_word_containment(corpus: DataFrame, k: int = DEFAULT_TOP, drop_empty: bool = False, n: str | None = None) -> DataFrame:
     """(rank, word, n, n_rows_containing): lines holding each top word as a substring.
 
     A theta join against a broadcast of the ``k`` top words (bounded by ``k``):
@@ -54,9 +58,9 @@ def top_word_containment(corpus: DataFrame, k: int = DEFAULT_TOP, drop_empty: bo
     of the corpus drop null values first, so Spark deduplicates the lines once.
     """
     lines = corpus.where(F.col("value").isNotNull())
-    top = top_words(lines, k, drop_empty)
+    top = top_words(lines, k, drop_empty, n)
     hits = (lines.join(F.broadcast(top.select("word")), F.col("value").contains(F.col("word")))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n_rows_containing")))
+            .groupBy("word").agg(count_lines(n).alias("n_rows_containing")))
     return (top.join(hits, "word", "left")
             .select("rank", "word", "n", F.coalesce("n_rows_containing", F.lit(0)).cast("long")
                     .alias("n_rows_containing")))

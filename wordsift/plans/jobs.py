@@ -944,10 +944,10 @@ def ingest_files_to_lines(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- report and results
 
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
-    """Write the report table, all sections computed from one written corpus; return it."""
+    """Write the report table, all sections computed from one stored table of distinct values; return it."""
     folder = storage.new_folder(spark, "audit")
-    corpus = storage.write_table(values_of(spark, root), f"{folder}/corpus")
-    return storage.write_table(report.audit_report(corpus), f"{folder}/report")
+    counted = values_of(spark, root).where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    return storage.write_table(report.audit_report(storage.write_table(counted, f"{folder}/values")), f"{folder}/report")
 
 
 def write_results(spark: SparkSession, root: str) -> DataFrame:
@@ -962,21 +962,9 @@ def write_results(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{storage.shared_root(spark)}/wordsift/results"
     conflicts = report.write_results(
         {"source_label_conflicts": catalog.source_label_conflicts(tables.read_sources(spark, root))}, folder)
-    corpus = storage.write_table(corpus_of(spark, root, "source_id", "value"),
-                                 f"{storage.new_folder(spark, 'results-corpus')}")
-    results = {
-        "length_histogram": lengths.length_histogram(corpus),
-        "length_stats": lengths.length_stats(corpus),
-        "length_box": lengths.length_box(corpus),
-        "char_position_matrix": characters.char_position_matrix(corpus),
-        "top_word_containment": words.top_word_containment(corpus),
-        "pattern_census": patterns.pattern_census(corpus),
-        "pattern_funnel": patterns.pattern_funnel(corpus),
-        "top_values": values.top_values(corpus),
-        "length_stats_by_source": lengths.length_stats_by_source(corpus),
-        "pattern_census_by_source": patterns.pattern_census_by_source(corpus),
-        "top_values_by_source": values.top_values_by_source(corpus),
-    }
+    run = storage.new_folder(spark, "results")
+    counted = corpus_of(spark, root, "source_id", "value").groupBy("source_id", "value").agg(F.count(F.lit(1)).alias("n"))
+    results = report.result_tables(storage.write_table(counted, f"{run}/per_source"), run)
     manifest = conflicts.unionByName(report.write_results(results, folder))
     return storage.write_table(manifest.repartition(1), f"{folder}/_manifest")
 
