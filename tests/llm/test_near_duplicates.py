@@ -90,3 +90,9 @@ def test_one_document_of_each_group_stays(spark):
     left = simhash.one_of_each_group(docs)
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[2], rows[4], rows[6], rows[8]], key=str)
+
+
+def test_columns_with_any_name_come_back_unchanged(spark):
+    rows = [(1, "one two three four", "a", "b", "c"), (2, "one two three four", "d", "e", "f"), (3, "other words here now", None, "h", "i")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _id string, _text_hash string, _nth string")
+    assert sorted(tuple(r) for r in simhash.one_of_each_group(docs).collect()) == [rows[0], rows[2]]
