@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.operators import families
+from wordsift.operators import families, guess_ranks as ranks
 from wordsift.plans.jobs import values_of
 
 
@@ -17,3 +17,8 @@ def value_counts_of(spark: SparkSession, root: str) -> DataFrame:
 def value_families(spark: SparkSession, root: str) -> DataFrame:
     """All values that small edits connect, with the commonest of each family."""
     return families.value_families(value_counts_of(spark, root))
+
+
+def guess_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """About how many guesses each value withstands."""
+    return ranks.guess_ranks(value_counts_of(spark, root))
