@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.operators import families, guess_ranks as ranks
+from wordsift.operators import families, fragments
+from wordsift.operators import guess_ranks as ranks
 from wordsift.plans.jobs import values_of
 
 
@@ -22,3 +23,13 @@ def value_families(spark: SparkSession, root: str) -> DataFrame:
 def guess_ranks(spark: SparkSession, root: str) -> DataFrame:
     """About how many guesses each value withstands."""
     return ranks.guess_ranks(value_counts_of(spark, root))
+
+
+def frequent_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """Substrings of any length that one line in a thousand holds."""
+    return fragments.frequent_substrings(value_counts_of(spark, root))
+
+
+def smallest_blocklist(spark: SparkSession, root: str) -> DataFrame:
+    """The substrings to ban, best first, until four fifths of all lines are blocked."""
+    return fragments.smallest_blocklist(value_counts_of(spark, root))
