@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.operators import families, fragments
+from wordsift.operators import copied_runs, families, fragments
 from wordsift.operators import guess_ranks as ranks
-from wordsift.plans.jobs import values_of
+from wordsift.plans.jobs import corpus_of, values_of
 
 
 def value_counts_of(spark: SparkSession, root: str) -> DataFrame:
@@ -33,3 +33,8 @@ def frequent_substrings(spark: SparkSession, root: str) -> DataFrame:
 def smallest_blocklist(spark: SparkSession, root: str) -> DataFrame:
     """The substrings to ban, best first, until four fifths of all lines are blocked."""
     return fragments.smallest_blocklist(value_counts_of(spark, root))
+
+
+def copied_line_runs(spark: SparkSession, root: str) -> DataFrame:
+    """For each pair of source lists, the longest run of lines that both hold in the same order."""
+    return copied_runs.copied_line_runs(corpus_of(spark, root, "source_id", "batch_id", "line_no", "value"))
