@@ -27,7 +27,7 @@ def sized_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_SOURCES) -> DataFr
 
 def normal_label(label) -> F.Column:
     """Label with surrounding space, tab, LF and CR removed and ASCII letters lower-cased."""
-    trimmed = F.regexp_replace(label, "^[ \\t\\n\\r]+|[ \\t\\n\\r]+$", "")
+    trimmed = F.regexp_replace(label, "^[ \\t\\n\\r]+|[ \\t\\n\\r]+\\z", "")
     return F.translate(trimmed, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -35,7 +35,7 @@ def source_label_conflicts(sources: DataFrame) -> DataFrame:
     """Sources whose label is untrimmed, differs only in case, or clashes with another's."""
     norm = sources.select("source_id", "label", normal_label(F.col("label")).alias("norm_label"))
     counted = norm.withColumn("n_same_norm", F.count(F.lit(1)).over(Window.partitionBy("norm_label")))
-    untrimmed = F.col("label").rlike("^[ \\t\\n\\r]|[ \\t\\n\\r]$")
+    untrimmed = F.col("label").rlike("^[ \\t\\n\\r]|[ \\t\\n\\r]\\z")
     issue = (F.when(untrimmed, F.lit("untrimmed"))
              .when(F.col("label") != F.col("norm_label"), F.lit("case"))
              .otherwise(F.lit("clash")))

@@ -105,6 +105,7 @@ def _pass_table(profile: DataFrame, policies: list[Policy], by: list[str]) -> Da
     grouped = profile.groupBy(*by).agg(*aggs)
     rows = F.array(*[F.struct(F.lit(p.policy_id).cast("long").alias("policy_id"), F.lit(p.name).alias("name"),
                               F.col(f"p{i}").alias("n_pass")) for i, p in enumerate(policies)])
+    rows = rows.cast("array<struct<policy_id:bigint,name:string,n_pass:bigint>>")  # there may be no policies
     return grouped.select(*by, "n_lines", F.inline(rows))
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.operators import copied_runs, families, fragments
+from wordsift.operators import change_points, copied_runs, families, fragments, frontier
 from wordsift.operators import guess_ranks as ranks
-from wordsift.plans.jobs import corpus_of, values_of
+from wordsift.plans import sketches
+from wordsift.plans.jobs import corpus_of, lines_of, values_of
+from wordsift.plans.storage import new_folder
+from wordsift.sources import tables
 
 
 def value_counts_of(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +41,20 @@ def smallest_blocklist(spark: SparkSession, root: str) -> DataFrame:
 def copied_line_runs(spark: SparkSession, root: str) -> DataFrame:
     """For each pair of source lists, the longest run of lines that both hold in the same order."""
     return copied_runs.copied_line_runs(corpus_of(spark, root, "source_id", "batch_id", "line_no", "value"))
+
+
+def policy_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """The policies of least length and required characters that no other beats."""
+    return frontier.policy_frontier(value_counts_of(spark, root), tables.read_breached(spark, root))
+
+
+def pattern_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """For each source and weak pattern, the stretches of batches with one share."""
+    return change_points.pattern_change_points(corpus_of(spark, root, "source_id", "batch_id", "seen_at", "value"))
+
+
+def stored_value_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of each batch's values and compare months from the summaries alone."""
+    folder = new_folder(spark, "sketches")
+    sketches.add_batches(lines_of(spark, root), folder)
+    return sketches.sketches_by_month(sketches.read_summaries(spark, folder))
