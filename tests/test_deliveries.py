@@ -45,7 +45,7 @@ def test_validation_issues(spark):
 
 
 def test_label_conflicts(spark):
-    rows = [(1, "alpha"), (2, "ALPHA"), (3, "beta  "), (4, "gamma"), (5, "Delta")]
+    rows = [(1, "alpha"), (2, "ALPHA"), (3, "beta  "), (4, "gamma"), (5, "Delta"), (6, "late \u0085")]
     df = spark.createDataFrame(rows, "source_id bigint, label string")
     got = sorted((r.source_id, r.norm_label, r.issue, r.n_same_norm)
                  for r in catalog.source_label_conflicts(df).collect())

@@ -1,5 +1,6 @@
 from datetime import datetime
 
+from wordsift.plans import jobs
 from wordsift.sources import files
 
 # A made-up raw file: byte-order mark, all three line ends, an empty line,
@@ -76,3 +77,10 @@ def test_plain_text_file(spark, tmp_path):
     assert utf8[0].value == "one" and utf8[4].value == " pad "
     latin1 = text.read_text(spark, str(path), "ISO-8859-1").orderBy("line_id").collect()
     assert [r.value for r in latin1][5:7] == ["niño", "café"]
+
+
+def test_ingesting_again_adds_no_line_twice(spark, data_dir, tmp_path):
+    root, folder = f"{data_dir}/sf0.001", str(tmp_path / "ingested")
+    first = sorted(map(str, jobs.ingest_files_to_lines(spark, root, folder).collect()))
+    again = sorted(map(str, jobs.ingest_files_to_lines(spark, root, folder).collect()))
+    assert first == again and len(set(first)) == len(first) > 0

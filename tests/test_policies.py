@@ -1,5 +1,7 @@
 from conftest import EDGE_VALUES, values_frame
 
+from pyspark.sql import functions as F
+
 from wordsift.operators import policies
 
 POLICIES = [
@@ -64,3 +66,10 @@ def test_pass_by_length_matches_brute_force(spark):
             n_lines, n_pass = want.get((p.policy_id, len(v)), (0, 0))
             want[(p.policy_id, len(v))] = (n_lines + 1, n_pass + int(not any(brute(v, p).values())))
     assert got == want
+
+
+def test_no_policies(spark, edge):
+    dated = edge.withColumn("seen_at", F.current_timestamp())
+    for found in (policies.policy_pass_rates(edge, []), policies.policy_pass_by_source(edge, []), policies.policy_pass_by_month(dated, []),
+                  policies.policy_pass_by_length(edge, [])):
+        assert found.collect() == [] and "policy_id" in found.columns

@@ -3,6 +3,7 @@ from datetime import datetime
 from conftest import values_frame
 
 from wordsift.operators import screening
+from wordsift.plans import jobs
 
 
 def patterns_frame(spark):
@@ -29,3 +30,9 @@ def test_counts_and_matches(spark):
     assert counts == {1: 2, 3: 1, 4: 1, 7: 2}
     pairs = sorted(tuple(r) for r in screening.screen_pattern_matches(df, good).collect())
     assert pairs == [(1, 1), (1, 3), (1, 4), (1, 7), (2, 7), (3, 1)]
+
+
+def test_rejected_patterns_are_reported_where_the_caller_says(spark, data_dir, tmp_path):
+    jobs.screen_pattern_counts(spark, f"{data_dir}/sf0.001", str(tmp_path))
+    rejected = spark.read.parquet(f"{tmp_path}/invalid").collect()
+    assert rejected and all(r.reason for r in rejected)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from wordsift.operators import screening
 from wordsift.streaming import lines as streams
 
 T0 = datetime(2024, 5, 1, 8, 30)
@@ -88,3 +89,18 @@ def test_ingest_with_rocksdb_state(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
     assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
+def test_patterns_added_after_a_restart_count_earlier_lines(spark, tmp_path):
+    landing, out, ck = tmp_path / "landing", str(tmp_path / "counts"), str(tmp_path / "ck")
+    landing.mkdir()
+    year = screening.ScreenPattern(1, "year", "regex", "(19|20)[0-9]{2}$")
+    words = screening.ScreenPattern(2, "love", "substring", "love")
+    land(landing, "a", [row(1, "love1999"), row(2, "love"), row(2, "love"), row(3, None)])
+    counts = streams.screen_pattern_counts(streams.line_stream(spark, str(landing)), [year], out, ck)
+    assert [(r.pattern_id, r.n) for r in counts.collect()] == [(1, 1)]
+    land(landing, "b", [row(2, "love"), row(4, "born2001"), row(5, "glove")])
+    counts = streams.screen_pattern_counts(streams.line_stream(spark, str(landing)), [year, words], out, ck)
+    assert [(r.pattern_id, r.n) for r in counts.collect()] == [(1, 2), (2, 3)]
+    counts = streams.screen_pattern_counts(streams.line_stream(spark, str(landing)), [], out, ck)
+    assert counts.collect() == []

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 GROUP = 200
 
 
-def in_groups(evaluate: Callable[[DataFrame, list], DataFrame]) -> Callable[[DataFrame, list], DataFrame]:
+def in_groups(evaluate: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make ``evaluate`` take any number of items: the corpus is stored once, and the groups' rows are put together."""
     @wraps(evaluate)
-    def run(corpus: DataFrame, items: list) -> DataFrame:
+    def run(corpus: DataFrame, items: list, **options) -> DataFrame:
         if len(items) <= GROUP:
-            return evaluate(corpus, items)
+            return evaluate(corpus, items, **options)
         stored = corpus.checkpoint()
-        return reduce(DataFrame.unionByName, (evaluate(stored, items[k:k + GROUP]) for k in range(0, len(items), GROUP)))
+        return reduce(DataFrame.unionByName, (evaluate(stored, items[k:k + GROUP], **options) for k in range(0, len(items), GROUP)))
     return run

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordsift.functions.rules import count_true
 from wordsift.operators.groups import GROUP, in_groups
 
 INVALID_REGEX = "INVALID_PARAMETER_VALUE.PATTERN"
@@ -80,13 +81,16 @@ def matches(v: Column, p: ScreenPattern) -> Column:
 
 
 @in_groups
-def screen_pattern_counts(corpus: DataFrame, patterns: list[ScreenPattern]) -> DataFrame:
-    """(pattern_id, label, kind, n): lines matching each usable pattern, in one aggregation."""
+def screen_pattern_counts(corpus: DataFrame, patterns: list[ScreenPattern], n: str | None = None) -> DataFrame:
+    """(pattern_id, label, kind, n): lines matching each usable pattern, in one aggregation.
+
+    The argument ``n`` names a column with the number of lines that a row stands for.
+    """
     schema = "pattern_id bigint, label string, kind string, n bigint"
     if not patterns:
         return corpus.sparkSession.createDataFrame([], schema)
     v = F.col("value")
-    agg = corpus.agg(*[F.count_if(matches(v, p)).cast("long").alias(f"m{i}") for i, p in enumerate(patterns)])
+    agg = corpus.agg(*[count_true(matches(v, p), n).alias(f"m{i}") for i, p in enumerate(patterns)])
     rows = F.array(*[F.struct(F.lit(p.pattern_id).cast("long").alias("pattern_id"), F.lit(p.label).alias("label"),
                               F.lit(p.kind).alias("kind"), F.col(f"m{i}").alias("n"))
                      for i, p in enumerate(patterns)])

@@ -896,12 +896,16 @@ def _screen(spark: SparkSession, root: str) -> tuple[list[screening.ScreenPatter
     return screening.split_valid(spark, screening.load_patterns(tables.read_screen_patterns(spark, root)))
 
 
-def screen_pattern_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Counts per usable active pattern; rejected patterns are written to an ``invalid`` table."""
+def screen_pattern_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Counts per usable active pattern; rejected ones are written to the table ``invalid`` in ``folder``, with the reason.
+
+    Each distinct value is tested once.
+    """
     good, bad = _screen(spark, root)
     screening.invalid_patterns(spark, bad).write.mode("overwrite").parquet(
-        f"{storage.new_folder(spark, 'screen')}/invalid")
-    counts = screening.screen_pattern_counts(values_of(spark, root), good)
+        f"{folder or storage.new_folder(spark, 'screen')}/invalid")
+    counted = values_of(spark, root).where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    counts = screening.screen_pattern_counts(counted, good, n="n")
     return counts.select("pattern_id", "label", "n")
 
 
@@ -930,11 +934,15 @@ def file_line_profile(spark: SparkSession, root: str) -> DataFrame:
     return raw_files.file_line_profile(tables.read_files(spark, root), tables.read_sources(spark, root))
 
 
-def ingest_files_to_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Write decoded lines of first-received files, and quarantine undecodable ones; return the lines."""
+def ingest_files_to_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write decoded lines of first-received files, and quarantine undecodable ones; return the lines.
+
+    The tables are ``lines`` and ``quarantine`` in ``folder``.  A run into the same folder
+    replaces both, so a rerun adds no line twice and mends a run that was stopped.
+    """
     files = raw_files.first_copies(tables.read_files(spark, root))
     decoded = raw_files.decoded_lines(files, tables.read_sources(spark, root)).checkpoint()
-    folder = storage.new_folder(spark, "ingested")
+    folder = folder or storage.new_folder(spark, "ingested")
     (decoded.where(~F.col("valid")).select("file_id", "line_no", "source_id", "raw")
      .write.mode("overwrite").parquet(f"{folder}/quarantine"))
     kept = decoded.where("valid").select("file_id", "line_no", "source_id", "value")
@@ -1018,9 +1026,7 @@ def stream_screen_pattern_counts(spark: SparkSession, root: str, folder: str | N
     out, ck = _stream_folder(spark, "stream-screen", folder)
     good, bad = _screen(spark, root)
     screening.invalid_patterns(spark, bad).write.mode("overwrite").parquet(f"{out}-invalid")
-    line_streams.screen_pattern_counts(_arriving_lines(spark, root),
-                                       good, out, ck)
-    return spark.read.parquet(out)
+    return line_streams.screen_pattern_counts(_arriving_lines(spark, root), good, out, ck)
 
 
 def stream_hourly_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

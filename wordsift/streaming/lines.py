@@ -144,21 +144,14 @@ def top_values(spark: SparkSession, log_path: str, k: int = DEFAULT_TOP) -> Data
                       F.col("n").cast("long"))
 
 
-def screen_pattern_counts(stream: DataFrame, patterns: list[screening.ScreenPattern],
-                          out_path: str, checkpoint: str) -> None:
-    """Running (pattern_id, label, kind, n) over distinct lines, replaced after every micro-batch."""
-    if not patterns:
-        stream.sparkSession.createDataFrame([], "pattern_id bigint, label string, kind string, n bigint") \
-            .write.mode("overwrite").parquet(out_path)
-        return
-    v = F.col("value")
-    agg = unique_lines(stream).agg(*[F.count_if(screening.matches(v, p)).cast("long").alias(f"m{i}")
-                                     for i, p in enumerate(patterns)])
-    rows = F.array(*[F.struct(F.lit(p.pattern_id).cast("long").alias("pattern_id"), F.lit(p.label).alias("label"),
-                              F.lit(p.kind).alias("kind"), F.col(f"m{i}").alias("n"))
-                     for i, p in enumerate(patterns)])
-    run_until_caught_up(agg.select(F.inline(rows)).writeStream.outputMode("complete")
-                        .option("checkpointLocation", checkpoint).foreachBatch(write_snapshot(out_path)))
+def screen_pattern_counts(stream: DataFrame, patterns: list[screening.ScreenPattern], log_path: str, checkpoint: str) -> DataFrame:
+    """(pattern_id, label, kind, n) over all distinct lines that have arrived.
+
+    The stream keeps counts per value, not per pattern.  So patterns can be added,
+    changed or dropped between runs, and a new one counts earlier lines too.
+    """
+    value_counts(stream, log_path, checkpoint)
+    return screening.screen_pattern_counts(latest_rows(stream.sparkSession, log_path, ["value"]), patterns, n="n")
 
 
 def hourly_counts(stream: DataFrame, log_path: str, late_path: str, checkpoint: str,
