@@ -34,7 +34,7 @@ SEED_WORDS = 5
 CROWD = 100_000
 LAST_ID = (1 << 63) - 1
 PLACES = "bucket bigint, twin bigint, start int, n int, times int"
-STRINGS = "bucket bigint, doc bigint, twin bigint, start int, words binary"
+STRINGS = "bucket bigint, doc bigint, twin bigint, start int, n int, digest binary, words binary"
 WINDOWS = "digest binary, doc bigint, twin bigint, start int"
 # Windows that stand at an earlier place too: n of them, the first at start.
 REPEATED = "doc bigint, twin bigint, start int, n int"
@@ -88,15 +88,17 @@ def places(texts: DataFrame) -> DataFrame:
 
 
 def strings(chosen: DataFrame) -> DataFrame:
-    """The packed strings of each text's ``runs``: their minimiser, first window and number of windows."""
+    """The packed strings of each text's ``runs``, each with its minimiser, first window and number of windows, and a digest."""
     to = arrow_schema(STRINGS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             out = []
-            for doc, twin, text, runs in rows_of(batch):
+            for _, doc, twin, text, runs in rows_of(batch):
                 words = text.split()
-                out += [(r["bucket"], doc, twin, r["start"], b" ".join(words[r["start"]:r["start"] + r["n"] + WINDOW - 1])) for r in runs]
+                for r in runs:
+                    packed = b" ".join(words[r["start"]:r["start"] + r["n"] + WINDOW - 1])
+                    out.append((r["bucket"], doc, twin, r["start"], r["n"], xxh3_128_digest(packed), packed))
             yield record_batch(out, to)
 
     return chosen.mapInArrow(run, STRINGS)
@@ -133,28 +135,32 @@ def repeated_in_buckets(packed: DataFrame) -> DataFrame:
                 out = []
         yield record_batch(out, to)
 
-    return packed.repartition("bucket").sortWithinPartitions("bucket", "doc", "start").mapInArrow(run, REPEATED)
+    return packed.select("bucket", "doc", "twin", "start", "words").repartition("bucket").sortWithinPartitions("bucket", "doc", "start").mapInArrow(run, REPEATED)
 
 
 def repeated_in_crowds(packed: DataFrame) -> DataFrame:
-    """The same for any number of strings with one minimiser, by joins on digests of strings and of windows."""
+    """The same for any number of strings with one minimiser, by joins on digests of strings and of windows.
+
+    Tasks keep one of equal strings before any words are shuffled, and each window is
+    shuffled once.
+    """
     to = arrow_schema(WINDOWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield record_batch([(xxh3_128_digest(window), doc, twin, at) for doc, twin, start, text in rows_of(batch)
-                                for at, window in enumerate(windows_of(text), start)], to)
+            yield record_batch([(xxh3_128_digest(window), place["doc"], place["twin"], at) for place, text in rows_of(batch)
+                                for at, window in enumerate(windows_of(text), place["start"])], to)
 
-    place = F.struct("doc", "start")
-    first = packed.groupBy("words").agg(F.min(place).alias("first"))
-    placed = packed.join(first, "words")
+    place = F.struct("doc", "start", "twin")
+    earlier = (F.col("first.doc") != F.col("doc")) | (F.col("first.start") != F.col("start"))
+    first = packed.groupBy("digest").agg(F.min(place).alias("first"), F.any_value("words").alias("words"))
     # All windows of a string that stands earlier as a whole do so too.
-    n = F.size(F.split(F.col("words").cast("string"), " ")) - (WINDOW - 1)
-    again = placed.where(place != F.col("first")).select("doc", "twin", "start", n.alias("n"))
-    windows = placed.where(place == F.col("first")).select("doc", "twin", "start", "words").mapInArrow(run, WINDOWS)
+    again = packed.select("digest", "doc", "twin", "start", "n").join(first.select("digest", "first"), "digest").where(earlier)
+    # Dealt out once, for finding the earliest as well as for comparing with it.
+    windows = first.select("first", "words").mapInArrow(run, WINDOWS).repartition("digest")
     earliest = windows.groupBy("digest").agg(F.min(place).alias("first"))
-    single = windows.join(earliest, "digest").where(place != F.col("first")).select("doc", "twin", "start", F.lit(1).alias("n"))
-    return again.unionByName(single)
+    single = windows.join(earliest, "digest").where(earlier).withColumn("n", F.lit(1))
+    return again.select("doc", "twin", "start", "n").unionByName(single.select("doc", "twin", "start", "n"))
 
 
 def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -174,7 +180,8 @@ def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     def packed(crowded: bool) -> DataFrame:
         chosen = runs.select("twin", F.filter("runs", lambda r: r["crowded"] == crowded).alias("runs")).where(F.size("runs") > 0)
-        return strings(texts.join(chosen, "twin").select("doc", "twin", "text", "runs"))
+        # With the same columns as below, so that the texts are shuffled once for all joins.
+        return strings(texts.join(chosen, "twin").select("doc_id", "doc", "twin", "text", "runs"))
 
     repeated = repeated_in_buckets(packed(False))
     if not runs.where(F.exists("runs", lambda r: r["crowded"])).isEmpty():
