@@ -23,6 +23,7 @@ from wordsift.plans.sql_rules import CORPUS_CTE, RULE_SQL, rule_funnel, rule_uni
 from wordsift.sources import corpus as corpus_ops
 from wordsift.sources import files as raw_files
 from wordsift.sources import tables
+from wordsift.streaming import breaches as breach_streams
 from wordsift.streaming import files as file_streams
 from wordsift.streaming import lines as line_streams
 from wordsift.functions.rules import POLICY_PATH, RULE_NAMES
@@ -1048,3 +1049,10 @@ def stream_files_to_lines(spark: SparkSession, root: str, folder: str | None = N
     stream = file_streams.file_stream(spark, *line_streams.arrivals(spark, tables.table_path(root, tables.FILES)))
     file_streams.files_to_lines(stream, tables.read_sources(spark, root), out, ck)
     return spark.read.parquet(f"{out}/lines").select("file_id", "line_no", "source_id", "value")
+
+
+def stream_breach_matches(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Lines whose value became public within two years of capture, as lines and breaches arrive."""
+    out, ck = _stream_folder(spark, "stream-breaches", folder)
+    breached = file_streams.file_stream(spark, *line_streams.arrivals(spark, tables.table_path(root, tables.BREACHED)))
+    return breach_streams.match_breaches(_arriving_lines(spark, root), breached, out, ck)
