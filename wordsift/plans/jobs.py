@@ -23,6 +23,7 @@ from wordsift.plans.sql_rules import CORPUS_CTE, RULE_SQL, rule_funnel, rule_uni
 from wordsift.sources import corpus as corpus_ops
 from wordsift.sources import files as raw_files
 from wordsift.sources import tables
+from wordsift.streaming import alerts as alert_streams
 from wordsift.streaming import breaches as breach_streams
 from wordsift.streaming import files as file_streams
 from wordsift.streaming import lines as line_streams
@@ -1056,3 +1057,9 @@ def stream_breach_matches(spark: SparkSession, root: str, folder: str | None = N
     out, ck = _stream_folder(spark, "stream-breaches", folder)
     breached = file_streams.file_stream(spark, *line_streams.arrivals(spark, tables.table_path(root, tables.BREACHED)))
     return breach_streams.match_breaches(_arriving_lines(spark, root), breached, out, ck)
+
+
+def stream_source_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Sources that have brought no new value for a week, because they fell silent or send only known values."""
+    out, ck = _stream_folder(spark, "stream-alerts", folder)
+    return alert_streams.source_alerts(_arriving_lines(spark, root), out, ck)
