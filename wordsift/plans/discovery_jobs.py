@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.operators import change_points, copied_runs, families, fragments, frontier
+from wordsift.operators import change_points, copied_runs, families, fragments, frontier, publishing
 from wordsift.operators import guess_ranks as ranks
 from wordsift.plans import sketches
 from wordsift.plans.jobs import corpus_of, lines_of, values_of
-from wordsift.plans.storage import new_folder
+from wordsift.plans.storage import new_folder, write_table
 from wordsift.sources import tables
 
 
@@ -58,3 +58,16 @@ def stored_value_sketches(spark: SparkSession, root: str) -> DataFrame:
     folder = new_folder(spark, "sketches")
     sketches.add_batches(lines_of(spark, root), folder)
     return sketches.sketches_by_month(sketches.read_summaries(spark, folder))
+
+
+def shareable_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the table of value frequencies that may be shared, and return it."""
+    return write_table(publishing.shareable_counts(value_counts_of(spark, root)), new_folder(spark, "shareable"))
+
+
+def publish_blocklist(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write each month's block list to the table ``lists`` in ``folder`` (nth, month, value, n); return what changed from month to month."""
+    monthly = publishing.monthly_counts(corpus_of(spark, root, "seen_at", "value"))
+    months = monthly.select("nth", "month").distinct()
+    lists = publishing.monthly_blocklists(monthly).join(F.broadcast(months), "nth")
+    return publishing.blocklist_changes(monthly, write_table(lists, f"{folder or new_folder(spark, 'blocklists')}/lists"))
