@@ -128,14 +128,13 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> D
     It is the one with the smallest doc_id, rows without one last; among equal
     ids the smallest hash of the text decides, and of equal rows one stays.
     """
-    key = "_" + max(docs.columns, key=len)  # longer than any of the documents' own columns
-    nth = key + "_nth"
-    order = F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1))
-    keyed = docs.withColumn(key, F.struct(order.alias("id"), F.xxhash64("text").alias("text_hash")))
-    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key)).distinct()
-    row = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return keyed.join(kept, key, "left_semi").withColumn(nth, row).where(F.col(nth) == 1).select(*docs.columns)
+    free = "_" + max(docs.columns, key=len)  # longer than any of the documents' own columns
+    names, nth = [free + "_id", free + "_text_hash"], free + "_nth"
+    keyed = docs.withColumns(dict(zip(names, (F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)), F.xxhash64("text")))))
+    groups = near_duplicates(keyed.select(F.struct(*names).alias("doc_id"), "text"), shingle, max_bits)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct()
+    row = F.row_number().over(Window.partitionBy(*names).orderBy(*names))
+    return keyed.join(kept, names, "left_semi").withColumn(nth, row).where(F.col(nth) == 1).select(*docs.columns)
 
 
 def fingerprint_rows(found: DataFrame) -> DataFrame:
