@@ -74,3 +74,12 @@ def test_delivery_reads_only_its_batches(spark, plan_of, tmp_path):
     stored = incremental.read_batches(spark, path, incremental.LINE_SCHEMA, [2])
     assert {r.batch_id for r in stored.collect()} == {2}
     assert re.search(r"PartitionFilters: \[[^\]]*batch_id#", plan_of(stored))
+
+
+def test_files_do_not_grow_with_batches(spark, tmp_path):
+    """Made-up lines of a thousand batches."""
+    rows = spark.range(4000).selectExpr("id AS line_id", "1L AS source_id", "id % 1000 AS batch_id", "id AS line_no", "'abc' AS value",
+                                        "timestamp'2024-02-01' AS seen_at")
+    out = incremental.upsert_corpus(rows, str(tmp_path / "corpus"))
+    assert out.count() == 4000 and out.select("batch_id").distinct().count() == 1000
+    assert len(list(tmp_path.glob("corpus/merges/**/*.parquet"))) <= 2 * incremental.FOLDERS

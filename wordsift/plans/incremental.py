@@ -1,11 +1,15 @@
 """Batch-by-batch merges into stored tables that stay right over reruns and restarts.
 
-A stored table is a folder with two parts.  ``merges/merge=<name>/batch_id=<id>``
-holds what each merge wrote; nothing there is ever changed.  ``log`` lists the
-finished merges and the batches that each one wrote; a batch's rows are those of
-its latest entry.  A merge appends to the log in one small file, after its rows are
-complete.  If it stops earlier, the table stays as it was, and merging the same
-delivery again completes the work.
+A stored table is a folder with two parts.  ``merges/merge=<name>`` holds what each
+merge wrote; nothing there is ever changed.  ``log`` lists the finished merges and the
+batches that each one wrote; a batch's rows are those of its latest entry.  A merge
+appends to the log in one small file, after its rows are complete.  If it stops
+earlier, the table stays as it was, and merging the same delivery again completes
+the work.
+
+The rows of a merge are dealt out by a hash of their batch to ``FOLDERS`` folders at most, so
+the number of files grows with the rows and not with the batches.  A read opens only
+the folders of the batches that it wants.
 
 A line belongs to exactly one delivery batch (copies are identical), so a merge
 reads and writes only the batches that its delivery carries.  Merging the same
@@ -30,31 +34,59 @@ LINE_COLUMNS = ["line_id", "source_id", "batch_id", "line_no", "value", "seen_at
 LOG_SCHEMA = "number bigint, merge string, batch_id bigint"
 # The value dictionary is replaced as a whole: all of it is one batch.
 WHOLE = 0
+FOLDERS = 64
+FOLDER = "hashed_batch_id"
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, batches: list[int] | None = None) -> DataFrame:
-    """The stored rows, with ``batch_id``, of the given batches or of all; other folders are not read."""
+def _with_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FOLDER, F.pmod(F.xxhash64("batch_id"), F.lit(FOLDERS)).cast("int"))
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """(number, merge, batch_id) of all finished merges; empty for a new table."""
     log = read_or_none(spark, f"{path}/log", LOG_SCHEMA)
+    return spark.createDataFrame([], LOG_SCHEMA) if log is None else log
+
+
+def last_number(log: DataFrame) -> int:
+    return log.agg(F.max("number")).first()[0] or 0
+
+
+def read_entries(path: str, schema: str, log: DataFrame) -> DataFrame:
+    """The rows, with ``batch_id``, that each batch in ``log`` had after the latest of these entries; other folders are not read."""
+    spark = log.sparkSession
+    latest = log.groupBy("batch_id").agg(F.max_by("merge", "number").alias("merge"))
     wanted = defaultdict(list)
-    if log is not None:
-        latest = log.groupBy("batch_id").agg(F.max_by("merge", "number").alias("merge"))
-        # One row for each batch folder, which the session lists anyway.
-        for row in (latest if batches is None else latest.where(F.col("batch_id").isin(batches))).toLocalIterator():
-            wanted[row.merge].append(row.batch_id)
+    for row in _with_folder(latest).select("merge", FOLDER).distinct().collect():
+        wanted[row.merge].append(row[FOLDER])
     if not wanted:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    stored = spark.read.schema(f"{schema}, merge string, batch_id bigint").option("basePath", f"{path}/merges")
-    current = [(F.col("merge") == merge) & F.col("batch_id").isin(ids) for merge, ids in wanted.items()]
-    return stored.parquet(*(f"{path}/merges/merge={merge}" for merge in wanted)).where(reduce(or_, current)).drop("merge")
+    stored = spark.read.schema(f"{schema}, batch_id bigint, merge string, {FOLDER} int").option("basePath", f"{path}/merges")
+    folders = [(F.col("merge") == merge) & F.col(FOLDER).isin(ids) for merge, ids in wanted.items()]
+    rows = stored.parquet(*(f"{path}/merges/merge={merge}" for merge in wanted)).where(reduce(or_, folders))
+    return rows.join(F.broadcast(latest), ["merge", "batch_id"], "left_semi").select(
+        *(c for c in rows.columns if c not in ("merge", "batch_id", FOLDER)), "batch_id")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, batches: list[int] | None = None) -> DataFrame:
+    """The stored rows, with ``batch_id``, of the given batches or of all."""
+    log = read_log(spark, path)
+    if batches is not None:
+        log = log.join(F.broadcast(spark.createDataFrame([(b,) for b in batches], "batch_id bigint")), "batch_id", "left_semi")
+    return read_entries(path, schema, log)
 
 
-def replace_batches(rows: DataFrame, path: str, batches: list[int]) -> None:
-    """Make ``rows`` all that the table at ``path`` holds of ``batches``."""
+def replace_batches(rows: DataFrame, path: str, batches: list[int], number: int | None = None) -> None:
+    """Make ``rows`` all that the table at ``path`` holds of ``batches``; ``number`` places the merge in the log, by default last."""
     spark = rows.sparkSession
-    log = read_or_none(spark, f"{path}/log", LOG_SCHEMA)
-    number = 1 + ((log.agg(F.max("number")).first()[0] or 0) if log is not None else 0)
+    if number is None:
+        number = 1 + last_number(read_log(spark, path))
     merge = f"m{uuid.uuid4().hex}"
-    rows.write.partitionBy("batch_id").parquet(f"{path}/merges/merge={merge}")
+    placed = _with_folder(rows)
+    if len(batches) > 1:
+        # Tasks write one folder or a few, and a large folder is shared by several tasks.
+        placed = placed.hint("rebalance", F.col(FOLDER))
+    placed.write.partitionBy(FOLDER).parquet(f"{path}/merges/merge={merge}")
     entries = spark.createDataFrame([(number, merge, b) for b in batches], LOG_SCHEMA)
     entries.coalesce(1).write.mode("append").parquet(f"{path}/log")
 
@@ -63,7 +95,7 @@ def merge_lines(delivery: DataFrame, store_path: str) -> tuple[DataFrame, list[i
     """Merge delivered lines into the line store; returns all stored lines of the touched batches, and their ids."""
     spark = delivery.sparkSession
     incoming = delivery.select(*LINE_COLUMNS)
-    batches = [r.batch_id for r in incoming.select("batch_id").distinct().toLocalIterator()]
+    batches = [r.batch_id for r in incoming.select("batch_id").distinct().collect()]
     if batches:
         stored = read_batches(spark, store_path, LINE_SCHEMA, batches)
         # Copies of a line are identical, so distinct rows are distinct lines.
@@ -111,5 +143,5 @@ def upsert_value_counts(delivery: DataFrame, store_path: str, partials_path: str
     values = (read_batches(spark, partials_path, "value string, n bigint, first_seen_at timestamp").groupBy("value")
               .agg(F.sum("n").alias("n_lines"), F.min("first_seen_at").alias("first_seen_at"),
                    F.count(F.lit(1)).alias("n_batches")))
-    replace_batches(values.withColumn("batch_id", F.lit(WHOLE)), values_path, [WHOLE])
+    replace_batches(values.withColumn("batch_id", F.lit(WHOLE).cast("bigint")), values_path, [WHOLE])
     return read_batches(spark, values_path, "value string, n_lines bigint, first_seen_at timestamp, n_batches bigint").drop("batch_id")
