@@ -3,6 +3,7 @@
 import re
 from datetime import datetime, timedelta
 
+import pytest
 from conftest import LINE_SCHEMA
 
 from wordsift.plans import incremental
@@ -83,3 +84,27 @@ def test_files_do_not_grow_with_batches(spark, tmp_path):
     out = incremental.upsert_corpus(rows, str(tmp_path / "corpus"))
     assert out.count() == 4000 and out.select("batch_id").distinct().count() == 1000
     assert len(list(tmp_path.glob("corpus/merges/**/*.parquet"))) <= 2 * incremental.FOLDERS
+
+
+def test_value_counts_add_only_changed_batches(spark, tmp_path, monkeypatch):
+    """A merge reads the partial counts of its own batches, and makes up for one that stopped before the value table."""
+    paths = [str(tmp_path / n) for n in ("lines", "partials", "values")]
+    incremental.upsert_value_counts(delivery(spark, A), *paths)
+    replace = incremental.replace_batches
+    with monkeypatch.context() as stop:
+        stop.setattr(incremental, "replace_batches", lambda rows, path, *more: 1 / 0 if path == paths[2] else replace(rows, path, *more))
+        with pytest.raises(ZeroDivisionError):
+            incremental.upsert_value_counts(delivery(spark, B), *paths)
+    read, batches = incremental.read_entries, []
+
+    def noted(path, schema, log):
+        if path == paths[1]:
+            batches.append({r.batch_id for r in log.collect()})
+        return read(path, schema, log)
+
+    monkeypatch.setattr(incremental, "read_entries", noted)
+    more = [row(6, 3, "abc", hours=-9), row(7, 3, "abc")]
+    out = incremental.upsert_value_counts(delivery(spark, more), *paths)
+    assert batches == [{2, 3}, set()]
+    assert sorted((r.value, r.n_lines, r.first_seen_at, r.n_batches) for r in out.collect()) == [
+        ("123", 1, T0, 1), ("Zq9!xxxx", 1, T0, 1), ("abc", 4, T0 - timedelta(hours=9), 3)]

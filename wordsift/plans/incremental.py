@@ -31,6 +31,8 @@ from wordsift.plans.storage import read_or_none
 
 LINE_SCHEMA = "line_id bigint, source_id bigint, line_no bigint, value string, seen_at timestamp"
 LINE_COLUMNS = ["line_id", "source_id", "batch_id", "line_no", "value", "seen_at"]
+PARTIAL_SCHEMA = "value string, n bigint, first_seen_at timestamp"
+VALUE_SCHEMA = "value string, n_lines bigint, first_seen_at timestamp, n_batches bigint"
 LOG_SCHEMA = "number bigint, merge string, batch_id bigint"
 # The value dictionary is replaced as a whole: all of it is one batch.
 WHOLE = 0
@@ -130,8 +132,9 @@ def upsert_value_counts(delivery: DataFrame, store_path: str, partials_path: str
     """Merge a delivery and refresh the stored value table (value, n_lines, first_seen_at, n_batches).
 
     Per-batch partial counts (value, n, first seen) are replaced for the touched
-    batches; the value table is then rebuilt from the partials, whose rows are
-    one per (batch, distinct value), not one per line.
+    batches.  The value table's place in its log is that of the last partial counts in
+    it.  So a refresh adds what batches have gained since then, also after a merge that
+    stopped half-way, and reads no other batches.
     """
     spark = delivery.sparkSession
     lines, batches = merge_lines(delivery, store_path)
@@ -140,8 +143,17 @@ def upsert_value_counts(delivery: DataFrame, store_path: str, partials_path: str
                                                  F.min("seen_at").alias("first_seen_at")))
     if batches:
         replace_batches(partial, partials_path, batches)
-    values = (read_batches(spark, partials_path, "value string, n bigint, first_seen_at timestamp").groupBy("value")
-              .agg(F.sum("n").alias("n_lines"), F.min("first_seen_at").alias("first_seen_at"),
-                   F.count(F.lit(1)).alias("n_batches")))
-    replace_batches(values.withColumn("batch_id", F.lit(WHOLE).cast("bigint")), values_path, [WHOLE])
-    return read_batches(spark, values_path, "value string, n_lines bigint, first_seen_at timestamp, n_batches bigint").drop("batch_id")
+    log, done = read_log(spark, partials_path), last_number(read_log(spark, values_path))
+    number = last_number(log)
+    if number > done:
+        new = log.where(F.col("number") > done)
+        old = log.where(F.col("number") <= done).join(F.broadcast(new.select("batch_id").distinct()), "batch_id", "left_semi")
+        # Batches never lose lines, so the earliest time of all is the current one.
+        changes = [read_entries(partials_path, PARTIAL_SCHEMA, part).select(
+            "value", (sign * F.col("n")).alias("n_lines"), "first_seen_at", F.lit(sign).cast("bigint").alias("n_batches"))
+            for part, sign in ((new, 1), (old, -1))]
+        values = (reduce(DataFrame.unionByName, changes, read_batches(spark, values_path, VALUE_SCHEMA).drop("batch_id"))
+                  .groupBy("value").agg(F.sum("n_lines").alias("n_lines"), F.min("first_seen_at").alias("first_seen_at"),
+                                        F.sum("n_batches").alias("n_batches")))
+        replace_batches(values.withColumn("batch_id", F.lit(WHOLE).cast("bigint")), values_path, [WHOLE], number)
+    return read_batches(spark, values_path, VALUE_SCHEMA).drop("batch_id")
