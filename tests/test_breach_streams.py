@@ -55,3 +55,19 @@ def test_whole_table(spark, data_dir):
     lines = [(r["line_id"], r["source_id"], r["value"], bare(r["seen_at"]), bare(r["loaded_at"])) for r in pq.read_table(f"{root}/dump_lines.parquet").to_pylist()]
     entries = [(r["entry_id"], r["sha1"], bare(r["published_at"])) for r in pq.read_table(f"{root}/breached_values.parquet").to_pylist()]
     assert sorted(tuple(r) for r in jobs.stream_breach_matches(spark, root).collect()) == plain(lines, entries)
+
+
+def test_common_value_with_many_entries(spark, plan_of):
+    """Dates are searched, not all compared with every line; made-up hashes, up to 70 entries each."""
+    rng, start = random.Random(2), datetime(2020, 1, 1)
+    entries = [(i, "abcd"[i % k], start + timedelta(days=rng.randrange(3000))) for k in (1, 2, 3, 4) for i in range(35)]
+    entries = [(n, code, at) for n, (_, code, at) in enumerate(entries)]
+    lines = [(i, 1, start + timedelta(days=rng.randrange(3000)), rng.choice("abcde")) for i in range(200)]
+    found = breaches.matched(spark.createDataFrame(lines, breaches.LINES), spark.createDataFrame(entries, breaches.ENTRIES))
+    expected = []
+    for line, source, seen, code in lines:
+        near = [at for _, c, at in entries if c == code and abs(at - seen) <= timedelta(days=730)]
+        if near:
+            expected.append((line, source, seen, len(near), min(near)))
+    assert sorted(tuple(r) for r in found.collect()) == expected
+    assert "filter(dates" not in plan_of(found)

@@ -6,13 +6,14 @@ with the lines so far that hold their value.  Whatever is found is logged.  Entr
 are only ever added, so a line's latest figures are its greatest number of
 entries and its earliest date, in whatever order the two tables arrive.
 
-The entries of one hash travel as one row, so a value on a third of all lines
-makes one comparison for each line, not one for each line and entry.
+The entries of one hash travel as one row, their dates in order.  A line finds those near
+its capture by halving steps, so a value on a third of all lines with thousands of
+entries takes some dozen comparisons for each line, not one for each line and entry.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordsift.functions.text import MICROS_PER_DAY, delay_micros
@@ -29,15 +30,24 @@ MATCHES = "line_id bigint, source_id bigint, seen_at timestamp, n_entries bigint
 def _stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     found = read_or_none(spark, folder, schema)
     names = [column.split()[0] for column in schema.split(", ")]
-    return spark.createDataFrame([], schema) if found is None else found.select(*names).distinct()
+    return spark.createDataFrame([], schema) if found is None else found.select(*names)
+
+
+def _number_before(dates: str, limit: Column) -> Column:
+    """How many of the ascending ``dates`` lie before ``limit``; ``steps`` has the powers of two up to their number, greatest first."""
+    return F.aggregate("steps", F.lit(0), lambda n, step: F.when(F.get(dates, n + step - 1) < limit, n + step).otherwise(n))
 
 
 def matched(lines: DataFrame, entries: DataFrame, near_days: int = NEAR_DAYS) -> DataFrame:
     """Each line with an entry of its hash that was published within ``near_days`` of its capture."""
-    dates = entries.groupBy("sha1").agg(F.array_sort(F.collect_list("published_at")).alias("dates"))
-    near = F.filter("dates", lambda d: F.abs(delay_micros("seen_at", d)) <= near_days * MICROS_PER_DAY)
-    return lines.join(dates, "sha1").withColumn("near", near).where(F.size("near") > 0).select(
-        "line_id", "source_id", "seen_at", F.size("near").cast("bigint").alias("n_entries"), F.get("near", F.lit(0)).alias("first_published_at"))
+    dates = entries.groupBy("sha1").agg(F.array_sort(F.collect_list(F.unix_micros("published_at"))).alias("dates"))
+    powers = F.sequence(F.floor(F.log2(F.size("dates"))).cast("int"), F.lit(0), F.lit(-1))
+    dates = dates.where(F.size("dates") > 0).withColumn("steps", F.transform(powers, lambda k: F.pow(F.lit(2), k).cast("int")))
+    seen, span = F.unix_micros("seen_at"), near_days * MICROS_PER_DAY
+    found = lines.join(dates, "sha1").select(
+        "line_id", "source_id", "seen_at", "dates", _number_before("dates", seen - span).alias("before"), _number_before("dates", seen + span + 1).alias("upto"))
+    return found.where("upto > before").select("line_id", "source_id", "seen_at", (F.col("upto") - F.col("before")).cast("bigint").alias("n_entries"),
+                                               F.timestamp_micros(F.get("dates", F.col("before"))).alias("first_published_at"))
 
 
 def match_breaches(lines: DataFrame, breached: DataFrame, folder: str, checkpoint: str) -> DataFrame:
@@ -52,17 +62,18 @@ def match_breaches(lines: DataFrame, breached: DataFrame, folder: str, checkpoin
     def store_lines(batch: DataFrame, number: int) -> None:
         late = delay_micros("seen_at", "loaded_at") > LATE_DAYS * MICROS_PER_DAY
         write_changed_rows(at["late"])(batch.where(late).select("line_id", "source_id", "seen_at", "loaded_at").distinct(), number)
-        kept = batch.where(~late & F.col("value").isNotNull()).select("line_id", "source_id", "seen_at", F.sha1("value").alias("sha1")).distinct()
+        # Copies of a line find the same figures, and the last step makes them one.
+        kept = batch.where(~late & F.col("value").isNotNull()).select("line_id", "source_id", "seen_at", F.sha1("value").alias("sha1"))
         write_changed_rows(at["lines"])(kept, number)
-        write_changed_rows(at["by_lines"])(matched(kept, _stored(spark, at["entries"], ENTRIES)), number)
+        entries = _stored(spark, at["entries"], ENTRIES).distinct()
+        found = spark.createDataFrame([], MATCHES) if entries.isEmpty() else matched(kept, entries)
+        write_changed_rows(at["by_lines"])(found, number)
 
     def store_entries(batch: DataFrame, number: int) -> None:
         new = batch.select("entry_id", F.lower("sha1").alias("sha1"), "published_at").distinct()
         write_changed_rows(at["entries"])(new, number)
-        touched = new.select("sha1").distinct()
-        found = matched(_stored(spark, at["lines"], LINES).join(touched, "sha1", "left_semi"),
-                        _stored(spark, at["entries"], ENTRIES).join(touched, "sha1", "left_semi"))
-        write_changed_rows(at["by_entries"])(found, number)
+        touched = _stored(spark, at["entries"], ENTRIES).distinct().join(new.select("sha1").distinct(), "sha1", "left_semi")
+        write_changed_rows(at["by_entries"])(matched(_stored(spark, at["lines"], LINES), touched), number)
 
     for stream, name, sink in ((lines, "lines", store_lines), (breached, "entries", store_entries)):
         run_until_caught_up(stream.writeStream.option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(sink))
