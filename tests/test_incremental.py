@@ -108,3 +108,12 @@ def test_value_counts_add_only_changed_batches(spark, tmp_path, monkeypatch):
     assert batches == [{2, 3}, set()]
     assert sorted((r.value, r.n_lines, r.first_seen_at, r.n_batches) for r in out.collect()) == [
         ("123", 1, T0, 1), ("Zq9!xxxx", 1, T0, 1), ("abc", 4, T0 - timedelta(hours=9), 3)]
+
+
+def test_census_of_many_batches_in_few_files(spark, tmp_path):
+    """Made-up lines of a thousand batches, two in each."""
+    rows = spark.range(2000).selectExpr("id AS line_id", "1L AS source_id", "id % 1000 AS batch_id", "id AS line_no", "'abc' AS value",
+                                        "timestamp'2024-02-01' AS seen_at")
+    out = incremental.upsert_census_totals(rows, str(tmp_path / "lines"), str(tmp_path / "totals"))
+    assert out.count() == 12_000 and {r.n for r in out.where("rule = 'has_abc'").collect()} == {2}
+    assert len(list(tmp_path.glob("totals/merges/**/*.parquet"))) <= 2 * incremental.FOLDERS
