@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from wordsift.operators.guess_ranks import guess_ranks
+from wordsift.operators.guess_ranks import RUN_ROWS, guess_ranks, run_tables
 
 
 def plain(counts):
@@ -45,3 +46,12 @@ def test_more_guesses_than_anyone_makes(spark):
 
 def test_no_values(spark):
     assert guess_ranks(spark.createDataFrame([], "value string, n bigint")).count() == 0
+
+
+def test_tables_of_runs_stay_small(spark):
+    """However many different counts the runs of one length have, a shape gets a short table of them."""
+    classes = spark.range(20_000).selectExpr("'l8' AS part", "id / 1000 AS cost", "id % 7 + 1 AS m").groupBy("part").agg(
+        F.collect_list("cost").alias("costs"), F.collect_list("m").alias("counts"))
+    [table] = run_tables(classes).collect()
+    assert len(table.costs) == len(table.counts) <= RUN_ROWS and table.costs[0] == 0
+    assert sum(table.counts) == sum(i % 7 + 1 for i in range(20_000))

@@ -33,6 +33,10 @@ STEPS = 8
 SAME = 1.5e-9
 # Rows in the table of one set of runs; nearby costs are put together beyond that.
 TABLE_ROWS = 1 << 12
+# The same for a single run of one kind and length.
+RUN_ROWS = TABLE_ROWS // 4
+# Sets of runs that a task gets, each with the tables of its runs.
+TASK_SETS = 500
 
 
 def thinned(costs: np.ndarray, strings: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,23 +62,38 @@ def combined(runs: list[tuple[np.ndarray, np.ndarray]], most_cost: float) -> tup
         if rest > most_cost:
             return np.zeros(0), np.zeros(0)
         rest -= own.min()
-        own, counts = thinned(own, counts, TABLE_ROWS // 4)
+        own, counts = thinned(own, counts, RUN_ROWS)
         sums = np.add.outer(costs, own).ravel()
         fits = sums <= most_cost - rest + SAME
         costs, strings = thinned(sums[fits], np.multiply.outer(strings, counts).ravel()[fits], TABLE_ROWS)
     return costs, strings
 
 
+def run_tables(classes: DataFrame) -> DataFrame:
+    """(part, costs, counts): the table of each kind and length of run, thinned once for all shapes that have such runs."""
+    to = pa.schema([("part", pa.string()), ("costs", pa.list_(pa.float64())), ("counts", pa.list_(pa.float64()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, costs, counts in zip(*batch.columns):
+                table = thinned(costs.values.to_numpy(), counts.values.to_numpy().astype(float), RUN_ROWS)
+                yield pa.RecordBatch.from_arrays([pa.array([part.as_py()]), *(pa.array([c], pa.list_(pa.float64())) for c in table)], schema=to)
+
+    return classes.mapInArrow(run, "part string, costs array<double>, counts array<double>")
+
+
 def string_costs(grammar: DataFrame, most_cost: float) -> DataFrame:
     """(cost, strings) over all shapes, for strings that cost at most ``most_cost``."""
     to = pa.schema([("cost", pa.float64()), ("strings", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                runs = [(np.array(r["costs"]), np.array(r["counts"], float)) for r in row["runs"] for _ in range(r["times"])]
-                costs, strings = combined(runs, most_cost - min(row["shapes"]))
-                for shape in row["shapes"]:
+            # One row at a time, as its tables are large.
+            for shapes, runs in zip(batch.column("shapes"), batch.column("runs")):
+                tables = [(r["costs"].values.to_numpy(), r["counts"].values.to_numpy()) for r in runs for _ in range(r["times"].as_py())]
+                shapes = shapes.as_py()
+                costs, strings = combined(tables, most_cost - min(shapes))
+                for shape in shapes:
                     fits = costs + shape <= most_cost
                     yield pa.RecordBatch.from_arrays([pa.array(costs[fits] + shape), pa.array(strings[fits])], schema=to)
 
@@ -130,14 +149,15 @@ def guess_ranks(counts: DataFrame, most_bits: int = 40) -> DataFrame:
 
     # Shapes with the same runs in any order share one table.
     classes = costs.groupBy("part", "cost").agg(F.count("*").alias("m")).groupBy("part").agg(F.collect_list(F.struct("cost", "m")).alias("classes"))
-    alike = shapes.groupBy(F.array_sort("shape").alias("parts")).agg(F.collect_list("shape_cost").alias("shapes"))
+    classes = run_tables(classes.select("part", F.col("classes.cost").alias("costs"), F.col("classes.m").alias("counts"))).checkpoint()
+    alike = shapes.groupBy(F.array_sort("shape").alias("parts")).agg(F.collect_list("shape_cost").alias("shapes")).checkpoint()
     used = alike.select("parts", F.explode("parts").alias("part")).groupBy("parts", "part").agg(F.count("*").cast("int").alias("times"))
-    one = F.struct("times", F.col("classes.cost").alias("costs"), F.col("classes.m").alias("counts"))
+    one = F.struct("times", "costs", "counts")
     tables = used.join(classes, "part").groupBy("parts").agg(F.collect_list(one).alias("runs"))
     none = F.array().cast(tables.schema["runs"].dataType)
     grammar = alike.join(tables, "parts", "left").select("shapes", F.coalesce("runs", none).alias("runs"))
-    # Few rows with much work each: spread them over all cores.
-    grammar = grammar.repartition(4 * counts.sparkSession.sparkContext.defaultParallelism).checkpoint()
+    # Rows with much work each: spread them over all cores, and few to a task, whose memory holds their tables.
+    grammar = grammar.repartition(max(4 * counts.sparkSession.sparkContext.defaultParallelism, alike.count() // TASK_SETS)).checkpoint()
 
     dearest, most_cost = bits.agg(F.max("bits")).first()[0] or 0.0, most_bits * 1.25
     while True:
