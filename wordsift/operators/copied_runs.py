@@ -60,8 +60,10 @@ def copied_line_runs(corpus: DataFrame) -> DataFrame:
     levels = []
     while not runs.isEmpty():
         levels.append(runs.withColumn("level", F.lit(len(levels))))
-        next_half = runs.select("source_id", "batch_id", (F.col("pos") - (1 << len(levels) - 1)).alias("pos"), F.col("run").alias("last"))
-        runs = _shared(runs.join(next_half, ["source_id", "batch_id", "pos"]).select(
+        half = 1 << len(levels) - 1
+        # The run that starts where this one ends, found in one shuffle.
+        last = F.first("run").over(Window.partitionBy("source_id", "batch_id").orderBy("pos").rangeBetween(half, half))
+        runs = _shared(runs.withColumn("last", last).where(F.col("last").isNotNull()).select(
             "source_id", "batch_id", "pos", "line_id", _print("run", "last").alias("run")))
     every = reduce(DataFrame.unionByName, levels) if levels else runs.withColumn("level", F.lit(0))
 

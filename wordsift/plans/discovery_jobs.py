@@ -11,6 +11,7 @@ from wordsift.plans import sketches
 from wordsift.plans.jobs import corpus_of, lines_of, values_of
 from wordsift.plans.storage import new_folder, write_table
 from wordsift.sources import tables
+from wordsift.sources.corpus import distinct_lines
 
 
 def value_counts_of(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +41,9 @@ def smallest_blocklist(spark: SparkSession, root: str) -> DataFrame:
 
 def copied_line_runs(spark: SparkSession, root: str) -> DataFrame:
     """For each pair of source lists, the longest run of lines that both hold in the same order."""
-    return copied_runs.copied_line_runs(corpus_of(spark, root, "source_id", "batch_id", "line_no", "value"))
+    # Dealt out by sequence, copies meet too, so one shuffle serves to drop them and to number the lines.
+    lines = lines_of(spark, root).repartition("source_id", "batch_id")
+    return copied_runs.copied_line_runs(distinct_lines(lines, "source_id", "batch_id", "line_no", "value"))
 
 
 def policy_frontier(spark: SparkSession, root: str) -> DataFrame:
