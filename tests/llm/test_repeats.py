@@ -49,6 +49,16 @@ def test_removed_words(spark, crowd):
     assert sorted(map(tuple, got), key=str) == sorted(plain(docs), key=str)
 
 
+def test_windows_shared_by_many_strings_are_shuffled_once(spark):
+    """Made-up strings that differ in their first word only."""
+    shared = " ".join(f"w{k}" for k in range(27))
+    strings = spark.range(500, numPartitions=1).selectExpr(
+        "struct(id AS doc, 0 AS start, id AS twin) AS first", f"CAST(concat('own', id, ' {shared}') AS binary) AS words")
+    rows = repeats.windows(strings).collect()
+    assert sum(r.n for r in rows) == 500 * 9
+    assert len(rows) == 9 + 499 * 2
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "doc_id bigint, text string")
     assert repeats.repeat_digests(repeats.without_repeats(table)).count() == 0
