@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from conftest import LINE_SCHEMA
+from pyspark.sql import DataFrameWriter
 
 from wordsift.plans import incremental
 
@@ -117,3 +118,16 @@ def test_census_of_many_batches_in_few_files(spark, tmp_path):
     out = incremental.upsert_census_totals(rows, str(tmp_path / "lines"), str(tmp_path / "totals"))
     assert out.count() == 12_000 and {r.n for r in out.where("rule = 'has_abc'").collect()} == {2}
     assert len(list(tmp_path.glob("totals/merges/**/*.parquet"))) <= 2 * incremental.FOLDERS
+
+
+@pytest.mark.parametrize("task_lines", [1_000_000, 500])
+def test_merge_shuffles_lines_once(spark, tmp_path, monkeypatch, task_lines):
+    """Made-up lines, each delivered twice, most of them in one batch, which several tasks share if it is large."""
+    monkeypatch.setattr(incremental, "TASK_LINES", task_lines)
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: plans.append(writer._df._jdf.queryExecution().executedPlan().toString()) or write(writer, path))
+    rows = spark.range(4000).selectExpr("id % 2000 AS line_id", "1L AS source_id", "IF(id % 2000 < 1900, 1L, id % 2000 % 7) AS batch_id", "id % 2000 AS line_no",
+                                        "'abc' AS value", "timestamp'2024-02-01' AS seen_at")
+    out, _ = incremental.merge_lines(rows, str(tmp_path / "lines"))
+    assert plans[0].count("Exchange") == 1
+    assert sorted(r.line_id for r in out.collect()) == list(range(2000))

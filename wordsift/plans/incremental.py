@@ -9,7 +9,8 @@ the work.
 
 The rows of a merge are dealt out by a hash of their batch to ``FOLDERS`` folders at most, so
 the number of files grows with the rows and not with the batches.  A read opens only
-the folders of the batches that it wants.
+the folders of the batches that it wants.  Lines are shuffled once for each merge: copies
+of a line meet in the task that writes its folder, or a part of it if the folder is large.
 
 A line belongs to exactly one delivery batch (copies are identical), so a merge
 reads and writes only the batches that its delivery carries.  Merging the same
@@ -38,6 +39,8 @@ LOG_SCHEMA = "number bigint, merge string, batch_id bigint"
 WHOLE = 0
 FOLDERS = 64
 FOLDER = "hashed_batch_id"
+# Lines that one task merges, about.
+TASK_LINES = 1_000_000
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:
@@ -79,29 +82,42 @@ def read_batches(spark: SparkSession, path: str, schema: str, batches: list[int]
 
 
 def replace_batches(rows: DataFrame, path: str, batches: list[int], number: int | None = None) -> None:
-    """Make ``rows`` all that the table at ``path`` holds of ``batches``; ``number`` places the merge in the log, by default last."""
+    """Make ``rows`` all that the table at ``path`` holds of ``batches``; ``number`` places the merge in the log, by default last.
+
+    Rows that have their ``FOLDER`` already are written by the tasks that hold them.
+    """
     spark = rows.sparkSession
     if number is None:
         number = 1 + last_number(read_log(spark, path))
     merge = f"m{uuid.uuid4().hex}"
-    placed = _with_folder(rows)
-    if len(batches) > 1:
-        # Tasks write one folder or a few, and a large folder is shared by several tasks.
-        placed = placed.hint("rebalance", F.col(FOLDER))
+    placed = rows
+    if FOLDER not in rows.columns:
+        placed = _with_folder(rows)
+        if len(batches) > 1:
+            # Tasks write one folder or a few, and a large folder is shared by several tasks.
+            placed = placed.hint("rebalance", F.col(FOLDER))
     placed.write.partitionBy(FOLDER).parquet(f"{path}/merges/merge={merge}")
     entries = spark.createDataFrame([(number, merge, b) for b in batches], LOG_SCHEMA)
     entries.coalesce(1).write.mode("append").parquet(f"{path}/log")
 
 
+def distinct_lines(lines: DataFrame, slices: int) -> DataFrame:
+    """The lines without copies, with their ``FOLDER``; ``slices`` tasks share each folder."""
+    placed = _with_folder(lines).withColumn("slice", F.pmod(F.xxhash64("line_id"), F.lit(slices)))
+    # Copies of a line are identical, so distinct rows are distinct lines.
+    return placed.repartition(FOLDER, "slice").distinct().drop("slice")
+
+
 def merge_lines(delivery: DataFrame, store_path: str) -> tuple[DataFrame, list[int]]:
     """Merge delivered lines into the line store; returns all stored lines of the touched batches, and their ids."""
     spark = delivery.sparkSession
     incoming = delivery.select(*LINE_COLUMNS)
-    batches = [r.batch_id for r in incoming.select("batch_id").distinct().collect()]
+    sizes = {r.batch_id: r.n for r in incoming.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    batches = list(sizes)
     if batches:
         stored = read_batches(spark, store_path, LINE_SCHEMA, batches)
-        # Copies of a line are identical, so distinct rows are distinct lines.
-        replace_batches(incoming.unionByName(stored).distinct(), store_path, batches)
+        slices = 1 + max(*sizes.values(), sum(sizes.values()) // FOLDERS) // TASK_LINES
+        replace_batches(distinct_lines(incoming.unionByName(stored), slices), store_path, batches)
     return read_batches(spark, store_path, LINE_SCHEMA, batches), batches
 
 
