@@ -3,9 +3,11 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wordsift.llm import jobs, language_model
 from wordsift.llm.succinct import SortedNumbers
@@ -79,3 +81,14 @@ def test_empty_tables(spark):
     model = language_model.train(docs.limit(0))
     assert [tuple(r) for r in language_model.score_texts(docs, model).collect()] == [(1, 3, 0, 0.0, 0.0)]
     assert language_model.score_texts(docs.limit(0), language_model.train(docs)).count() == 0
+
+
+def test_little_space_for_each_ngram(spark):
+    """Made-up texts with some 400,000 different pairs and triples: files and shuffled counts take a few bytes for each."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(10_000)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    model = language_model.train(docs)
+    assert sum(f.stat().st_size for f in Path(model.folders[0]).parent.rglob("*.npy")) < 6 * 400_000
+    blocks = language_model.count_grams(docs.select(F.encode("text", "utf-8").alias("text")), model.vocabulary, 3, 1)
+    assert blocks.agg(F.sum(F.length("block"))).first()[0] < 6 * 400_000
