@@ -1,6 +1,9 @@
 import random
 from itertools import combinations
 
+import pytest
+
+from wordsift.operators import copied_runs
 from wordsift.operators.copied_runs import copied_line_runs
 from wordsift.plans import discovery_jobs
 from wordsift.plans.jobs import corpus_of
@@ -31,8 +34,11 @@ def plain(rows):
     return out
 
 
-def test_against_every_run(spark):
+@pytest.mark.parametrize("few_lines", [True, False])
+def test_against_every_run(spark, monkeypatch, few_lines):
     """Made-up lists: copied parts of several lengths, a common value in long runs, nulls, gaps in the line numbers."""
+    if not few_lines:
+        monkeypatch.setattr(copied_runs, "MAX_BROADCAST_LINES", 0)
     rng = random.Random(4)
     values = {s: [rng.choice("aaaabcd") if rng.random() < 0.95 else None for _ in range(40)] for s in (1, 2, 3)}
     values[4] = ["new"] + values[1][5:36]
@@ -49,6 +55,20 @@ def test_nothing_in_common(spark):
     assert copied_line_runs(spark.createDataFrame([(1, 1, 1, 1, "a"), (2, 2, 2, 1, "b")], SCHEMA)).count() == 0
 
 
+def test_lines_are_read_once(spark):
+    """Made-up lists; all lengths of runs come from one pass over the lines."""
+    rows = [(n, n // 50, 1, n, "abcde"[n % 50 % 5]) for n in range(150)]
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(row):
+        read.add(1)
+        return row
+
+    found = copied_line_runs(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(noted), SCHEMA, verifySchema=False))
+    assert sorted(tuple(r) for r in found.collect()) == plain(rows)
+    assert read.value == len(rows)
+
+
 def test_whole_table(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     rows = [tuple(r) for r in corpus_of(spark, root, "source_id", "batch_id", "line_no", "value").collect()]

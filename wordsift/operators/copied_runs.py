copied_line_runs: read the lines once and shuffle less than half as much

Symptom: Finding copied runs shuffled many times the size of the lines; 4.0 million lines were stopped at 0.71 GB of disk.
Evidence: Each length of run was computed twice, once to find shared runs and once to keep them, and short lists of wanted runs were joined by shuffling all runs.
Fix: Runs are stored once, two lengths come from each pass over the sequences, and wanted runs go to the tasks if there are few. Runs that several pairs share are counted once.
Effect: at 1 GB of input CPU 1806 -> 1086 s, shuffle 12.10 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 4.44 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 8238 -> 5212 s, shuffle 77.43 -> 35.77 GB, spill 0.03 -> 0.00 GB, read 3.74 -> 28.72 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1602 -> 1172 s, shuffle 12.54 -> 4.60 GB, spill 0.01 -> 0.00 GB, read 0.55 -> 5.03 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -6,6 +6,9 @@ between is told by the two runs of the next smaller power of two that cover
 it.  So the longest run of a pair of sources is found by halving steps, for all pairs at once,
 and the number of jobs grows with the logarithm of the longest run.
 
+Two lengths are made each time the lines are dealt out by sequence, and only the longer
+runs are reduced to shared ones: most short runs are shared anyway.
+
 Fingerprints have 128 bits, so unequal runs do not meet in practice.
 """
 
@@ -17,6 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wordsift.operators.catalog import sized_broadcast
+from wordsift.plans.storage import new_folder, write_table
+
+PLACE = ["source_id", "batch_id", "pos", "line_id"]
+# More lines than this are joined by a shuffle and not sent to every task.
+MAX_BROADCAST_LINES = 100_000
+
 
 def _print(*parts: Column | str) -> Column:
     return F.struct(F.xxhash64(*parts).alias("x"), F.xxhash64(F.lit("second half"), *parts).alias("y"))
@@ -35,10 +45,33 @@ def _shared(runs: DataFrame) -> DataFrame:
     return runs.join(known, "run", "left_semi").checkpoint()
 
 
+def _doubled(runs: DataFrame, half: int) -> DataFrame:
+    """From runs of ``half`` lines, those of twice (``run``) and of four times that length (``longer``), null where there is none."""
+    ahead = Window.partitionBy("source_id", "batch_id").orderBy("pos")
+    parts = [F.first("run").over(ahead.rangeBetween(k * half, k * half)).alias(f"part{k}") for k in (1, 2, 3)]
+    whole = F.col("part1").isNotNull() & F.col("part2").isNotNull() & F.col("part3").isNotNull()
+    return runs.select(*PLACE, "run", *parts).where("part1 IS NOT NULL").select(
+        *PLACE, _print("run", "part1").alias("run"), F.when(whole, _print("run", "part1", "part2", "part3")).alias("longer"))
+
+
+def _levels(runs: DataFrame) -> list[DataFrame]:
+    """Runs of 1, 2, 4... lines by place, up to a length that no two sources share; ``runs`` has those of one and of two lines."""
+    levels = []
+    while True:
+        # A written table takes less room than a checkpoint.
+        stored = write_table(runs, new_folder(runs.sparkSession, "line-runs"))
+        longer = _shared(stored.where("longer IS NOT NULL").select(*PLACE, F.col("longer").alias("run")))
+        levels += [stored.select(*PLACE, "run"), longer]
+        if longer.isEmpty():
+            return levels
+        runs = _doubled(longer, 1 << len(levels) - 1)
+
+
 def _longer(runs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(length, source_id, batch_id, pos, line_id, run) for runs of the lengths that ``wanted`` names by ``source_id`` and ``level``."""
-    starts = runs.join(wanted.distinct(), ["source_id", "level"]).withColumn("end", F.col("pos") + F.col("length") - F.expr("shiftleft(1L, level)"))
-    ends = runs.select("level", "source_id", "batch_id", F.col("pos").alias("end"), F.col("run").alias("last"))
+    wanted = sized_broadcast(wanted.distinct())
+    starts = runs.join(wanted, ["source_id", "level"]).withColumn("end", F.col("pos") + F.col("length") - F.expr("shiftleft(1L, level)"))
+    ends = runs.join(wanted, ["source_id", "level"], "left_semi").select("level", "source_id", "batch_id", F.col("pos").alias("end"), F.col("run").alias("last"))
     return starts.join(ends, ["level", "source_id", "batch_id", "end"]).select(
         "length", "source_id", "batch_id", "pos", "line_id", _print("run", "last").alias("run"))
 
@@ -54,22 +87,15 @@ def copied_line_runs(corpus: DataFrame) -> DataFrame:
     null value ends a run.  Among longest runs the one with the smallest first
     ``line_id`` in ``source_a`` counts, and its first place in ``source_b``.
     """
-    pos = F.row_number().over(Window.partitionBy("source_id", "batch_id").orderBy("line_no", "line_id")).cast("long")
-    placed = corpus.select("source_id", "batch_id", "line_id", pos.alias("pos"), "value").where(F.col("value").isNotNull())
-    runs = _shared(placed.select("source_id", "batch_id", "pos", "line_id", _print("value").alias("run")))
-    levels = []
-    while not runs.isEmpty():
-        levels.append(runs.withColumn("level", F.lit(len(levels))))
-        half = 1 << len(levels) - 1
-        # The run that starts where this one ends, found in one shuffle.
-        last = F.first("run").over(Window.partitionBy("source_id", "batch_id").orderBy("pos").rangeBetween(half, half))
-        runs = _shared(runs.withColumn("last", last).where(F.col("last").isNotNull()).select(
-            "source_id", "batch_id", "pos", "line_id", _print("run", "last").alias("run")))
-    every = reduce(DataFrame.unionByName, levels) if levels else runs.withColumn("level", F.lit(0))
+    order = Window.partitionBy("source_id", "batch_id").orderBy("line_no", "line_id")
+    placed = corpus.select("source_id", "batch_id", F.row_number().over(order).cast("long").alias("pos"), "line_id", "value", F.lead("value").over(order).alias("next"))
+    two = F.when(F.col("next").isNotNull(), _print("value", "next"))
+    levels = _levels(placed.where(F.col("value").isNotNull()).select(*PLACE, _print("value").alias("run"), two.alias("longer")))
+    every = reduce(DataFrame.unionByName, (runs.withColumn("level", F.lit(k)) for k, runs in enumerate(levels)))
 
     best = _pairs(every, "level").groupBy("source_a", "source_b").agg(F.max("level").alias("level"))
     best = best.withColumn("length", F.expr("shiftleft(1L, level)")).checkpoint()
-    for step in reversed(range(len(levels) - 1)):
+    for step in reversed(range(best.agg(F.max("level")).first()[0] or 0)):
         more = F.col("length") + (1 << step)
         tried = best.where(F.col("level") > step)
         found = _pairs(_longer(every, _both(tried, more)), "length").withColumn("longer", F.lit(True))
@@ -85,11 +111,15 @@ def copied_line_runs(corpus: DataFrame) -> DataFrame:
     chosen = pairs.join(best, ["source_a", "source_b", "length"]).groupBy("source_a", "source_b", "length").agg(F.min("first").alias("first"))
     other = first.select("length", "run", F.col("source_id").alias("source_b"), F.col("line_id").alias("line_b"))
     runs_of_pairs = (chosen.select("source_a", "source_b", "length", F.col("first.line_id").alias("line_a"), F.col("first.run").alias("run"))
-                     .join(other, ["length", "run", "source_b"]).drop("run").checkpoint())
-
-    # Every line of a shared run is itself shared, so the first level holds it.
-    single = every.where("level = 0").select("source_id", "batch_id", "pos", "line_id", "run")
-    starts = runs_of_pairs.join(single.drop("run"), (F.col("source_id") == F.col("source_a")) & (F.col("line_id") == F.col("line_a")))
-    lines = starts.select(*runs_of_pairs.columns, "source_id", "batch_id", F.explode(F.sequence("pos", F.col("pos") + F.col("length") - 1)).alias("pos"))
-    return (lines.join(single.drop("line_id"), ["source_id", "batch_id", "pos"]).groupBy(*runs_of_pairs.columns).agg(F.countDistinct("run").alias("n_values"))
-            .select("source_a", "source_b", F.col("length").alias("run_len"), "line_a", "line_b", "n_values"))
+                     .join(other, ["length", "run", "source_b"]).checkpoint())
+
+    # Pairs that share one run share its number of values. Every line of it is on the first level.
+    single = levels[0]
+    places = runs_of_pairs.groupBy("length", "run").agg(F.min(F.struct(F.col("source_a").alias("source_id"), F.col("line_a").alias("line_id"))).alias("at"))
+    starts = single.drop("run").join(sized_broadcast(places.select("length", F.col("run").alias("whole"), "at.*")), ["source_id", "line_id"]).checkpoint()
+    lines = starts.select("length", "whole", "source_id", "batch_id", F.explode(F.sequence("pos", F.col("pos") + F.col("length") - 1)).alias("pos"))
+    if (starts.agg(F.sum("length")).first()[0] or 0) <= MAX_BROADCAST_LINES:
+        lines = F.broadcast(lines)
+    counted = (single.drop("line_id").join(lines, ["source_id", "batch_id", "pos"])
+               .groupBy("length", F.col("whole").alias("run")).agg(F.countDistinct("run").alias("n_values")))
+    return runs_of_pairs.join(counted, ["length", "run"]).select("source_a", "source_b", F.col("length").alias("run_len"), "line_a", "line_b", "n_values")
