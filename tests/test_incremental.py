@@ -131,3 +131,28 @@ def test_merge_shuffles_lines_once(spark, tmp_path, monkeypatch, task_lines):
     out, _ = incremental.merge_lines(rows, str(tmp_path / "lines"))
     assert plans[0].count("Exchange") == 1
     assert sorted(r.line_id for r in out.collect()) == list(range(2000))
+
+
+def test_repeated_delivery_writes_nothing(spark, tmp_path):
+    """Only batches that gain a line are written anew; made-up lines."""
+    paths = [str(tmp_path / n) for n in ("lines", "partials", "values")]
+    incremental.upsert_value_counts(delivery(spark, A + B), *paths)
+    before = set(tmp_path.rglob("*.parquet"))
+    incremental.upsert_value_counts(delivery(spark, B), *paths)
+    assert set(tmp_path.rglob("*.parquet")) == before
+    out = incremental.upsert_value_counts(delivery(spark, A + B + [row(8, 2, None), row(9, 2, "123")]), *paths)
+    assert {r.batch_id for r in incremental.read_log(spark, paths[0]).where("number = 2").collect()} == {2}
+    assert sorted((r.value, r.n_lines, r.n_batches) for r in out.collect()) == [("123", 2, 2), ("Zq9!xxxx", 1, 1), ("abc", 2, 2)]
+
+
+def test_value_counts_after_a_stop_before_the_partial_counts(spark, tmp_path, monkeypatch):
+    """Lines that are stored but not yet counted are counted when their delivery is merged again, or any other."""
+    paths = [str(tmp_path / n) for n in ("lines", "partials", "values")]
+    replace = incremental.replace_batches
+    for rows in (A, B):
+        with monkeypatch.context() as stop:
+            stop.setattr(incremental, "replace_batches", lambda rows, path, *more: 1 / 0 if path == paths[1] else replace(rows, path, *more))
+            with pytest.raises(ZeroDivisionError):
+                incremental.upsert_value_counts(delivery(spark, rows), *paths)
+    out = incremental.upsert_value_counts(delivery(spark, B), *paths)
+    assert sorted((r.value, r.n_lines, r.n_batches) for r in out.collect()) == [("123", 1, 1), ("Zq9!xxxx", 1, 1), ("abc", 2, 2)]

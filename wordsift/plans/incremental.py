@@ -13,8 +13,8 @@ the folders of the batches that it wants.  Lines are shuffled once for each merg
 of a line meet in the task that writes its folder, or a part of it if the folder is large.
 
 A line belongs to exactly one delivery batch (copies are identical), so a merge
-reads and writes only the batches that its delivery carries.  Merging the same
-lines again gives the same rows.  One merge runs at a time for each table.
+reads only the batches that its delivery carries, and writes those that it adds
+lines to.  Merging the same lines again writes nothing.  One merge runs at a time for each table.
 """
 
 from __future__ import annotations
@@ -73,12 +73,15 @@ def read_entries(path: str, schema: str, log: DataFrame) -> DataFrame:
         *(c for c in rows.columns if c not in ("merge", "batch_id", FOLDER)), "batch_id")
 
 
+def of_batches(rows: DataFrame, batches: list[int]) -> DataFrame:
+    """The rows of the given batches."""
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame([(b,) for b in batches], "batch_id bigint")), "batch_id", "left_semi")
+
+
 def read_batches(spark: SparkSession, path: str, schema: str, batches: list[int] | None = None) -> DataFrame:
     """The stored rows, with ``batch_id``, of the given batches or of all."""
     log = read_log(spark, path)
-    if batches is not None:
-        log = log.join(F.broadcast(spark.createDataFrame([(b,) for b in batches], "batch_id bigint")), "batch_id", "left_semi")
-    return read_entries(path, schema, log)
+    return read_entries(path, schema, log if batches is None else of_batches(log, batches))
 
 
 def replace_batches(rows: DataFrame, path: str, batches: list[int], number: int | None = None) -> None:
@@ -108,16 +111,27 @@ def distinct_lines(lines: DataFrame, slices: int) -> DataFrame:
     return placed.repartition(FOLDER, "slice").distinct().drop("slice")
 
 
+def _gaining(incoming: DataFrame, stored: DataFrame) -> set[int]:
+    """The batches with a line that is not stored; only ids and a hash of each line are compared."""
+    lines, known = (rows.select("batch_id", "line_id", F.xxhash64(*LINE_COLUMNS).alias("content")) for rows in (incoming, stored))
+    return {r.batch_id for r in lines.join(known, ["batch_id", "line_id", "content"], "left_anti").select("batch_id").distinct().collect()}
+
+
 def merge_lines(delivery: DataFrame, store_path: str) -> tuple[DataFrame, list[int]]:
     """Merge delivered lines into the line store; returns all stored lines of the touched batches, and their ids."""
     spark = delivery.sparkSession
     incoming = delivery.select(*LINE_COLUMNS)
     sizes = {r.batch_id: r.n for r in incoming.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     batches = list(sizes)
-    if batches:
-        stored = read_batches(spark, store_path, LINE_SCHEMA, batches)
+    known = {r.batch_id for r in of_batches(read_log(spark, store_path), batches).select("batch_id").distinct().collect()}
+    if known:
+        gaining = _gaining(of_batches(incoming, list(known)), read_batches(spark, store_path, LINE_SCHEMA, list(known)))
+        sizes = {b: n for b, n in sizes.items() if b in gaining or b not in known}
+        incoming = of_batches(incoming, list(sizes))
+    if sizes:
+        stored = read_batches(spark, store_path, LINE_SCHEMA, list(sizes))
         slices = 1 + max(*sizes.values(), sum(sizes.values()) // FOLDERS) // TASK_LINES
-        replace_batches(distinct_lines(incoming.unionByName(stored), slices), store_path, batches)
+        replace_batches(distinct_lines(incoming.unionByName(stored), slices), store_path, list(sizes))
     return read_batches(spark, store_path, LINE_SCHEMA, batches), batches
 
 
@@ -147,18 +161,22 @@ def upsert_census_totals(delivery: DataFrame, store_path: str, totals_path: str)
 def upsert_value_counts(delivery: DataFrame, store_path: str, partials_path: str, values_path: str) -> DataFrame:
     """Merge a delivery and refresh the stored value table (value, n_lines, first_seen_at, n_batches).
 
-    Per-batch partial counts (value, n, first seen) are replaced for the touched
-    batches.  The value table's place in its log is that of the last partial counts in
-    it.  So a refresh adds what batches have gained since then, also after a merge that
+    Per-batch partial counts (value, n, first seen) are replaced for the batches that
+    gained lines.  The place of partial counts in their log is that of the last lines in
+    them, and the value table's place is that of the last partial counts in it.  So a
+    refresh adds what batches have gained since then, also after a merge that
     stopped half-way, and reads no other batches.
     """
     spark = delivery.sparkSession
-    lines, batches = merge_lines(delivery, store_path)
-    partial = (lines.where(F.col("value").isNotNull())
-               .groupBy("batch_id", "value").agg(F.count(F.lit(1)).alias("n"),
-                                                 F.min("seen_at").alias("first_seen_at")))
+    merge_lines(delivery, store_path)
+    merged = read_log(spark, store_path)
+    new = merged.where(F.col("number") > last_number(read_log(spark, partials_path)))
+    batches = [r.batch_id for r in new.select("batch_id").distinct().collect()]
     if batches:
-        replace_batches(partial, partials_path, batches)
+        partial = (read_batches(spark, store_path, LINE_SCHEMA, batches).where(F.col("value").isNotNull())
+                   .groupBy("batch_id", "value").agg(F.count(F.lit(1)).alias("n"),
+                                                     F.min("seen_at").alias("first_seen_at")))
+        replace_batches(partial, partials_path, batches, last_number(merged))
     log, done = read_log(spark, partials_path), last_number(read_log(spark, values_path))
     number = last_number(log)
     if number > done:
