@@ -4,6 +4,7 @@ from hashlib import sha1
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from wordsift.plans import jobs
 from wordsift.streaming import breaches
@@ -49,6 +50,28 @@ def test_order_and_restarts_change_nothing(spark, tmp_path, order):
     assert late == sum(loaded - seen > timedelta(days=30) for *_, seen, loaded in lines)
 
 
+@pytest.mark.parametrize("days", [1, 31])
+def test_arrivals_are_read_again_only_for_late_lines(spark, tmp_path, monkeypatch, days):
+    """Made-up lines and entries; the table of late lines is there even if it is empty."""
+    start = datetime(2024, 1, 1)
+    lines = [(1, 1, "love", start, start), (2, 1, "love", start, start + timedelta(days=days)), (3, 1, None, start, start)]
+    entries = [(1, sha1(b"love").hexdigest(), start)]
+    for name, rows, schema in (("lines", lines, LINES), ("entries", entries, ENTRIES)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, path):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        return write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    found = breaches.match_breaches(*(file_stream(spark, f"{tmp_path}/{n}") for n in ("lines", "entries")), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert sorted(tuple(r) for r in found.collect()) == plain(lines, entries)
+    assert spark.read.parquet(f"{tmp_path}/out/late").count() == (days > 30)
+    scans = [folder for folder in ("lines", "late") if "Scan ExistingRDD" in plans[f"{tmp_path}/out/{folder}/batch=0"]]
+    assert scans == (["lines", "late"] if days > 30 else ["lines"])
+
+
 def test_whole_table(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     bare = lambda t: t.replace(tzinfo=None)

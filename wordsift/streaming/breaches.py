stream_breach_matches: read arriving lines again only for late ones

Symptom: Each batch of lines was read in full to look for late lines, which most batches do not have, and again to store the others.
Evidence: The two writes were separate passes over the batch with all its columns. The first batch of entries was also joined with itself to find the entries it touched.
Fix: Late lines are counted during the pass that stores the others, and only needed columns are read. The first batch of entries is matched as it is, and later lines are matched from the stored copy.
Effect: at 1 GB of input CPU 918 -> 835 s, shuffle 2.71 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 3.43 GB, longest task 54 -> 55 s, peak JVM execution memory of a task 639 -> 537 MB; at 6 GB of input CPU 5072 -> 4491 s, shuffle 16.66 -> 15.92 GB, spill 0.60 -> 0.58 GB, read 29.97 -> 20.90 GB, longest task 835 -> 846 s, peak JVM execution memory of a task 906 -> 907 MB; with hot keys, at 1 GB of input CPU 950 -> 839 s, shuffle 2.59 -> 2.47 GB, spill 0.06 -> 0.06 GB, read 4.69 -> 3.20 GB, longest task 68 -> 74 s, peak JVM execution memory of a task 774 -> 738 MB.

@@ -13,7 +13,7 @@ entries takes some dozen comparisons for each line, not one for each line and en
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordsift.functions.text import MICROS_PER_DAY, delay_micros
@@ -61,21 +61,28 @@ def match_breaches(lines: DataFrame, breached: DataFrame, folder: str, checkpoin
 
     def store_lines(batch: DataFrame, number: int) -> None:
         late = delay_micros("seen_at", "loaded_at") > LATE_DAYS * MICROS_PER_DAY
-        write_changed_rows(at["late"])(batch.where(late).select("line_id", "source_id", "seen_at", "loaded_at").distinct(), number)
+        # Late lines are counted on the way, so that the batch is read again for them only if it has any.
+        counted = Observation()
         # Copies of a line find the same figures, and the last step makes them one.
-        kept = batch.where(~late & F.col("value").isNotNull()).select("line_id", "source_id", "seen_at", F.sha1("value").alias("sha1"))
-        write_changed_rows(at["lines"])(kept, number)
+        kept = batch.observe(counted, F.count_if(late).alias("late")).where(~late & F.col("value").isNotNull())
+        write_changed_rows(at["lines"])(kept.select("line_id", "source_id", "seen_at", F.sha1("value").alias("sha1")), number)
+        left_out = batch.where(late).select("line_id", "source_id", "seen_at", "loaded_at").distinct()
+        write_changed_rows(at["late"])(left_out if counted.get["late"] else left_out.limit(0), number)
         entries = _stored(spark, at["entries"], ENTRIES).distinct()
-        found = spark.createDataFrame([], MATCHES) if entries.isEmpty() else matched(kept, entries)
+        found = spark.createDataFrame([], MATCHES) if entries.isEmpty() else matched(_stored(spark, f"{at['lines']}/batch={number}", LINES), entries)
         write_changed_rows(at["by_lines"])(found, number)
 
     def store_entries(batch: DataFrame, number: int) -> None:
         new = batch.select("entry_id", F.lower("sha1").alias("sha1"), "published_at").distinct()
         write_changed_rows(at["entries"])(new, number)
-        touched = _stored(spark, at["entries"], ENTRIES).distinct().join(new.select("sha1").distinct(), "sha1", "left_semi")
+        touched = _stored(spark, at["entries"], ENTRIES).distinct()
+        if number > 0:  # in the first batch, every entry is new
+            touched = touched.join(new.select("sha1").distinct(), "sha1", "left_semi")
         write_changed_rows(at["by_entries"])(matched(_stored(spark, at["lines"], LINES), touched), number)
 
-    for stream, name, sink in ((lines, "lines", store_lines), (breached, "entries", store_entries)):
+    # Chosen before the stream is cut into batches, so that other columns are not read from the files.
+    needed = lines.select("line_id", "source_id", "seen_at", "loaded_at", "value")
+    for stream, name, sink in ((needed, "lines", store_lines), (breached, "entries", store_entries)):
         run_until_caught_up(stream.writeStream.option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(sink))
     log = _stored(spark, at["by_lines"], MATCHES).unionByName(_stored(spark, at["by_entries"], MATCHES))
     return log.groupBy("line_id", "source_id", "seen_at").agg(F.max("n_entries").alias("n_entries"), F.min("first_published_at").alias("first_published_at"))
